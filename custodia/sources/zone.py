@@ -33,3 +33,60 @@ def _strip_scheme(path: str) -> str:
 def _escape(text: str) -> str:
     special = set(r".^$*+?{}[]\|()")
     return "".join("\\" + ch if ch in special else ch for ch in text)
+
+
+PROFILE_DDL = ("bucket string, key string, size_bytes bigint, last_modified timestamp_ntz, "
+               "num_rows bigint, column_names array<string>, read_error string")
+
+
+def _profile_batches(full_read: bool):
+    def profile(batches):
+        import pandas as pd
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                rec = {"bucket": row.bucket, "key": row.key, "size_bytes": None,
+                       "last_modified": None, "num_rows": None, "column_names": None,
+                       "read_error": None}
+                try:
+                    filesystem, path = pafs.FileSystem.from_uri(row.path)
+                    info = filesystem.get_file_info(path)
+                    rec["size_bytes"] = info.size
+                    rec["last_modified"] = info.mtime
+                    if not info.size:
+                        raise ValueError("Parquet file size is 0 bytes")
+                    with filesystem.open_input_file(path) as handle:
+                        pf = pq.ParquetFile(handle)
+                        names = pf.schema_arrow.names
+                        rows = pf.metadata.num_rows
+                        if full_read:
+                            rows = sum(b.num_rows for b in pf.iter_batches(batch_size=65536))
+                    rec["num_rows"], rec["column_names"] = rows, list(names)
+                except Exception as exc:
+                    rec["read_error"] = str(exc) or type(exc).__name__
+                out.append(rec)
+            frame = pd.DataFrame(out, columns=["bucket", "key", "size_bytes", "last_modified",
+                                               "num_rows", "column_names", "read_error"])
+            frame["last_modified"] = pd.to_datetime(frame["last_modified"]).dt.tz_localize(None)
+            yield frame
+    return profile
+
+
+def profile_files(files: DataFrame, full_read: bool = True,
+                  num_tasks: int | None = None) -> DataFrame:
+    """Profile Parquet files on the executors: row count, column names,
+    size, modification time, or the read error of an unreadable file.
+
+    ``files`` has ``bucket, key, path`` (a URI PyArrow can open).  The list
+    is spread round-robin over ``num_tasks`` tasks (default: the cluster's
+    parallelism), so files are opened in parallel and never on the driver;
+    with ``full_read`` every page is decoded, in batches, so damaged data
+    pages are caught, otherwise only footers are read.  A zero-byte or
+    damaged file becomes a row with ``read_error``.
+    """
+    tasks = num_tasks or files.sparkSession.sparkContext.defaultParallelism
+    spread = files.select("bucket", "key", "path").repartition(tasks)
+    return spread.mapInPandas(_profile_batches(full_read), PROFILE_DDL)
