@@ -20,10 +20,12 @@ LINE = ("load_id", "line_no")
 
 
 def row_violations(df: DataFrame, spec: TableSpec) -> list:
+    """Row-level rules for the columns ``df`` carries."""
+    present = set(df.columns)
     checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}"))
-              for c in spec.not_null]
+              for c in spec.not_null if c in present]
     checks += [F.when(F.char_length(F.col(c)) > F.lit(n), F.lit(f"length:{c}"))
-               for c, n in spec.lengths.items()]
+               for c, n in spec.lengths.items() if c in present]
     return checks
 
 

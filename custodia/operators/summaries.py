@@ -36,13 +36,21 @@ def claims_by_type(feed: DataFrame) -> DataFrame:
     return count_by(feed, "claim_type", "records")
 
 
+def with_total(counts: DataFrame, group: str, measure: str) -> DataFrame:
+    """Per-group counts plus one total row (``group`` NULL, ``is_total``
+    true).  The total sums the grouped counts, so the input is scanned and
+    shuffled once (the shared exchange is reused), and empty input still
+    gives a total of 0."""
+    total = counts.agg(F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias(measure))
+    return (counts.select(group, F.lit(False).alias("is_total"), measure)
+            .unionByName(total.select(F.lit(None).cast("string").alias(group),
+                                      F.lit(True).alias("is_total"), measure)))
+
+
 def events_by_severity(feed: DataFrame) -> DataFrame:
     """Count per exact severity (is_total false) plus one total row (severity
-    NULL, is_total true), from one rollup."""
-    return (feed.rollup("severity")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.grouping("severity").alias("_g"))
-            .select("severity", (F.col("_g") == 1).alias("is_total"), "events"))
+    NULL, is_total true)."""
+    return with_total(count_by(feed, "severity", "events"), "severity", "events")
 
 
 def events_by_drug(feed: DataFrame) -> DataFrame:
@@ -56,12 +64,11 @@ def severe_event_ids(feed: DataFrame) -> DataFrame:
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count per table and the total, from one union and one rollup.
-    Each table is only counted, so the scans read no columns."""
-    parts = [df.select(F.lit(name).alias("table_name")) for name, df in tables.items()]
+    """Row count per table and the total.  Each table is only counted, so
+    its scan reads no columns; an empty table counts 0."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+             for name, df in tables.items()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return (union.rollup("table_name")
-            .agg(F.count(F.lit(1)).alias("rows"), F.grouping("table_name").alias("_g"))
-            .select("table_name", (F.col("_g") == 1).alias("is_total"), "rows"))
+    return with_total(union, "table_name", "rows")
