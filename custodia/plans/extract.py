@@ -20,7 +20,7 @@ from custodia.plans.common import run_time_or_now, table
 from custodia.session import run_folder
 from custodia.sinks.audit_log import append_audit, run_id
 from custodia.sinks.files import append_parquet, write_raw_snapshot
-from custodia.sinks.manifest import MANIFEST_DDL, snapshot_tags
+from custodia.sinks.manifest import snapshot_tags
 from custodia.sources.tables import LOAD_TABLES
 from custodia.specs import EXTRACT_ORDER, SPECS
 
@@ -28,47 +28,58 @@ RESULT_DDL = ("table_name string, domain string, pipeline_name string, target_ke
               "records_extracted bigint, status string")
 
 
+AUDIT_ROW_DDL = ("pipeline_name string, source_table string, target_location string, "
+                 "records_extracted bigint, status string, started_at timestamp_ntz, "
+                 "completed_at timestamp_ntz, error_message string")
+
+
 def extract_tables(spark: SparkSession, sources: dict[str, DataFrame], raw_root: str,
                    manifest_path: str, audit_path: str, env: str = "dev",
                    run_time: datetime | None = None, source_names: dict | None = None) -> list:
     """Extract each source in ``EXTRACT_ORDER`` (tables not in ``sources``
-    are skipped).  Returns one result tuple per attempted table."""
+    are skipped).  Returns one result tuple per attempted table.
+
+    Snapshots are written one by one, in order; the audit rows and manifest
+    labels of the run are appended once at the end (also when an extract
+    fails), so a run costs one job per table plus two.
+    """
     run_time = run_time_or_now(run_time)
     ts = ts_path(run_time)
     date = run_time.strftime("%Y-%m-%d")
-    results = []
-    for name in EXTRACT_ORDER:
-        if name not in sources:
-            continue
-        spec = SPECS[name]
-        key = f"{env}/{spec.domain}/{name}/{ts}/{name}.parquet"
-        pipeline = f"rds_extract_{spec.domain}_{name}"
-        started = datetime.now(run_time.tzinfo).replace(tzinfo=None)
-        try:
-            count = write_raw_snapshot(sources[name], f"{raw_root.rstrip('/')}/{key}")
-            status, error = "success", None
-        except Exception as exc:
-            count, status, error = 0, "failed", str(exc)[:2000]
-        finished = datetime.now(run_time.tzinfo).replace(tzinfo=None)
-        source_table = (source_names or {}).get(name, f"{spec.domain}.{name}")
-        audit = spark.createDataFrame(
-            [(pipeline, source_table, f"{raw_root.rstrip('/')}/{key}", count, status,
-              started, finished, error)],
-            "pipeline_name string, source_table string, target_location string, "
-            "records_extracted bigint, status string, started_at timestamp_ntz, "
-            "completed_at timestamp_ntz, error_message string")
-        audit = audit.withColumn("run_id", run_id(F.col("pipeline_name"), F.col("source_table"),
-                                                  F.lit(ts)))
-        append_audit(spark, audit, audit_path)
-        results.append((name, spec.domain, pipeline, key, count, status))
-        if status == "success":
-            tags = spark.createDataFrame([(key, "raw", count)],
-                                         "dataset string, zone string, record_count bigint")
-            tags = tags.withColumn("tags", snapshot_tags(env, spec.domain, name,
-                                                         F.col("record_count"), date))
+    results, audit, labels = [], [], []
+    try:
+        for name in EXTRACT_ORDER:
+            if name not in sources:
+                continue
+            spec = SPECS[name]
+            key = f"{env}/{spec.domain}/{name}/{ts}/{name}.parquet"
+            target = f"{raw_root.rstrip('/')}/{key}"
+            pipeline = f"rds_extract_{spec.domain}_{name}"
+            started = datetime.now(run_time.tzinfo).replace(tzinfo=None)
+            try:
+                count = write_raw_snapshot(sources[name], target)
+                status, error = "success", None
+            except Exception as exc:
+                count, status, error = 0, "failed", str(exc)[:2000]
+            finished = datetime.now(run_time.tzinfo).replace(tzinfo=None)
+            source_table = (source_names or {}).get(name, f"{spec.domain}.{name}")
+            audit.append((pipeline, source_table, target, count, status, started, finished, error))
+            results.append((name, spec.domain, pipeline, key, count, status))
+            if status != "success":
+                break
+            labels.append((key, spec.domain, name, count))
+    finally:
+        if audit:
+            rows = spark.createDataFrame(audit, AUDIT_ROW_DDL).withColumn(
+                "run_id", run_id(F.col("pipeline_name"), F.col("source_table"), F.lit(ts)))
+            append_audit(spark, rows, audit_path)
+        if labels:
+            tags = spark.createDataFrame(labels, "dataset string, domain string, table_name string, "
+                                                 "record_count bigint")
+            tags = tags.select("dataset", F.lit("raw").alias("zone"), "record_count",
+                               snapshot_tags(env, F.col("domain"), F.col("table_name"),
+                                             F.col("record_count"), date).alias("tags"))
             append_parquet(tags, manifest_path)
-        else:
-            break
     return results
 
 
@@ -87,5 +98,3 @@ def extract_snapshots(spark: SparkSession, base_dir: str, env: str = "dev",
 def total_extracted(results: list) -> int:
     return sum(r[4] for r in results if r[5] == "success")
 
-
-MANIFEST_SCHEMA = MANIFEST_DDL

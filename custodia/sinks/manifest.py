@@ -22,8 +22,8 @@ def tag_map(tags: Sequence[tuple[str, Column | str]]) -> Column:
     return F.create_map(*parts)
 
 
-def snapshot_tags(env: str, domain: str, table: str, record_count: Column | int,
-                  ingestion_date: str) -> Column:
+def snapshot_tags(env: str, domain: Column | str, table: Column | str,
+                  record_count: Column | int, ingestion_date: str) -> Column:
     """Tags of a raw database snapshot."""
     rc = record_count if isinstance(record_count, Column) else F.lit(str(record_count))
     return tag_map([("env", env), ("domain", domain), ("table", table),
