@@ -81,8 +81,11 @@ def claim_status_mismatches(claim_feed: DataFrame, claim_loads: DataFrame) -> Da
 
 
 def duplicate_load_rows(claim_loads: DataFrame) -> DataFrame:
-    return (claim_loads.groupBy("load_id", "line_no")
-            .agg(F.max("claim_id").alias("claim_id"), F.count(F.lit(1)).alias("copies"))
+    """Load lines delivered more than once.  Rows equal in (load_id,
+    line_no) are exact copies, so grouping on the claim id as well keeps one
+    group per line and lets the aggregation hash its keys."""
+    return (claim_loads.groupBy("load_id", "line_no", "claim_id")
+            .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("load_id", "line_no", "claim_id", "copies"))
 

@@ -43,16 +43,20 @@ def check_constraints(df: DataFrame, spec: TableSpec,
         df.select(*line, key, F.explode(F.array_compact(F.array(*row_violations(df, spec))))
                   .alias("violation"))
     )
-    line_struct = F.struct(*[F.col(c) for c in line])
+    # A key spans two lines exactly when its load ids differ or, within one
+    # load, its line numbers differ: four fixed-width aggregates (hash
+    # aggregation, partial on the map side) decide it.
+    load_col, line_col = line
     dup_keys = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(line_struct).alias("lo"), F.max(line_struct).alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
+        .agg(F.min(load_col).alias("lo_load"), F.max(load_col).alias("hi_load"),
+             F.min(line_col).alias("lo_line"), F.max(line_col).alias("hi_line"))
+        .where((F.col("lo_load") != F.col("hi_load")) | (F.col("lo_line") != F.col("hi_line")))
         .select(key)
     )
     pk = (df.join(dup_keys, on=key, how="left_semi")
           .select(*line, key, F.lit(f"primary_key:{key}").alias("violation")))
-    return (row_level.unionByName(pk)
-            .dropDuplicates([*line, "violation"])
-            .select(*line, key, "violation"))
+    # Rows equal in (load_id, line_no) are exact copies, so the distinct rows
+    # are the distinct (line, violation) pairs.
+    return row_level.unionByName(pk).select(*line, key, "violation").distinct()

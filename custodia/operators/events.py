@@ -50,16 +50,19 @@ def events_by_drug_class(ae_reports: DataFrame, drug_catalog: DataFrame) -> Data
 
 
 def events_unknown_ndc(ae_reports: DataFrame, drug_catalog: DataFrame) -> DataFrame:
-    cur = current_events(ae_reports, ["event_id", "ndc_code", "drug_name"]).select("event_id", "ndc_code", "drug_name")
-    missing = cur.where(F.col("ndc_code").isNull()).withColumn("reason", F.lit("missing"))
-    # The set of codes absent from the catalog is found on distinct codes
-    # (small), then matched back to the events.
-    catalog_codes = drug_catalog.select("ndc_code").where(F.col("ndc_code").isNotNull()).distinct()
-    unknown_codes = (cur.select("ndc_code").where(F.col("ndc_code").isNotNull()).distinct()
-                     .join(catalog_codes, on="ndc_code", how="left_anti"))
-    unknown = (cur.join(unknown_codes, on="ndc_code", how="left_semi")
-               .withColumn("reason", F.lit("unknown")))
-    return missing.unionByName(unknown).select("event_id", "ndc_code", "drug_name", "reason")
+    """Current events whose product code is NULL (``missing``) or not in the
+    catalog (``unknown``).  The catalog side is reduced to distinct codes, so
+    the join meets one row per code; a hot code on the event side is split by
+    adaptive execution, or the code set is broadcast when its measured size
+    allows."""
+    cur = current_events(ae_reports, ["event_id", "ndc_code", "drug_name"])
+    known = (drug_catalog.select("ndc_code").where(F.col("ndc_code").isNotNull()).distinct()
+             .withColumn("_known", F.lit(True)))
+    reason = (F.when(F.col("ndc_code").isNull(), F.lit("missing"))
+              .when(F.col("_known").isNull(), F.lit("unknown")))
+    return (cur.join(known, on="ndc_code", how="left")
+            .select("event_id", "ndc_code", "drug_name", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def top_drugs_by_severe_events(ae_reports: DataFrame, k: int = 10) -> DataFrame:
