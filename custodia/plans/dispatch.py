@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,6 @@ from custodia.plans.transforms import run_transform
 from custodia.session import run_folder
 from custodia.sinks.audit_log import append_audit, run_id
 from custodia.sinks.files import append_parquet
-from custodia.specs import SPECS
 
 log = logging.getLogger(__name__)
 
@@ -93,23 +93,34 @@ def dispatch_validated_objects(spark: SparkSession, base_dir: str, env: str = "d
     return rows.select(*DISPATCH_COLUMNS[:-1], F.lit(status).alias("status"))
 
 
+def run_concurrently(fn, items, max_parallel: int = 4) -> list:
+    """Apply ``fn`` to each item, running up to ``max_parallel`` Spark jobs
+    at once (the scheduler shares the cluster between them); results keep
+    the order of ``items``."""
+    if max_parallel <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        return list(pool.map(fn, items))
+
+
 def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root: str,
                              processed_root: str, audit_path: str,
-                             run_time: datetime | None = None) -> list:
+                             run_time: datetime | None = None, max_parallel: int = 4) -> list:
     """Run the transforms of the requested snapshots.
 
     Requests are reduced to distinct snapshot folders (one per table and
     ts), so a multi-part snapshot is transformed once, as a whole; the
     output goes under the snapshot's own ts, so running a request again
-    overwrites only its own output.  Each run is audited ``success`` or
-    ``failed``.  Only the folder list reaches the driver.
+    overwrites only its own output.  Folders are transformed as concurrent
+    Spark jobs, and each run is audited ``success`` or ``failed``.  Only the
+    folder list reaches the driver.
     """
     when = run_time_or_now(run_time)
     folders = (requests.select("bucket", "domain", "table_name", "env",
                                batch_key("key").alias("folder"))
                .distinct().collect())
-    results = []
-    for f in folders:
+
+    def transform_folder(f):
         source = f"{raw_root.rstrip('/')}/{f['folder']}"
         ts = "/".join(f["folder"].split("/")[-4:])
         pipeline = f"transform_{f['domain']}_{f['table_name']}"
@@ -117,10 +128,11 @@ def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root:
             snapshot = spark.read.parquet(source)
             run = run_transform(snapshot, f["table_name"], f["domain"], processed_root,
                                 f["env"], when, folder_ts=ts)
-            status, count, error, target = "success", run.rows_out, None, run.output_path
+            return pipeline, source, run.output_path, run.rows_out, "success", None
         except Exception as exc:
-            status, count, error, target = "failed", None, str(exc)[:2000], None
-        results.append((pipeline, source, target, count, status, error))
+            return pipeline, source, None, None, "failed", str(exc)[:2000]
+
+    results = run_concurrently(transform_folder, folders, max_parallel)
     if results:
         stamp = when.replace(tzinfo=None)
         rows = spark.createDataFrame(
@@ -128,11 +140,9 @@ def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root:
             "pipeline_name string, source_table string, target_location string, "
             "records_extracted bigint, status string, started_at timestamp_ntz, "
             "completed_at timestamp_ntz, error_message string")
-        rows = rows.withColumn("run_id", run_id(F.col("pipeline_name"), F.col("source_table"),
-                                                F.col("started_at")))
+        # A snapshot's transform is one run however often it is replayed: its
+        # output folder is fixed by the snapshot, and so is its run id.
+        rows = rows.withColumn("run_id", run_id(F.col("pipeline_name"), F.col("source_table")))
         append_audit(spark, rows, audit_path)
     return results
 
-
-def known_table(name: str) -> bool:
-    return name in SPECS

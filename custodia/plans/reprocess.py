@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from custodia.operators.zones import choose_snapshots
 from custodia.plans.common import run_time_or_now, table
+from custodia.plans.dispatch import run_concurrently
 from custodia.plans.transforms import run_transform
 from custodia.plans.zone import RAW_BUCKET
 
@@ -33,22 +34,20 @@ def reprocess_snapshots(spark: SparkSession, base_dir: str, env: str = "dev",
 
 
 def rerun_snapshots(spark: SparkSession, chosen: DataFrame, raw_root: str, processed_root: str,
-                    env: str, run_time: datetime) -> list:
-    """Transform each chosen snapshot folder; returns (domain, table,
-    output, state) per run.  Only the folder list reaches the driver."""
+                    env: str, run_time: datetime, max_parallel: int = 4) -> list:
+    """Transform each chosen snapshot folder, as concurrent Spark jobs;
+    returns (domain, table, output, state) per run.  Only the folder list
+    reaches the driver."""
     folders = (chosen.select("domain", "table_name", "snapshot_ts").distinct()
                .orderBy("domain", "table_name").collect())
-    states = []
-    for f in folders:
+
+    def rerun(f):
         source = f"{raw_root.rstrip('/')}/{env}/{f['domain']}/{f['table_name']}/{f['snapshot_ts']}"
         try:
             run = run_transform(spark.read.parquet(source), f["table_name"], f["domain"],
                                 processed_root, env, run_time)
-            states.append((f["domain"], f["table_name"], run.output_path, "SUCCEEDED"))
+            return f["domain"], f["table_name"], run.output_path, "SUCCEEDED"
         except Exception as exc:
-            states.append((f["domain"], f["table_name"], None, f"FAILED: {exc}"[:500]))
-    return states
-
+            return f["domain"], f["table_name"], None, f"FAILED: {exc}"[:500]
 
-def selected_paths(chosen: DataFrame) -> DataFrame:
-    return chosen.select(F.concat_ws("/", "bucket", "key").alias("path"))
+    return run_concurrently(rerun, folders, max_parallel)

@@ -45,6 +45,26 @@ def build_session(app_name: str = "custodia", master: str | None = None,
     return builder.getOrCreate()
 
 
+def settings_for_input(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                       max_split_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and split sizes for a job reading about ``input_bytes``.
+
+    Shuffles start with one partition per ``partition_bytes`` of input, so a
+    partition fits comfortably in an executor's memory share, and adaptive
+    execution coalesces them towards the same advisory size; scans split
+    files at ``max_split_bytes``.  E.g. 100 TB of input gives about 400,000
+    initial shuffle partitions, coalesced at run time to what the shuffled
+    data (usually far less than the input) needs.
+    """
+    parts = max(1, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

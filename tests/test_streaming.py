@@ -126,3 +126,17 @@ def test_reprocess_reads_the_newest_snapshot(spark, workdir):
     states = rerun_snapshots(spark, chosen, raw_root, f"{workdir}/processed", "dev", run)
     assert [s[3] for s in states] == ["SUCCEEDED"]
     assert spark.read.parquet(states[0][2]).count() == 6
+
+
+def test_replayed_transform_requests_are_audited_once(spark, workdir):
+    from custodia.plans.dispatch import run_requested_transforms
+    raw_root = f"{workdir}/raw"
+    files = _raw_zone(spark, raw_root)
+    claim_key = [r.key for r in files.collect() if "/claims/" in r.key][0]
+    requests = spark.createDataFrame([("raw", claim_key, "insurance", "claims", "dev")],
+                                     "bucket string, key string, domain string, table_name string, env string")
+    audit = f"{workdir}/audit"
+    for _ in range(2):
+        run_requested_transforms(spark, requests, raw_root, f"{workdir}/processed", audit)
+    rows = read_audit(spark, audit).collect()
+    assert [(r.status, r.records_extracted) for r in rows] == [("success", 6)]
