@@ -17,12 +17,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from custodia.functions.keys import is_parquet_key, under_env
 
 ARRIVAL_COLUMNS = ["bucket", "key", "last_modified"]
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
+
 
 def new_parquet_objects(listing: DataFrame, env: str = "dev",
                         dedupe_delay: str | None = None) -> DataFrame:
@@ -63,7 +69,7 @@ def zone_listing_stream(spark: SparkSession, root: str, bucket: str,
     """Spark's file stream over a zone folder, as object listings.  Only the
     path, size and modification time are selected, so file contents are not
     read.  (The file source does not list zero-byte files.)"""
-    reader = (spark.readStream.format("binaryFile")
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
