@@ -18,8 +18,9 @@ from custodia.plans.common import run_time_or_now, table
 
 RAW_BUCKET = "ridgeway-dl-raw"
 
-# DuckDB form of the table contracts and the pass rule.
-_CONTRACTS = """
+# DuckDB form of the table contracts and the pass rule (CTEs named contracts,
+# objs and checked).
+CONTRACT_CHECK_CTES = """
 contracts AS (
   SELECT * FROM (VALUES
     ('claims', ['claim_id', 'policy_number', 'claimant_name', 'claim_date', 'claim_type', 'amount_claimed', 'status']),
@@ -36,7 +37,8 @@ checked AS (
   FROM objs o LEFT JOIN contracts c ON o.table_name = c.table_name)"""
 
 
-def _seg(i: int) -> str:
+def key_segment_sql(i: int) -> str:
+    """DuckDB: segment ``i`` (0-based) of key split on '/', 'unknown' if absent."""
     return f"coalesce((string_split(key, '/'))[{i + 1}], 'unknown')"
 
 
@@ -45,7 +47,7 @@ def validate_raw_objects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.validation_report(table(spark, base_dir, "raw_objects"))
 
 
-VALIDATE_RAW_OBJECTS_SQL = f"""WITH {_CONTRACTS},
+VALIDATE_RAW_OBJECTS_SQL = f"""WITH {CONTRACT_CHECK_CTES},
 report AS (
   SELECT bucket, key, table_name,
          CASE WHEN read_error IS NULL THEN num_rows END AS row_count,
@@ -67,7 +69,7 @@ def validation_failures_by_table(spark: SparkSession, base_dir: str) -> DataFram
     return ops.failures_by_table(table(spark, base_dir, "raw_objects"))
 
 
-VALIDATION_FAILURES_BY_TABLE_SQL = f"""WITH {_CONTRACTS}
+VALIDATION_FAILURES_BY_TABLE_SQL = f"""WITH {CONTRACT_CHECK_CTES}
 SELECT table_name, count(*) AS files,
        count(*) FILTER (WHERE read_error IS NOT NULL) AS unreadable,
        count(*) FILTER (WHERE read_error IS NULL AND num_rows < 1) AS too_few_rows,
@@ -81,7 +83,7 @@ def release_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.release_batches(table(spark, base_dir, "raw_objects"))
 
 
-RELEASE_BATCHES_SQL = f"""WITH {_CONTRACTS}
+RELEASE_BATCHES_SQL = f"""WITH {CONTRACT_CHECK_CTES}
 SELECT bucket, coalesce(regexp_extract(key, '^(.*)/[^/]*$', 1), '') AS batch_key,
        count(*) AS files, count(*) FILTER (WHERE NOT passes) AS failed_files,
        count(*) FILTER (WHERE NOT passes) = 0 AS released
@@ -93,11 +95,11 @@ def route_objects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.route_objects(table(spark, base_dir, "raw_objects"))
 
 
-ROUTE_OBJECTS_SQL = f"""WITH {_CONTRACTS}
-SELECT bucket, key, {_seg(1)} AS domain, table_name, {_seg(1)} AS route,
-       'glue_trigger_' || {_seg(1)} || '_' || table_name AS pipeline_name
+ROUTE_OBJECTS_SQL = f"""WITH {CONTRACT_CHECK_CTES}
+SELECT bucket, key, {key_segment_sql(1)} AS domain, table_name, {key_segment_sql(1)} AS route,
+       'glue_trigger_' || {key_segment_sql(1)} || '_' || table_name AS pipeline_name
 FROM checked
-WHERE ends_with(key, '.parquet') AND passes AND {_seg(1)} IN ('insurance', 'pharma')"""
+WHERE ends_with(key, '.parquet') AND passes AND {key_segment_sql(1)} IN ('insurance', 'pharma')"""
 
 
 def unrouted_objects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,10 +107,10 @@ def unrouted_objects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.unrouted_objects(table(spark, base_dir, "raw_objects"))
 
 
-UNROUTED_OBJECTS_SQL = f"""WITH {_CONTRACTS}
-SELECT bucket, key, {_seg(1)} AS domain, table_name
+UNROUTED_OBJECTS_SQL = f"""WITH {CONTRACT_CHECK_CTES}
+SELECT bucket, key, {key_segment_sql(1)} AS domain, table_name
 FROM checked
-WHERE ends_with(key, '.parquet') AND passes AND {_seg(1)} NOT IN ('insurance', 'pharma')"""
+WHERE ends_with(key, '.parquet') AND passes AND {key_segment_sql(1)} NOT IN ('insurance', 'pharma')"""
 
 
 def select_parquet_arrivals(spark: SparkSession, base_dir: str, env: str = "dev") -> DataFrame:
@@ -133,7 +135,7 @@ def parse_object_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 PARSE_OBJECT_KEYS_SQL = f"""
-SELECT DISTINCT key, {_seg(1)} AS domain, {_seg(2)} AS table_name FROM raw_objects"""
+SELECT DISTINCT key, {key_segment_sql(1)} AS domain, {key_segment_sql(2)} AS table_name FROM raw_objects"""
 
 
 def processed_output_paths(spark: SparkSession, base_dir: str, env: str = "dev",
@@ -145,8 +147,8 @@ def processed_output_paths(spark: SparkSession, base_dir: str, env: str = "dev",
 
 PROCESSED_OUTPUT_PATHS_SQL_TEMPLATE = f"""
 SELECT bucket, key, replace(bucket, 'raw', 'processed') AS processed_bucket,
-       's3://' || replace(bucket, 'raw', 'processed') || '/{{env}}/' || {_seg(1)} || '/'
-       || {_seg(2)} || '/{{ts}}/' AS output_path
+       's3://' || replace(bucket, 'raw', 'processed') || '/{{env}}/' || {key_segment_sql(1)} || '/'
+       || {key_segment_sql(2)} || '/{{ts}}/' AS output_path
 FROM raw_objects WHERE ends_with(key, '.parquet')"""
 
 
@@ -185,13 +187,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY env, domain, table_name
 WHERE rn = 1"""
 
 
-DISPATCH_VALIDATED_OBJECTS_SQL = f"""WITH {_CONTRACTS}, {_ARRIVALS},
+DISPATCH_VALIDATED_OBJECTS_SQL = f"""WITH {CONTRACT_CHECK_CTES}, {_ARRIVALS},
 verdicts AS (SELECT bucket, key, bool_or(passes) AS passes FROM checked GROUP BY ALL),
 gated AS (
   SELECT a.notice_id, a.bucket, a.key,
          min(CAST(coalesce(v.passes, false) AS INTEGER)) OVER (PARTITION BY a.notice_id) = 1 AS released
   FROM arrivals a LEFT JOIN verdicts v ON a.bucket = v.bucket AND a.key = v.key)
-SELECT notice_id, bucket, key, {_seg(1)} AS domain, {_seg(2)} AS table_name,
-       'glue_trigger_' || {_seg(1)} || '_' || {_seg(2)} AS pipeline_name,
+SELECT notice_id, bucket, key, {key_segment_sql(1)} AS domain, {key_segment_sql(2)} AS table_name,
+       'glue_trigger_' || {key_segment_sql(1)} || '_' || {key_segment_sql(2)} AS pipeline_name,
        's3://' || bucket || '/' || key AS source_table, 'triggered' AS status
-FROM gated WHERE released AND {_seg(1)} IN ('insurance', 'pharma')"""
+FROM gated WHERE released AND {key_segment_sql(1)} IN ('insurance', 'pharma')"""

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from custodia.functions.columns import iso_run_time, ts_path
-from custodia.plans import audit, claims, dispatch, events, feeds, loads, transforms, zone
+from custodia.plans import audit, claims, dispatch, events, feeds, loads, monitoring, transforms, zone
 from tests.conftest import ODD, SMALL, duck_over
 from tests.helpers import assert_same
 
@@ -62,6 +62,9 @@ CASES = [
     (zone.zone_inventory, zone.ZONE_INVENTORY_SQL),
     (zone.latest_snapshots, zone.LATEST_SNAPSHOTS_SQL),
     (dispatch.dispatch_validated_objects, zone.DISPATCH_VALIDATED_OBJECTS_SQL),
+    (monitoring.load_batch_quality, monitoring.LOAD_BATCH_QUALITY_SQL),
+    (monitoring.late_claim_versions, monitoring.LATE_CLAIM_VERSIONS_SQL),
+    (monitoring.undispatched_objects, monitoring.UNDISPATCHED_OBJECTS_SQL),
 ]
 
 
