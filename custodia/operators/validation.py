@@ -9,8 +9,6 @@ column_names, read_error`` (the shape :func:`profile_files` produces).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -184,7 +182,3 @@ def dispatch_rows(gated: DataFrame, routes: dict | None = None,
                     F.concat(F.lit(prefix), "domain", F.lit("_"), "table_name").alias("pipeline_name"),
                     F.concat(F.lit("s3://"), "bucket", F.lit("/"), "key").alias("source_table"),
                     F.lit("triggered").alias("status")))
-
-
-def routes_for(domains: Iterable[str]) -> dict:
-    return {d: d for d in domains}

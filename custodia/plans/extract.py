@@ -93,8 +93,3 @@ def extract_snapshots(spark: SparkSession, base_dir: str, env: str = "dev",
                              f"{folder}/audit", env, run_time,
                              source_names={n: LOAD_TABLES[n] for n in EXTRACT_ORDER})
     return spark.createDataFrame(results, RESULT_DDL)
-
-
-def total_extracted(results: list) -> int:
-    return sum(r[4] for r in results if r[5] == "success")
-

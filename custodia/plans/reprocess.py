@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from custodia.operators.zones import choose_snapshots
 from custodia.plans.common import run_time_or_now, table
