@@ -63,12 +63,14 @@ def rows_to_insert(batch: DataFrame, key: str, order: Sequence[str],
     """Rows an insert-if-absent load adds: within the batch the first row per
     key (least ``order``) wins, and keys already in the target are skipped.
 
-    The first-row choice is a partial aggregation, and the target is only
-    read for its key column; the anti-join lets adaptive execution broadcast
-    or split whichever side its runtime size calls for.
+    The first-row choice is a partial aggregation.  The target is read for
+    its key column only and first cut down to the batch's keys (a semi-join
+    whose small side the planner can broadcast), so a small load into a
+    large table does not shuffle the table's keys.
     """
     first = first_per_key(batch.where(F.col(key).isNotNull()), key, order, batch.columns)
     if existing_keys is None:
         return first
-    return first.join(existing_keys.select(key).where(F.col(key).isNotNull()),
-                      on=key, how="left_anti")
+    hits = (existing_keys.select(key).where(F.col(key).isNotNull())
+            .join(first.select(key), on=key, how="left_semi"))
+    return first.join(hits, on=key, how="left_anti")

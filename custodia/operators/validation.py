@@ -161,9 +161,16 @@ def object_verdicts(profiles: DataFrame) -> DataFrame:
 
 def gate_notices(arrivals: DataFrame, profiles: DataFrame) -> DataFrame:
     """Arrival files with ``released``: true when every file of the notice
-    passed.  A notice's files come from one notice row, so a notice group is
-    small by construction."""
-    verdicts = object_verdicts(profiles)
+    passed.
+
+    Only the profiles of the announced objects are checked: the profile
+    table is first cut down to the arrivals' keys (a semi-join whose small
+    side the planner can broadcast), so a micro-batch costs a scan of the
+    profiles, not an aggregation of all of them.  A notice's files come from
+    one notice row, so a notice group is small by construction.
+    """
+    wanted = arrivals.select("bucket", "key").distinct()
+    verdicts = object_verdicts(profiles.join(wanted, on=["bucket", "key"], how="left_semi"))
     joined = (arrivals.join(verdicts, on=["bucket", "key"], how="left")
               .withColumn("passed", F.coalesce(F.col("passed"), F.lit(False))))
     all_pass = F.min(F.col("passed").cast("int")).over(Window.partitionBy("notice_id"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia.operators.versions import first_per_key
 from custodia.sinks.files import append_parquet
 from custodia.specs import AUDIT_SCHEMA
 
@@ -38,9 +39,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def append_audit(spark: SparkSession, rows: DataFrame, log_path: str) -> int:
     """Append audit rows not yet logged under the same (run_id, status)."""
-    new = audit_rows(rows).dropDuplicates(["run_id", "status"])
+    typed = audit_rows(rows)
+    # One row per (run_id, status), chosen deterministically (earliest start).
+    new = first_per_key(typed, ["run_id", "status"], ["started_at"], typed.columns)
     if _exists(spark, log_path):
-        logged = spark.read.schema(AUDIT_SCHEMA).parquet(log_path).select("run_id", "status")
+        # Only the logged rows of these runs matter: cut the log down to the
+        # new rows' ids first, so a growing log is scanned but not shuffled.
+        logged = (spark.read.schema(AUDIT_SCHEMA).parquet(log_path).select("run_id", "status")
+                  .join(new.select("run_id", "status"), on=["run_id", "status"], how="left_semi"))
         new = new.join(logged, on=["run_id", "status"], how="left_anti")
     return append_parquet(new, log_path)
 
