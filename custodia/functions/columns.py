@@ -61,6 +61,27 @@ def iso_run_time(run_time: datetime) -> str:
     return _utc(run_time).isoformat(timespec="microseconds")
 
 
+def ntz_literal(moment: datetime) -> Column:
+    """A ``timestamp_ntz`` literal holding the UTC wall-clock time of
+    ``moment`` (naive values are taken as UTC).  Built from text, so it does
+    not depend on the session or process time zone."""
+    text = _utc(moment).replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def truncate_to_second(col: Column | str) -> Column:
+    """A ``timestamp_ntz`` truncated to the whole second, computed from its
+    fields, so no time zone is involved."""
+    c = _c(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                                F.floor(F.second(c)).cast("decimal(8,6)"))
+
+
+def utc_wall_clock(col: Column | str) -> Column:
+    """A zoned timestamp (an instant) as its UTC wall-clock ``timestamp_ntz``."""
+    return F.to_utc_timestamp(_c(col), F.current_timezone()).cast("timestamp_ntz")
+
+
 def ts_path(run_time: datetime) -> str:
     """Run time as the ``yyyy/MM/dd/HHmmss`` path segment (UTC)."""
     return _utc(run_time).strftime("%Y/%m/%d/%H%M%S")

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custodia.functions.columns import truncate_to_second
 from custodia.specs import TERMINAL_STATUSES
 
 NO_ERROR = "No error message"
@@ -27,7 +28,7 @@ def recent_runs(audit: DataFrame, k: int = 3, error_chars: int = 60) -> DataFram
                           F.row_number().over(order).alias("rank"))
     return (ranked.where(F.col("rank") <= k)
             .select("pipeline_name", "rank", "run_id", "status",
-                    F.date_trunc("second", "started_at").cast("timestamp_ntz").alias("started_second"),
+                    truncate_to_second("started_at").alias("started_second"),
                     F.substring("error_message", 1, error_chars).alias("error_60")))
 
 

@@ -8,12 +8,13 @@ applied as DataFrame operations before rows are appended.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from custodia.functions.columns import ntz_literal
 from custodia.operators.versions import first_per_key
 from custodia.specs import NOW, TableSpec
 
@@ -31,9 +32,7 @@ def _default(value, target: str, run_time: datetime | None) -> Column:
     if value is None:
         return F.lit(None).cast(target)
     if value == NOW:
-        if run_time is None:
-            return F.localtimestamp().cast(target)
-        return F.lit(run_time.replace(tzinfo=None)).cast(target)
+        return ntz_literal(run_time or datetime.now(timezone.utc)).cast(target)
     return F.lit(value).cast(target)
 
 

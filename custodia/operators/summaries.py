@@ -15,8 +15,8 @@ from custodia.functions.columns import money_text
 def claims_exposure(feed: DataFrame) -> DataFrame:
     """records, exposure (sum of non-NULL amount_claimed, added exactly in
     cents) and exposure_text (e.g. ``$68,700.00``).  Empty input gives 0."""
-    cents = F.col("amount_claimed").try_cast("decimal(14,2)")
-    total = F.coalesce(F.sum(cents), F.lit(0).cast("decimal(24,2)"))
+    cents = F.col("amount_claimed").try_cast("decimal(20,2)")
+    total = F.coalesce(F.sum(cents), F.lit(0).cast("decimal(30,2)"))
     return (feed.agg(F.count(F.lit(1)).alias("records"), total.alias("_total"))
             .select("records",
                     F.col("_total").cast("double").alias("exposure"),

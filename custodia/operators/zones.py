@@ -14,8 +14,10 @@ from custodia.functions.keys import (
     is_parquet_key, key_domain, key_table, processed_bucket,
 )
 
-# <env>/<domain>/<table>/<yyyy>/<MM>/<dd>/<HHmmss>/<file>.parquet
+# <env>/<domain>/<table>/<yyyy>/<MM>/<dd>/<HHmmss>/<file>.parquet, time segments all digits
 SNAPSHOT_KEY = r"^([^/]*)/([^/]*)/([^/]*)/([0-9]+/[0-9]+/[0-9]+/[0-9]+)/([^/]*\.parquet)$"
+# The same with the time segments exactly yyyy/MM/dd/HHmmss.
+DATED_SNAPSHOT_KEY = r"^([^/]*)/([^/]*)/([^/]*)/([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{6})/([^/]*\.parquet)$"
 
 
 def zone_inventory(objects: DataFrame, bucket: str | None = None, prefix: str = "") -> DataFrame:
@@ -46,12 +48,12 @@ def processed_output_paths(objects: DataFrame, run_time: datetime, env: str = "d
                  key_table("key"), F.lit(f"/{ts}/")).alias("output_path"))
 
 
-def snapshot_objects(objects: DataFrame) -> DataFrame:
+def snapshot_objects(objects: DataFrame, pattern: str = SNAPSHOT_KEY) -> DataFrame:
     """Objects whose key is a dated snapshot file, split into env, domain,
     table, snapshot_ts and file name."""
-    parts = {n: F.regexp_extract("key", SNAPSHOT_KEY, i)
+    parts = {n: F.regexp_extract("key", pattern, i)
              for i, n in enumerate(["env", "domain", "table_name", "snapshot_ts", "file"], start=1)}
-    return objects.where(F.col("key").rlike(SNAPSHOT_KEY)).withColumns(parts)
+    return objects.where(F.col("key").rlike(pattern)).withColumns(parts)
 
 
 def latest_snapshots(objects: DataFrame, bucket: str) -> DataFrame:
@@ -76,7 +78,7 @@ def choose_snapshots(objects: DataFrame, pairs: Sequence[tuple[str, str]], bucke
     wanted = F.lit(False)
     for dom, tab in pairs:
         wanted = wanted | ((F.col("domain") == F.lit(dom)) & (F.col("table_name") == F.lit(tab)))
-    snaps = (snapshot_objects(objects.where(F.col("bucket") == F.lit(bucket)))
+    snaps = (snapshot_objects(objects.where(F.col("bucket") == F.lit(bucket)), DATED_SNAPSHOT_KEY)
              .where((F.col("env") == F.lit(env)) & wanted))
     newest = (snaps.groupBy("domain", "table_name")
               .agg(F.max("snapshot_ts").alias("snapshot_ts")))

@@ -18,6 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia.functions.columns import ntz_literal
 from custodia.functions.keys import batch_key
 from custodia.operators import validation as ops
 from custodia.plans.common import run_time_or_now, table
@@ -45,7 +46,7 @@ def queue_requests(requests: DataFrame, queue_path: str) -> None:
 
 def dispatch_audit_rows(rows: DataFrame, target: str, status: str,
                         error: str | None, when: datetime) -> DataFrame:
-    stamp = F.lit(when.replace(tzinfo=None)).cast("timestamp_ntz")
+    stamp = ntz_literal(when)
     return rows.select(
         run_id(F.col("pipeline_name"), F.col("source_table"), F.col("notice_id")).alias("run_id"),
         "pipeline_name", "source_table",
@@ -63,8 +64,7 @@ def dispatch_and_audit(spark: SparkSession, rows: DataFrame, queue_path: str, au
     Returns the status written: ``triggered`` or ``failed``."""
     launch = launch or queue_requests
     when = run_time_or_now(run_time)
-    requests = rows.withColumn("env", F.lit(env)).withColumn(
-        "requested_at", F.lit(when.replace(tzinfo=None)).cast("timestamp_ntz"))
+    requests = rows.withColumn("env", F.lit(env)).withColumn("requested_at", ntz_literal(when))
     status, error = "triggered", None
     try:
         launch(requests, queue_path)

@@ -96,7 +96,7 @@ def land_and_publish(spark: SparkSession, records: DataFrame, layout: FeedLayout
 def claim_feed_summary(records: DataFrame) -> DataFrame:
     """Record count and exposure overall, and counts per status and per
     claim type, from one grouping-sets aggregation."""
-    cents = F.col("amount_claimed").try_cast("decimal(14,2)")
+    cents = F.col("amount_claimed").try_cast("decimal(20,2)")
     agg = (records.groupingSets([[], ["status"], ["claim_type"]], "status", "claim_type")
            .agg(F.count(F.lit(1)).alias("records"), F.sum(cents).alias("exposure"),
                 F.grouping_id().alias("gid")))
@@ -198,7 +198,7 @@ def claims_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 CLAIMS_EXPOSURE_SQL = """
 WITH t AS (SELECT count(*) AS records,
-                  coalesce(sum(CAST(amount_claimed AS DECIMAL(14,2))), 0) AS total
+                  coalesce(sum(CAST(amount_claimed AS DECIMAL(20,2))), 0) AS total
            FROM claim_feed)
 SELECT records, CAST(total AS DOUBLE) AS exposure,
        '$' || format('{:,.2f}', total) AS exposure_text

@@ -50,3 +50,24 @@ def rerun_snapshots(spark: SparkSession, chosen: DataFrame, raw_root: str, proce
             return f["domain"], f["table_name"], None, f"FAILED: {exc}"[:500]
 
     return run_concurrently(rerun, folders, max_parallel)
+
+
+# DuckDB SQL of the chosen objects for the default pairs; ``{env}``,
+# ``{bucket}`` and ``{ts}`` (the run time as yyyy/MM/dd/HHmmss) are filled in.
+REPROCESS_SNAPSHOTS_SQL_TEMPLATE = """
+WITH snaps AS (
+  SELECT bucket, key,
+         regexp_extract(key, '^([^/]*)/([^/]*)/([^/]*)/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/[0-9]{{6}})/([^/]*[.]parquet)$', 2) AS domain,
+         regexp_extract(key, '^([^/]*)/([^/]*)/([^/]*)/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/[0-9]{{6}})/([^/]*[.]parquet)$', 3) AS table_name,
+         regexp_extract(key, '^([^/]*)/([^/]*)/([^/]*)/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/[0-9]{{6}})/([^/]*[.]parquet)$', 4) AS snapshot_ts
+  FROM raw_objects
+  WHERE bucket = '{bucket}'
+    AND regexp_full_match(key, '{env}/[^/]*/[^/]*/[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/[0-9]{{6}}/[^/]*[.]parquet')),
+chosen AS (
+  SELECT * FROM snaps
+  WHERE (domain, table_name) IN (('pharma', 'adverse_events'), ('pharma', 'drugs')))
+SELECT bucket, key, domain, table_name, snapshot_ts,
+       '{env}/' || domain || '/' || table_name || '/{ts}/' AS output_path
+FROM chosen c
+WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM chosen m
+                     WHERE m.domain = c.domain AND m.table_name = c.table_name)"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia.functions.columns import utc_wall_clock
+
 
 def list_zone_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """One row per file under ``root``: ``key`` (relative to ``root``),
@@ -22,7 +24,7 @@ def list_zone_files(spark: SparkSession, root: str, glob: str | None = None) ->
     return files.select(
         F.regexp_replace(F.col("path"), r"^.*?" + _escape(_strip_scheme(prefix)), "").alias("key"),
         F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+        utc_wall_clock("modificationTime").alias("last_modified"),
     )
 
 

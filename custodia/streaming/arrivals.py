@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from custodia.functions.columns import utc_wall_clock
 from custodia.functions.keys import is_parquet_key, under_env
 
 ARRIVAL_COLUMNS = ["bucket", "key", "last_modified"]
@@ -78,4 +79,4 @@ def zone_listing_stream(spark: SparkSession, root: str, bucket: str,
     key = F.substring_index(F.col("path"), prefix.split(":", 1)[-1], -1)
     return files.select(F.lit(bucket).alias("bucket"), key.alias("key"),
                         F.col("length").alias("size_bytes"),
-                        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"))
+                        utc_wall_clock("modificationTime").alias("last_modified"))

@@ -44,3 +44,16 @@ def test_dispatch_duplicates(spark):
             (4, "glue_trigger_x", "s3://b/j", "failed", T, T, None)]
     out = a.dispatch_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [(r.source_table, r.dispatches) for r in out] == [("s3://b/k", 2)]
+
+
+def test_truncation_does_not_depend_on_the_session_time_zone(spark):
+    # 02:30 on 2024-03-10 does not exist in New York (clocks jump to 03:00).
+    gap = datetime(2024, 3, 10, 2, 30, 15, 500000)
+    df = spark.createDataFrame([(1, "job", "s", "success", gap, gap, None)], SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = a.recent_runs(df).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.started_second == datetime(2024, 3, 10, 2, 30, 15)

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from custodia.functions.columns import iso_run_time, ts_path
-from custodia.plans import audit, claims, dispatch, events, feeds, loads, monitoring, transforms, zone
+from custodia.plans import audit, claims, dispatch, events, feeds, loads, monitoring, reprocess, transforms, zone
 from tests.conftest import ODD, SMALL, duck_over
 from tests.helpers import assert_same
 
@@ -102,3 +102,11 @@ def test_processed_output_paths_matches_sql(spark, base):
     df = zone.processed_output_paths(spark, base, env="dev", run_time=RUN_TIME)
     sql = zone.PROCESSED_OUTPUT_PATHS_SQL_TEMPLATE.format(env="dev", ts=ts_path(RUN_TIME))
     assert_same(df, duck_over(base), sql)
+
+
+@pytest.mark.parametrize("base", [SMALL, ODD], ids=["sf0.001", "odd"])
+def test_reprocess_selection_matches_sql(spark, base):
+    df = reprocess.reprocess_snapshots(spark, base, env="dev", run_time=RUN_TIME)
+    sql = reprocess.REPROCESS_SNAPSHOTS_SQL_TEMPLATE.format(env="dev", bucket=zone.RAW_BUCKET,
+                                                            ts=ts_path(RUN_TIME))
+    assert_same(df, duck_over(base), sql)
