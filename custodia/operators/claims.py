@@ -71,7 +71,14 @@ def policy_type_exposure(claim_loads: DataFrame, policy_loads: DataFrame) -> Dat
 
 
 def claim_status_mismatches(claim_feed: DataFrame, claim_loads: DataFrame) -> DataFrame:
-    loaded = (current_claims(claim_loads, ["claim_id", "status"])
+    """Feed records whose status differs (null-safely) from the current
+    loaded status.  A claim's current version depends only on its own rows,
+    so the load rows are first cut down to the claims the feed mentions (a
+    semi-join on the feed's distinct ids, which the planner can broadcast)
+    before the version aggregation."""
+    feed_ids = claim_feed.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
+    relevant = claim_loads.join(feed_ids, on="claim_id", how="left_semi")
+    loaded = (current_claims(relevant, ["claim_id", "status"])
               .select("claim_id", F.col("status").alias("loaded_status")))
     feed = claim_feed.select("feed_file", "record_no", "claim_id",
                              F.col("status").alias("feed_status"))

@@ -3,6 +3,7 @@ validation, writing new processed output for each."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,6 +15,8 @@ from custodia.plans.dispatch import run_concurrently
 from custodia.plans.transforms import run_transform
 from custodia.plans.zone import RAW_BUCKET
 
+log = logging.getLogger(__name__)
+
 DEFAULT_PAIRS = (("pharma", "adverse_events"), ("pharma", "drugs"))
 
 
@@ -28,7 +31,9 @@ def reprocess_snapshots(spark: SparkSession, base_dir: str, env: str = "dev",
     run_time = run_time_or_now(run_time)
     chosen = choose_snapshots(table(spark, base_dir, "raw_objects"), pairs, bucket, env, run_time)
     if raw_root is not None and processed_root is not None:
-        rerun_snapshots(spark, chosen, raw_root, processed_root, env, run_time)
+        for domain, table_name, output, state in rerun_snapshots(
+                spark, chosen, raw_root, processed_root, env, run_time):
+            log.info("reprocess %s/%s: %s %s", domain, table_name, state, output or "")
     return chosen
 
 
