@@ -260,3 +260,30 @@ def dataset_manifest(spark: SparkSession, base_dir: str, env: str = "dev",
     path = run_folder(spark, "manifest") + "/manifest"
     append_parquet(claims.unionByName(events), path)
     return spark.read.schema(MANIFEST_DDL).parquet(path)
+
+
+# DuckDB SQL of the manifest for env 'dev' on today's UTC date.
+DATASET_MANIFEST_SQL = """
+WITH today AS (SELECT strftime(CAST(now() AT TIME ZONE 'UTC' AS DATE), '%Y-%m-%d') AS d),
+claims AS (SELECT feed_file, count(*) AS n FROM claim_feed GROUP BY feed_file),
+events AS (SELECT feed_file, count(*) AS n FROM ae_feed GROUP BY feed_file)
+SELECT feed_file AS dataset, 'raw' AS zone, n AS record_count,
+       MAP {'env': 'dev', 'domain': 'insurance', 'classification': 'sensitive', 'pii': 'true',
+            'ingestion_ts': (SELECT d FROM today)} AS tags
+FROM claims
+UNION ALL
+SELECT replace(replace(feed_file, '/claims_raw.json', '/claims_masked.json'), '/claims/', '/claims/processed/'),
+       'processed', n,
+       MAP {'env': 'dev', 'domain': 'insurance', 'classification': 'internal', 'pii': 'false',
+            'pii_masked': 'true'}
+FROM claims
+UNION ALL
+SELECT feed_file, 'raw', n,
+       MAP {'env': 'dev', 'domain': 'pharma', 'classification': 'sensitive',
+            'compliance': 'hipaa-candidate'}
+FROM events
+UNION ALL
+SELECT replace(replace(feed_file, '/ae_raw.json', '/ae_processed.json'), '/adverse_events/', '/adverse_events/processed/'),
+       'processed', n,
+       MAP {'env': 'dev', 'domain': 'pharma', 'classification': 'internal'}
+FROM events"""

@@ -42,6 +42,7 @@ CASES = [
     (feeds.events_by_severity, feeds.EVENTS_BY_SEVERITY_SQL),
     (feeds.events_by_drug, feeds.EVENTS_BY_DRUG_SQL),
     (feeds.severe_event_ids, feeds.SEVERE_EVENT_IDS_SQL),
+    (feeds.dataset_manifest, feeds.DATASET_MANIFEST_SQL),
     (loads.load_claims_if_absent, loads.LOAD_CLAIMS_IF_ABSENT_SQL),
     (loads.load_policies_if_absent, loads.LOAD_POLICIES_IF_ABSENT_SQL),
     (loads.load_adverse_events_if_absent, loads.LOAD_ADVERSE_EVENTS_IF_ABSENT_SQL),
