@@ -105,7 +105,7 @@ def run_concurrently(fn, items, max_parallel: int = 4) -> list:
 
 def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root: str,
                              processed_root: str, audit_path: str,
-                             run_time: datetime | None = None, max_parallel: int = 4) -> list:
+                             run_time: datetime | None = None, max_parallel: int = 8) -> list:
     """Run the transforms of the requested snapshots.
 
     Requests are reduced to distinct snapshot folders (one per table and
