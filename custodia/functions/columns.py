@@ -82,6 +82,17 @@ def utc_wall_clock(col: Column | str) -> Column:
     return F.to_utc_timestamp(_c(col), F.current_timezone()).cast("timestamp_ntz")
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end`` (``timestamp_ntz``), as a double.
+    The difference is a day-time interval, read field by field, so no time
+    zone is involved."""
+    d = _c(end) - _c(start)
+    return (F.extract(F.lit("DAY"), d).cast("double") * 86400
+            + F.extract(F.lit("HOUR"), d).cast("double") * 3600
+            + F.extract(F.lit("MINUTE"), d).cast("double") * 60
+            + F.extract(F.lit("SECOND"), d).cast("double"))
+
+
 def ts_path(run_time: datetime) -> str:
     """Run time as the ``yyyy/MM/dd/HHmmss`` path segment (UTC)."""
     return _utc(run_time).strftime("%Y/%m/%d/%H%M%S")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custodia.functions.columns import seconds_between
+from custodia.functions.keys import batch_key, is_parquet_key
 from custodia.operators.validation import route_objects
 from custodia.operators.versions import current_claims
 
@@ -70,3 +72,49 @@ def undispatched_objects(profiles: DataFrame, audit: DataFrame,
                   .select("source_table").distinct())
     return (routed.join(dispatched, on="source_table", how="left_anti")
             .select("bucket", "key", "domain", "table_name", "pipeline_name"))
+
+
+def claims_approval_ratio(claim_loads: DataFrame) -> DataFrame:
+    """Per claim type and claim month of current claims: claims, claims with
+    an approved amount, claimed and approved totals (exact decimals) and
+    approved over claimed (NULL when nothing was claimed)."""
+    cur = current_claims(claim_loads, ["claim_id", "claim_type", "claim_date",
+                                       "amount_claimed", "amount_approved"])
+    agg = (cur.groupBy("claim_type",
+                       F.year("claim_date").alias("claim_year"),
+                       F.month("claim_date").alias("claim_month"))
+           .agg(F.count(F.lit(1)).alias("claims"),
+                F.count("amount_approved").alias("approved_claims"),
+                F.sum("amount_claimed").cast("decimal(22,2)").alias("claimed"),
+                F.sum("amount_approved").cast("decimal(22,2)").alias("approved")))
+    ratio = F.when(F.col("claimed") != 0,
+                   F.col("approved").cast("double") / F.col("claimed").cast("double"))
+    return agg.withColumn("approval_ratio", ratio)
+
+
+def snapshot_release_latency(profiles: DataFrame, audit: DataFrame,
+                             prefix: str = "glue_trigger_") -> DataFrame:
+    """Per snapshot folder with a triggered dispatch: the newest object's
+    last_modified, the first dispatch start and the seconds between them.
+
+    Dispatches are reduced to one row per folder before the join, and the
+    objects to one row per folder, so both join sides are small."""
+    folders = (profiles.where(is_parquet_key("key"))
+               .groupBy("bucket", batch_key("key").alias("batch_key"))
+               .agg(F.count(F.lit(1)).alias("files"),
+                    F.max("last_modified").alias("last_object_at")))
+    source = F.regexp_extract("source_table", r"^s3://([^/]*)/(.*)$", 0)
+    dispatched = (audit.where(F.col("pipeline_name").startswith(prefix)
+                              & (F.col("status") == F.lit("triggered"))
+                              & source.isNotNull() & (source != F.lit("")))
+                  .select(F.regexp_extract("source_table", r"^s3://([^/]*)/(.*)$", 1).alias("bucket"),
+                          batch_key(F.regexp_extract("source_table", r"^s3://([^/]*)/(.*)$", 2))
+                          .alias("batch_key"),
+                          "started_at")
+                  .groupBy("bucket", "batch_key")
+                  .agg(F.min("started_at").alias("first_dispatch_at"),
+                       F.count(F.lit(1)).alias("dispatches")))
+    seconds = seconds_between("last_object_at", "first_dispatch_at")
+    return (folders.join(dispatched, on=["bucket", "batch_key"], how="inner")
+            .select("bucket", "batch_key", "files", "last_object_at", "first_dispatch_at",
+                    "dispatches", seconds.alias("latency_seconds")))

@@ -62,3 +62,51 @@ WHERE ends_with(key, '.parquet') AND passes AND {key_segment_sql(1)} IN ('insura
     SELECT source_table FROM run_audit
     WHERE starts_with(pipeline_name, 'glue_trigger_') AND status = 'triggered'
       AND source_table IS NOT NULL)"""
+
+
+def claims_approval_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claimed and approved totals and their ratio per claim type and month."""
+    return ops.claims_approval_ratio(table(spark, base_dir, "claim_loads"))
+
+
+CLAIMS_APPROVAL_RATIO_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_id
+      ORDER BY updated_at DESC NULLS LAST, load_id DESC, line_no DESC) AS rn
+    FROM claim_loads) WHERE rn = 1),
+agg AS (
+  SELECT claim_type, CAST(year(claim_date) AS INTEGER) AS claim_year,
+         CAST(month(claim_date) AS INTEGER) AS claim_month,
+         count(*) AS claims, count(amount_approved) AS approved_claims,
+         CAST(sum(amount_claimed) AS DECIMAL(22,2)) AS claimed,
+         CAST(sum(amount_approved) AS DECIMAL(22,2)) AS approved
+  FROM cur GROUP BY ALL)
+SELECT *, CASE WHEN claimed <> 0 THEN CAST(approved AS DOUBLE) / CAST(claimed AS DOUBLE) END
+          AS approval_ratio
+FROM agg"""
+
+
+def snapshot_release_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay from a snapshot folder's newest object to its first dispatch."""
+    return ops.snapshot_release_latency(table(spark, base_dir, "raw_objects"),
+                                        table(spark, base_dir, "run_audit"))
+
+
+SNAPSHOT_RELEASE_LATENCY_SQL = """
+WITH folders AS (
+  SELECT bucket, coalesce(regexp_extract(key, '^(.*)/[^/]*$', 1), '') AS batch_key,
+         count(*) AS files, max(last_modified) AS last_object_at
+  FROM raw_objects WHERE ends_with(key, '.parquet') GROUP BY ALL),
+dispatched AS (
+  SELECT regexp_extract(source_table, '^s3://([^/]*)/(.*)$', 1) AS bucket,
+         coalesce(regexp_extract(regexp_extract(source_table, '^s3://([^/]*)/(.*)$', 2),
+                                 '^(.*)/[^/]*$', 1), '') AS batch_key,
+         min(started_at) AS first_dispatch_at, count(*) AS dispatches
+  FROM run_audit
+  WHERE starts_with(pipeline_name, 'glue_trigger_') AND status = 'triggered'
+    AND coalesce(regexp_extract(source_table, '^s3://([^/]*)/(.*)$', 0), '') <> ''
+  GROUP BY ALL)
+SELECT f.bucket, f.batch_key, f.files, f.last_object_at, d.first_dispatch_at, d.dispatches,
+       epoch(d.first_dispatch_at) - epoch(f.last_object_at) AS latency_seconds
+FROM folders f JOIN dispatched d ON f.bucket = d.bucket AND f.batch_key = d.batch_key"""

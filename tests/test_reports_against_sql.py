@@ -66,6 +66,8 @@ CASES = [
     (monitoring.load_batch_quality, monitoring.LOAD_BATCH_QUALITY_SQL),
     (monitoring.late_claim_versions, monitoring.LATE_CLAIM_VERSIONS_SQL),
     (monitoring.undispatched_objects, monitoring.UNDISPATCHED_OBJECTS_SQL),
+    (monitoring.claims_approval_ratio, monitoring.CLAIMS_APPROVAL_RATIO_SQL),
+    (monitoring.snapshot_release_latency, monitoring.SNAPSHOT_RELEASE_LATENCY_SQL),
 ]
 
 
