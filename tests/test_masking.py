@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from custodia.functions.masking import mask, mask_columns
 
-# Known masks: first 12 hex digits of SHA-256 of the UTF-8 text.
+# Known masks: first 12 hex digits of SHA-256 of the UTF-8 text (inputs made up).
 VECTORS = [("4521", "b1ded99722cf"), ("0042", "1e20f383137a"), ("José", "24c2ab65b7ad"),
            ("", "e3b0c44298fc")]
 

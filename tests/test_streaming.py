@@ -55,6 +55,7 @@ NOTICE = ("notice_id bigint, received_at timestamp_ntz, "
 
 
 def _claims_rows(n):
+    # Claimant names are made up for the test.
     return [(f"CLM-{i}", "POL-1", f"Person {i}", "0042", date(2024, 1, 1), "auto",
              Decimal("20000.00"), None, "approved", None, None, Decimal("0.00"), None, None)
             for i in range(n)]

@@ -14,6 +14,7 @@ def _claims(spark, rows):
     return spark.createDataFrame(rows, CLAIMS.schema)
 
 
+# Claimant names and SSN digits below are made up for the tests.
 def claim(cid, amount, claim_date=date(2024, 2, 29), name="Ann", ssn="0042"):
     return (cid, "POL-1", name, ssn, claim_date, "auto", amount, None, "approved", None, None,
             Decimal("0.00"), None, None)
