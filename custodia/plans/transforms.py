@@ -9,6 +9,7 @@ folder.  Rows read and rows written are counted while the data is written
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -95,9 +96,14 @@ def transform_row_counts(spark: SparkSession, base_dir: str, env: str = "dev",
     """Run the four transforms once and report rows read and written by each."""
     run_time = run_time_or_now(run_time)
     root = run_folder(spark, "transform_all")
-    runs = [run_transform(table(spark, base_dir, LOAD_TABLES[name]), name, SPECS[name].domain,
-                          root, env, run_time)
-            for name in LOAD_TABLES]
+
+    def one(name: str) -> TransformRun:
+        return run_transform(table(spark, base_dir, LOAD_TABLES[name]), name, SPECS[name].domain,
+                             root, env, run_time)
+
+    # The four transforms are independent jobs, run side by side.
+    with ThreadPoolExecutor(max_workers=len(LOAD_TABLES)) as pool:
+        runs = list(pool.map(one, LOAD_TABLES))
     return spark.createDataFrame([(r.table, r.rows_in, r.rows_out) for r in runs],
                                  "table_name string, rows_in bigint, rows_out bigint")
 
