@@ -15,7 +15,8 @@ from custodia.functions.keys import (
 __all__ = [
     "mask", "mask_columns", "cast_money", "date_parts", "duration_days",
     "threshold_flag", "equality_flag", "normalize_upper", "normalize_lower",
-    "iso_run_time", "stamp_run", "money_text", "size_kb", "ts_path",
+    "iso_run_time", "stamp_run", "money_text", "size_kb", "ts_path", "ntz_literal",
+    "truncate_to_second", "seconds_between", "utc_wall_clock",
     "key_segment", "key_domain", "key_table", "batch_key", "processed_bucket",
     "is_parquet_key", "under_env",
 ]

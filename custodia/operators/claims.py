@@ -27,6 +27,8 @@ def _exposure(col: str = "amount_claimed"):
 
 def high_value_claims(claim_loads: DataFrame, salt: str | None = None,
                       limit=HIGH_VALUE_LIMIT) -> DataFrame:
+    """Current claims with amount_claimed strictly above ``limit``, claimant
+    name and SSN digits masked (NULL stays NULL), amount kept decimal."""
     cols = ["claim_id", "policy_number", "claimant_name", "ssn_last4",
             "claim_date", "claim_type", "amount_claimed", "status"]
     cur = current_claims(claim_loads, cols)
@@ -37,6 +39,9 @@ def high_value_claims(claim_loads: DataFrame, salt: str | None = None,
 
 
 def claims_outside_policy_period(claim_loads: DataFrame, policy_loads: DataFrame) -> DataFrame:
+    """Current claims dated before their current policy starts
+    (``before_start``) or after it ends (``after_end``); claims without a
+    policy or with a NULL date give no row."""
     claims = (current_claims(claim_loads, ["claim_id", "policy_number", "claim_date"])
               .where(F.col("policy_number").isNotNull() & F.col("claim_date").isNotNull())
               .select("claim_id", "policy_number", "claim_date"))
@@ -52,12 +57,17 @@ def claims_outside_policy_period(claim_loads: DataFrame, policy_loads: DataFrame
 
 
 def orphan_claims(claim_loads: DataFrame, policy_loads: DataFrame) -> DataFrame:
+    """Current claims whose policy number equals no delivered policy number
+    (exact text); a NULL policy number is always an orphan."""
     claims = current_claims(claim_loads, ["claim_id", "policy_number"]).select("claim_id", "policy_number")
     known = policy_loads.select("policy_number").where(F.col("policy_number").isNotNull()).distinct()
     return claims.join(known, on="policy_number", how="left_anti").select("claim_id", "policy_number")
 
 
 def policy_type_exposure(claim_loads: DataFrame, policy_loads: DataFrame) -> DataFrame:
+    """Current claims and their claimed total per policy type of the current
+    policy (NULL when unmatched).  Claims are first totalled per policy
+    number, so the join sees one row per policy."""
     per_policy = (current_claims(claim_loads, ["claim_id", "policy_number", "amount_claimed"])
                   .groupBy("policy_number")
                   .agg(F.count(F.lit(1)).alias("claims"),
@@ -98,6 +108,7 @@ def duplicate_load_rows(claim_loads: DataFrame) -> DataFrame:
 
 
 def policy_claim_counts(claim_loads: DataFrame) -> DataFrame:
+    """Current claims, exposure and latest claim date per policy number."""
     cur = current_claims(claim_loads, ["claim_id", "policy_number", "amount_claimed", "claim_date"])
     return (cur.groupBy("policy_number")
             .agg(F.count(F.lit(1)).alias("claims"),
@@ -106,6 +117,7 @@ def policy_claim_counts(claim_loads: DataFrame) -> DataFrame:
 
 
 def claims_status_exposure(claim_loads: DataFrame, limit=HIGH_VALUE_LIMIT) -> DataFrame:
+    """Current claims, exposure and high-value claims per exact status."""
     cur = current_claims(claim_loads, ["claim_id", "status", "amount_claimed"])
     return (cur.groupBy("status")
             .agg(F.count(F.lit(1)).alias("claims"),
@@ -114,6 +126,7 @@ def claims_status_exposure(claim_loads: DataFrame, limit=HIGH_VALUE_LIMIT) -> Da
 
 
 def claims_monthly_exposure(claim_loads: DataFrame, limit=HIGH_VALUE_LIMIT) -> DataFrame:
+    """Current claims, exposure and high-value claims per claim month."""
     cur = current_claims(claim_loads, ["claim_id", "claim_date", "amount_claimed"])
     return (cur.groupBy(F.year("claim_date").alias("claim_year"),
                         F.month("claim_date").alias("claim_month"))

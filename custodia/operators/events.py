@@ -15,6 +15,8 @@ from custodia.operators.versions import current_drugs, current_events
 
 
 def events_by_drug_severity(ae_reports: DataFrame) -> DataFrame:
+    """Current events per drug name (trimmed, upper case) and severity
+    (trimmed, lower case); NULL is its own group."""
     cur = current_events(ae_reports, ["event_id", "drug_name", "severity"])
     return (cur.groupBy(normalize_upper("drug_name", trim=True).alias("drug_name"),
                         normalize_lower("severity", trim=True).alias("severity"))
@@ -22,6 +24,7 @@ def events_by_drug_severity(ae_reports: DataFrame) -> DataFrame:
 
 
 def events_monthly_by_severity(ae_reports: DataFrame) -> DataFrame:
+    """Current events per report year, month and normalised severity."""
     cur = current_events(ae_reports, ["event_id", "report_date", "severity"])
     return (cur.groupBy(F.year("report_date").alias("report_year"),
                         F.month("report_date").alias("report_month"),
@@ -30,6 +33,8 @@ def events_monthly_by_severity(ae_reports: DataFrame) -> DataFrame:
 
 
 def severe_ongoing_events(ae_reports: DataFrame) -> DataFrame:
+    """Current events whose severity is exactly ``severe`` and outcome
+    exactly ``ongoing``."""
     cols = ["event_id", "report_date", "drug_name", "ndc_code", "country", "severity", "outcome"]
     cur = current_events(ae_reports, cols)
     return (cur.where((F.col("severity") == F.lit("severe")) & (F.col("outcome") == F.lit("ongoing")))
@@ -37,6 +42,8 @@ def severe_ongoing_events(ae_reports: DataFrame) -> DataFrame:
 
 
 def events_by_drug_class(ae_reports: DataFrame, drug_catalog: DataFrame) -> DataFrame:
+    """Current events and severe events per catalog drug class (trimmed,
+    lower case; NULL when the code is NULL or unknown)."""
     cur = current_events(ae_reports, ["event_id", "ndc_code", "severity"])
     per_code = (cur.groupBy("ndc_code")
                 .agg(F.count(F.lit(1)).alias("events"),
@@ -66,6 +73,8 @@ def events_unknown_ndc(ae_reports: DataFrame, drug_catalog: DataFrame) -> DataFr
 
 
 def top_drugs_by_severe_events(ae_reports: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` normalised drug names with the most current severe events,
+    ties by name (binary order), ranked 1 to ``k``."""
     cur = current_events(ae_reports, ["event_id", "drug_name", "severity"])
     counts = (cur.where(normalize_lower("severity", trim=True) == F.lit("severe"))
               .select(normalize_upper("drug_name", trim=True).alias("drug_name"))

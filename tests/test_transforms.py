@@ -81,11 +81,16 @@ def test_unknown_table_is_copied_unchanged(spark):
 
 
 def test_transforms_need_no_shuffle_and_no_python(spark):
-    df = _claims(spark, [claim("a", Decimal("1.00"))])
-    for fn, frame in [(transform_claims, df)]:
+    frames = {
+        transform_claims: _claims(spark, [claim("a", Decimal("1.00"))]),
+        transform_policies: spark.createDataFrame([], POLICIES.schema),
+        transform_adverse_events: spark.createDataFrame([], ADVERSE_EVENTS.schema),
+        transform_drugs: spark.createDataFrame([], DRUGS.schema),
+    }
+    for fn, frame in frames.items():
         plan = fn(frame, RUN)._jdf.queryExecution().executedPlan().toString()
-        assert "Exchange" not in plan
-        assert "Python" not in plan and "BatchEvalPython" not in plan
+        assert "Exchange" not in plan, fn.__name__
+        assert "Python" not in plan and "BatchEvalPython" not in plan, fn.__name__
 
 
 def test_row_count_is_kept(spark):
