@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from custodia.functions.columns import seconds_between
 from custodia.functions.keys import batch_key, is_parquet_key
+from custodia.operators.loading import ISO_DATE
 from custodia.operators.validation import route_objects
 from custodia.operators.versions import current_claims
 
@@ -118,3 +119,41 @@ def snapshot_release_latency(profiles: DataFrame, audit: DataFrame,
     return (folders.join(dispatched, on=["bucket", "batch_key"], how="inner")
             .select("bucket", "batch_key", "files", "last_object_at", "first_dispatch_at",
                     "dispatches", seconds.alias("latency_seconds")))
+
+
+def conform_rejects(claim_feed: DataFrame) -> DataFrame:
+    """Feed values that conforming to the claims table turns into NULL: a
+    claim_date text that is not a valid yyyy-MM-dd date, or an amount that
+    does not fit decimal(12,2).  One row per record and column; row-local,
+    no shuffle."""
+    date_ok = F.col("claim_date").rlike(ISO_DATE) & F.try_to_date("claim_date", "yyyy-MM-dd").isNotNull()
+    checks = [
+        F.when(F.col("claim_date").isNotNull() & ~F.coalesce(date_ok, F.lit(False)),
+               F.struct(F.lit("claim_date").alias("column_name"),
+                        F.col("claim_date").alias("raw_text"),
+                        F.lit(None).cast("double").alias("raw_number"))),
+    ]
+    for amount in ("amount_claimed", "medical_expenses"):
+        checks.append(
+            F.when(F.col(amount).isNotNull() & F.col(amount).try_cast("decimal(12,2)").isNull(),
+                   F.struct(F.lit(amount).alias("column_name"),
+                            F.lit(None).cast("string").alias("raw_text"),
+                            F.col(amount).cast("double").alias("raw_number"))))
+    rejects = F.explode(F.array_compact(F.array(*checks))).alias("r")
+    return (claim_feed.select("feed_file", "record_no", "claim_id", rejects)
+            .select("feed_file", "record_no", "claim_id", "r.column_name", "r.raw_text", "r.raw_number"))
+
+
+def drug_status_changes(drug_catalog: DataFrame) -> DataFrame:
+    """Catalog codes whose current status (latest load line) differs,
+    null-safely, from the status first delivered.  Both versions come from
+    one partial aggregation per code."""
+    first = F.min(F.struct("load_id", "line_no", "status")).alias("first")
+    last = F.max(F.struct("load_id", "line_no", "status")).alias("last")
+    per_code = drug_catalog.groupBy("ndc_code").agg(first, last)
+    return (per_code.where(~F.col("first.status").eqNullSafe(F.col("last.status")))
+            .select("ndc_code",
+                    F.col("first.load_id").alias("first_load_id"),
+                    F.col("first.status").alias("first_status"),
+                    F.col("last.load_id").alias("current_load_id"),
+                    F.col("last.status").alias("current_status")))

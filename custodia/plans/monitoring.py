@@ -110,3 +110,43 @@ dispatched AS (
 SELECT f.bucket, f.batch_key, f.files, f.last_object_at, d.first_dispatch_at, d.dispatches,
        epoch(d.first_dispatch_at) - epoch(f.last_object_at) AS latency_seconds
 FROM folders f JOIN dispatched d ON f.bucket = d.bucket AND f.batch_key = d.batch_key"""
+
+
+def conform_claim_feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed values that conforming to the claims table turns into NULL."""
+    return ops.conform_rejects(table(spark, base_dir, "claim_feed"))
+
+
+CONFORM_CLAIM_FEED_REJECTS_SQL = """
+SELECT feed_file, record_no, claim_id, 'claim_date' AS column_name, claim_date AS raw_text,
+       CAST(NULL AS DOUBLE) AS raw_number
+FROM claim_feed
+WHERE claim_date IS NOT NULL
+  AND NOT coalesce(regexp_full_match(claim_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   AND try_strptime(claim_date, '%Y-%m-%d') IS NOT NULL, false)
+UNION ALL
+SELECT feed_file, record_no, claim_id, 'amount_claimed', NULL, amount_claimed
+FROM claim_feed
+WHERE amount_claimed IS NOT NULL AND TRY_CAST(amount_claimed AS DECIMAL(12,2)) IS NULL
+UNION ALL
+SELECT feed_file, record_no, claim_id, 'medical_expenses', NULL, medical_expenses
+FROM claim_feed
+WHERE medical_expenses IS NOT NULL AND TRY_CAST(medical_expenses AS DECIMAL(12,2)) IS NULL"""
+
+
+def drug_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog codes whose current status differs from the first delivered."""
+    return ops.drug_status_changes(table(spark, base_dir, "drug_catalog"))
+
+
+DRUG_STATUS_CHANGES_SQL = """
+WITH ranked AS (
+  SELECT ndc_code, load_id, status,
+         row_number() OVER (PARTITION BY ndc_code ORDER BY load_id, line_no) AS first_rank,
+         row_number() OVER (PARTITION BY ndc_code ORDER BY load_id DESC, line_no DESC) AS last_rank
+  FROM drug_catalog),
+f AS (SELECT ndc_code, load_id AS first_load_id, status AS first_status FROM ranked WHERE first_rank = 1),
+l AS (SELECT ndc_code, load_id AS current_load_id, status AS current_status FROM ranked WHERE last_rank = 1)
+SELECT f.ndc_code, f.first_load_id, f.first_status, l.current_load_id, l.current_status
+FROM f JOIN l ON f.ndc_code IS NOT DISTINCT FROM l.ndc_code
+WHERE f.first_status IS DISTINCT FROM l.current_status"""

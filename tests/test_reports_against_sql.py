@@ -68,6 +68,8 @@ CASES = [
     (monitoring.undispatched_objects, monitoring.UNDISPATCHED_OBJECTS_SQL),
     (monitoring.claims_approval_ratio, monitoring.CLAIMS_APPROVAL_RATIO_SQL),
     (monitoring.snapshot_release_latency, monitoring.SNAPSHOT_RELEASE_LATENCY_SQL),
+    (monitoring.conform_claim_feed_rejects, monitoring.CONFORM_CLAIM_FEED_REJECTS_SQL),
+    (monitoring.drug_status_changes, monitoring.DRUG_STATUS_CHANGES_SQL),
 ]
 
 
