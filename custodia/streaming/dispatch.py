@@ -1,7 +1,8 @@
 """Streaming validate-and-dispatch.
 
-Arrival notices are read as a stream; the raw-zone profile table is a static
-look-up.  A notice delivered more than once is dropped by a streaming
+Arrival notices are read as a stream.  Files are checked either against a
+static profile table of the raw zone or, with none given, by profiling the
+announced files on the executors as each micro-batch arrives.  A notice delivered more than once is dropped by a streaming
 de-duplication on notice_id (state in the checkpoint).  Each micro-batch
 then, in ``foreachBatch``:
 
@@ -31,7 +32,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from custodia.plans.dispatch import DISPATCH_COLUMNS, dispatch_audit_rows, dispatches
 from custodia.plans.dispatch import run_requested_transforms
+from custodia.operators.validation import select_arrivals
 from custodia.sinks.audit_log import append_audit, path_exists
+from custodia.sources.zone import profile_files
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +55,23 @@ def dedupe_notices(notices: DataFrame, dedupe_delay: str | None = None) -> DataF
             .dropDuplicatesWithinWatermark(["notice_id"]))
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, profiles: DataFrame,
-                  sinks: DispatchSinks, env: str = "dev") -> None:
-    """Validate, gate, route and dispatch one micro-batch of notices."""
+def profile_arrivals(batch: DataFrame, raw_root: str, env: str = "dev",
+                     full_read: bool = True) -> DataFrame:
+    """Profile the Parquet files a micro-batch of notices announces, reading
+    them on the executors from ``<raw_root>/<key>``."""
+    files = (select_arrivals(batch, env).select("bucket", "key").distinct()
+             .withColumn("path", F.concat(F.lit(raw_root.rstrip("/") + "/"), F.col("key"))))
+    return profile_files(files, full_read=full_read)
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
+                  profiles: DataFrame | None, sinks: DispatchSinks, env: str = "dev") -> None:
+    """Validate, gate, route and dispatch one micro-batch of notices.  With
+    no profile table, the announced files are profiled from the raw zone."""
+    if profiles is None:
+        if not sinks.raw_root:
+            raise ValueError("without a profile table the raw zone root is needed")
+        profiles = profile_arrivals(batch, sinks.raw_root, env)
     rows = dispatches(batch, profiles, env)
     folder = f"{sinks.dispatch_path.rstrip('/')}/batch_id={batch_id}"
     if not path_exists(spark, f"{folder}/_SUCCESS"):
@@ -71,11 +88,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, profiles
                                  sinks.processed_root, sinks.audit_path, when)
 
 
-def start_dispatch(notices: DataFrame, profiles: DataFrame, sinks: DispatchSinks,
+def start_dispatch(notices: DataFrame, profiles: DataFrame | None, sinks: DispatchSinks,
                    checkpoint_path: str, env: str = "dev", dedupe_delay: str | None = None,
                    available_now: bool = True,
                    processing_time: str | None = None) -> StreamingQuery:
-    """Start the streaming dispatcher over a notice stream."""
+    """Start the streaming dispatcher over a notice stream.  ``profiles`` is
+    a static profile table of the raw zone, or None to profile each
+    micro-batch's announced files as they arrive."""
     spark = notices.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:

@@ -141,3 +141,25 @@ def test_replayed_transform_requests_are_audited_once(spark, workdir):
         run_requested_transforms(spark, requests, raw_root, f"{workdir}/processed", audit)
     rows = read_audit(spark, audit).collect()
     assert [(r.status, r.records_extracted) for r in rows] == [("success", 6)]
+
+
+def test_dispatch_stream_profiles_announced_files_itself(spark, workdir):
+    raw_root = f"{workdir}/raw"
+    files = _raw_zone(spark, raw_root)
+    keys = [r.key for r in files.collect()]
+    claim_keys = [k for k in keys if "/claims/" in k]
+    drug_keys = [k for k in keys if "/drugs/" in k]
+    broken = "dev/pharma/drugs/2024/03/01/000000/drugs.parquet"
+    os.makedirs(os.path.dirname(f"{raw_root}/{broken}"), exist_ok=True)
+    with open(f"{raw_root}/{broken}", "wb") as fh:
+        fh.write(b"damaged")   # deliberately corrupted bytes for the test
+    landing, ckpt = f"{workdir}/landing", f"{workdir}/ckpt"
+    sinks = DispatchSinks(f"{workdir}/dispatches", f"{workdir}/audit", raw_root, f"{workdir}/processed")
+    notices = spark.createDataFrame([_notice(1, claim_keys), _notice(2, drug_keys),
+                                     _notice(3, [broken]), _notice(4, claim_keys[:1] + [broken])],
+                                    NOTICE)
+    notices.write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(notices.schema).parquet(landing)
+    start_dispatch(stream, None, sinks, ckpt).awaitTermination()
+    got = sorted((r.notice_id, r.key) for r in read_dispatches(spark, sinks.dispatch_path).collect())
+    assert got == sorted((1, k) for k in claim_keys)
