@@ -11,6 +11,7 @@ log is reported but does not stop the job.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -18,7 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.functions.columns import ntz_literal
+from custodia.functions.columns import ntz_literal, ts_path
 from custodia.functions.keys import batch_key
 from custodia.operators import validation as ops
 from custodia.plans.common import run_time_or_now, table
@@ -93,6 +94,16 @@ def dispatch_validated_objects(spark: SparkSession, base_dir: str, env: str = "d
     return rows.select(*DISPATCH_COLUMNS[:-1], F.lit(status).alias("status"))
 
 
+SNAPSHOT_TS = re.compile(r"(?:^|/)([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{6})(?:/|$)")
+
+
+def snapshot_ts(folder: str) -> str | None:
+    """The ``yyyy/MM/dd/HHmmss`` part of a snapshot folder, wherever it sits
+    (a snapshot written as a folder of part files adds one more level)."""
+    found = SNAPSHOT_TS.findall(folder)
+    return found[-1] if found else None
+
+
 def run_concurrently(fn, items, max_parallel: int = 4) -> list:
     """Apply ``fn`` to each item, running up to ``max_parallel`` Spark jobs
     at once (the scheduler shares the cluster between them); results keep
@@ -122,7 +133,7 @@ def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root:
 
     def transform_folder(f):
         source = f"{raw_root.rstrip('/')}/{f['folder']}"
-        ts = "/".join(f["folder"].split("/")[-4:])
+        ts = snapshot_ts(f["folder"]) or ts_path(when)
         pipeline = f"transform_{f['domain']}_{f['table_name']}"
         try:
             snapshot = spark.read.parquet(source)
