@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodia.operators import claims as ops
-from custodia.operators.versions import CLAIM_VERSION_ORDER, latest_per_key
+from custodia.operators.versions import CLAIM_VERSION_ORDER, merge_latest
 from custodia.plans.common import table
 from custodia.session import run_folder
+from custodia.sinks.files import observed
 
 # DuckDB SQL of the shared building blocks.
 _CURRENT_CLAIMS = """
@@ -31,13 +32,28 @@ current_policies AS (
     FROM policy_loads) WHERE rn = 1)"""
 
 
+def merge_claim_batch(spark: SparkSession, batch: DataFrame, new_version: str,
+                      current_version: str | None = None) -> int:
+    """Merge one batch of claim load rows into the current-claims table.
+
+    The previous version (``current_version``, if any) and the batch are
+    merged by the current-version rule and written as a new version at
+    ``new_version``; earlier versions stay as they are.  Merging batches one
+    at a time in any order, or merging a batch twice, gives the same table
+    as merging all at once.  Returns the rows of the new version.
+    """
+    previous = spark.read.parquet(current_version) if current_version else None
+    merged = merge_latest(previous, batch, "claim_id", CLAIM_VERSION_ORDER)
+    counted, obs = observed(merged, "merged")
+    counted.write.mode("errorifexists").parquet(new_version)
+    return int(obs.get.get("rows", 0))
+
+
 def claims_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge all claim load batches into one current row per claim, write the
     merged claims table and return it."""
-    loads = table(spark, base_dir, "claim_loads")
-    merged = latest_per_key(loads, "claim_id", CLAIM_VERSION_ORDER, loads.columns)
     path = run_folder(spark, "claims_current") + "/claims"
-    merged.write.mode("errorifexists").parquet(path)
+    merge_claim_batch(spark, table(spark, base_dir, "claim_loads"), path)
     return spark.read.parquet(path)
 
 

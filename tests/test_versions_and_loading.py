@@ -96,3 +96,22 @@ def test_apply_defaults_uses_declared_constants(spark):
     assert dr.status == "active"
     med = apply_defaults(spark.createDataFrame([("C1",)], "claim_id string"), CLAIMS).first()
     assert med.medical_expenses == Decimal("0.00")
+
+
+def test_merging_written_versions_batch_by_batch_equals_one_merge(spark, workdir):
+    from custodia.plans.claims import merge_claim_batch
+    from tests.conftest import SMALL
+    loads = spark.read.parquet(f"{SMALL}/claim_loads.parquet")
+    ids = sorted(r.load_id for r in loads.select("load_id").distinct().collect())
+    thirds = [ids[i::3] for i in range(3)]
+    once = f"{workdir}/once"
+    merge_claim_batch(spark, loads, once)
+    current = None
+    for i, part in enumerate(reversed(thirds)):          # batches out of load order
+        nxt = f"{workdir}/v{i}"
+        merge_claim_batch(spark, loads.where(F.col("load_id").isin(part)), nxt, current)
+        current = nxt
+    again = f"{workdir}/again"
+    merge_claim_batch(spark, loads.where(F.col("load_id").isin(thirds[0])), again, current)
+    assert rows_of(spark.read.parquet(once)) == rows_of(spark.read.parquet(current)) \
+        == rows_of(spark.read.parquet(again))
