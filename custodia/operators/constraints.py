@@ -26,6 +26,13 @@ def row_violations(df: DataFrame, spec: TableSpec) -> list:
               for c in spec.not_null if c in present]
     checks += [F.when(F.char_length(F.col(c)) > F.lit(n), F.lit(f"length:{c}"))
                for c, n in spec.lengths.items() if c in present]
+    # A numeric value that does not fit the declared precision (only possible
+    # when the column arrives in another type, e.g. double or text).
+    types = {f.name: f.dataType for f in df.schema.fields}
+    for c, declared in spec.columns:
+        if c in present and declared.startswith("decimal(") and types[c].simpleString() != declared:
+            checks.append(F.when(F.col(c).isNotNull() & F.col(c).try_cast(declared).isNull(),
+                                 F.lit(f"precision:{c}")))
     return checks
 
 
@@ -34,8 +41,9 @@ def check_constraints(df: DataFrame, spec: TableSpec,
     """One row per distinct (line, violation) with the row's key.
 
     ``violation`` is ``not_null:<column>``, ``length:<column>`` (more
-    characters than declared) or ``primary_key:<key>`` (another line carries
-    the same key).  Exact repeated rows count once.
+    characters than declared), ``precision:<column>`` (a number that does
+    not fit the declared decimal) or ``primary_key:<key>`` (another line
+    carries the same key).  Exact repeated rows count once.
     """
     key = spec.key
     line = list(line)

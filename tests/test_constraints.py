@@ -23,3 +23,15 @@ def test_violations(spark):
         ("N4", 1, 4, "primary_key:ndc_code"),
         ("N4", 2, 1, "primary_key:ndc_code"),
     ]
+
+
+def test_precision_of_numbers_arriving_in_another_type(spark):
+    from custodia.specs import POLICIES
+    rows = [("P1", "h", "auto", None, None, 12345678.5, 1.0, "active", 1, 1),    # premium fits decimal(10,2)
+            ("P2", "h", "auto", None, None, 123456789.0, 1.0, "active", 1, 2)]   # it does not
+    df = spark.createDataFrame(rows, "policy_number string, policy_holder string, policy_type string, "
+                                     "start_date date, end_date date, premium_amount double, "
+                                     "coverage_limit double, status string, load_id bigint, line_no int")
+    got = sorted((r.policy_number, r.violation) for r in check_constraints(df, POLICIES).collect()
+                 if r.violation.startswith("precision"))
+    assert got == [("P2", "precision:premium_amount")]
