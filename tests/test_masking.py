@@ -2,7 +2,6 @@ import hashlib
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from custodia.functions.masking import mask, mask_columns
 

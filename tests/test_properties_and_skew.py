@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from custodia.operators import claims as cops
 from custodia.operators.loading import rows_to_insert
-from custodia.operators.versions import CLAIM_VERSION_ORDER, LOAD_ORDER, current_claims
+from custodia.operators.versions import LOAD_ORDER, current_claims
 
 SCHEMA = ("claim_id string, policy_number string, status string, amount_claimed decimal(12,2), "
           "updated_at timestamp_ntz, load_id bigint, line_no int")

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from custodia.operators import validation as v
 
 PROFILE = ("bucket string, key string, size_bytes bigint, num_rows bigint, "
