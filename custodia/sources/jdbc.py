@@ -2,8 +2,9 @@
 
 A table is read in parallel: with a numeric ``partition_column`` Spark splits
 the key range into ``num_partitions`` range queries; with string keys, pass
-``predicates`` (one WHERE clause per partition, e.g. hash buckets).  Without
-either the read is a single task, which only suits small tables.
+``predicates`` (one WHERE clause per partition, e.g. from
+:func:`range_predicates`).  Without either the read is a single task, which
+only suits small tables.
 """
 
 from __future__ import annotations
@@ -29,3 +30,23 @@ def scan_jdbc_table(spark: SparkSession, url: str, table: str,
                                numPartitions=num_partitions, properties=props)
     return spark.read.jdbc(url, table, properties=props)
 
+
+
+def _quote(value: str) -> str:
+    return "'" + str(value).replace("'", "''") + "'"
+
+
+def range_predicates(column: str, boundaries: list[str]) -> list[str]:
+    """WHERE clauses splitting a table on a string key into contiguous
+    ranges, one partition each: ``< b1``, ``>= b1 AND < b2``, ...,
+    ``>= bn OR IS NULL``.  Every row falls in exactly one range.  Pick the
+    boundaries from the key's distribution (e.g. sampled quantiles) so the
+    ranges are of similar size."""
+    bounds = sorted(set(boundaries))
+    if not bounds:
+        return ["1 = 1"]
+    preds = [f"{column} < {_quote(bounds[0])}"]
+    preds += [f"{column} >= {_quote(lo)} AND {column} < {_quote(hi)}"
+              for lo, hi in zip(bounds, bounds[1:])]
+    preds.append(f"{column} >= {_quote(bounds[-1])} OR {column} IS NULL")
+    return preds
