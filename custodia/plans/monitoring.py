@@ -150,3 +150,24 @@ l AS (SELECT ndc_code, load_id AS current_load_id, status AS current_status FROM
 SELECT f.ndc_code, f.first_load_id, f.first_status, l.current_load_id, l.current_status
 FROM f JOIN l ON f.ndc_code IS NOT DISTINCT FROM l.ndc_code
 WHERE f.first_status IS DISTINCT FROM l.current_status"""
+
+
+def policy_renewal_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days between a policy's end and the same holder's next policy."""
+    return ops.policy_renewal_gaps(table(spark, base_dir, "policy_loads"))
+
+
+POLICY_RENEWAL_GAPS_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY load_id DESC, line_no DESC) AS rn
+    FROM policy_loads) WHERE rn = 1 AND policy_holder IS NOT NULL AND start_date IS NOT NULL),
+seq AS (
+  SELECT substr(sha256(policy_holder), 1, 12) AS holder_mask, policy_number, start_date, end_date,
+         lead(policy_number) OVER w AS next_policy_number,
+         lead(start_date) OVER w AS next_start_date
+  FROM cur
+  WINDOW w AS (PARTITION BY substr(sha256(policy_holder), 1, 12) ORDER BY start_date, policy_number))
+SELECT holder_mask, policy_number, start_date, end_date, next_policy_number, next_start_date,
+       CAST(next_start_date - end_date AS INTEGER) AS gap_days
+FROM seq WHERE next_policy_number IS NOT NULL"""

@@ -70,6 +70,7 @@ CASES = [
     (monitoring.snapshot_release_latency, monitoring.SNAPSHOT_RELEASE_LATENCY_SQL),
     (monitoring.conform_claim_feed_rejects, monitoring.CONFORM_CLAIM_FEED_REJECTS_SQL),
     (monitoring.drug_status_changes, monitoring.DRUG_STATUS_CHANGES_SQL),
+    (monitoring.policy_renewal_gaps, monitoring.POLICY_RENEWAL_GAPS_SQL),
 ]
 
 
