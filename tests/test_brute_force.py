@@ -95,3 +95,47 @@ def test_verdicts_equal_brute_force(spark, raw):
             table, errors = _brute_verdict(key, size, rows, cols, error)
             want[key] = (table, errors, not errors)
     assert got == want
+
+
+NOTICE = ("notice_id bigint, received_at timestamp_ntz, "
+          "records array<struct<s3:struct<bucket:struct<name:string>, object:struct<key:string, size:bigint>>>>")
+notice_keys = st.sampled_from([
+    "dev/insurance/claims/2024/01/01/000000/claims.parquet",
+    "dev/pharma/drugs/2024/01/01/000000/drugs.parquet",
+    "dev/finance/drugs/2024/01/01/000000/drugs.parquet",
+    "tst/pharma/drugs/2024/01/01/000000/drugs.parquet",
+    "dev/pharma/drugs/2024/01/01/000000/drugs.json"])
+notices = st.lists(st.tuples(st.integers(1, 5),
+                             st.one_of(st.none(), st.lists(notice_keys, max_size=3))),
+                   min_size=1, max_size=8)
+passing = st.dictionaries(notice_keys, st.booleans())
+
+
+@settings(max_examples=25, deadline=None)
+@given(notices, passing)
+def test_dispatch_equals_brute_force(spark, raw_notices, verdicts):
+    from datetime import datetime
+
+    from custodia.plans.dispatch import dispatches
+
+    t = datetime(2024, 1, 1)
+    first = {}
+    for nid, recs in raw_notices:          # a notice delivered again is an exact copy
+        first.setdefault(nid, recs)
+    rows = [(nid, t, None if first[nid] is None else
+             [{"s3": {"bucket": {"name": "b"}, "object": {"key": k, "size": 1}}} for k in first[nid]])
+            for nid, _ in raw_notices]
+    notice_df = spark.createDataFrame(rows, NOTICE)
+    cols = ["claim_id", "policy_number", "claimant_name", "claim_date", "claim_type",
+            "amount_claimed", "status", "ndc_code", "drug_name", "manufacturer", "drug_class"]
+    prof = spark.createDataFrame(
+        [("b", k, 1, 1 if ok else 0, cols, None) for k, ok in verdicts.items()],
+        "bucket string, key string, size_bytes bigint, num_rows bigint, "
+        "column_names array<string>, read_error string")
+    got = {(r.notice_id, r.key) for r in dispatches(notice_df, prof).collect()}
+    want = set()
+    for nid, recs in first.items():
+        files = {k for k in (recs or []) if k.startswith("dev/") and k.endswith(".parquet")}
+        if files and all(verdicts.get(k, False) for k in files):
+            want |= {(nid, k) for k in files if k.split("/")[1] in ("insurance", "pharma")}
+    assert got == want
