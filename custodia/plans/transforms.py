@@ -9,21 +9,31 @@ folder.  Rows read and rows written are counted while the data is written
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custodia.functions.columns import ts_path
 from custodia.operators.transforms import transform_by_table
 from custodia.plans.common import run_time_or_now, table
 from custodia.session import run_folder
+from custodia.sinks.audit_log import append_audit, run_id
 from custodia.sinks.files import observed
 from custodia.sources.tables import LOAD_TABLES
 from custodia.specs import SPECS
 
 
+log = logging.getLogger(__name__)
+
+AUDIT_ROW_DDL = ("pipeline_name string, source_table string, target_location string, "
+                 "records_extracted bigint, status string, started_at timestamp_ntz, "
+                 "completed_at timestamp_ntz, error_message string")
+
+
 @dataclass
 class TransformRun:
     table: str
@@ -57,12 +67,37 @@ def run_transform(snapshot: DataFrame, table_name: str, domain: str, processed_r
     return TransformRun(table_name, path, rows_in, rows_out)
 
 
+def audit_transform(spark: SparkSession, run: TransformRun | None, table_name: str, domain: str,
+                    source: str, audit_path: str, run_time: datetime,
+                    error: str | None = None) -> None:
+    """Append the outcome of one transform run to the audit log: ``success``
+    with the rows written, or ``failed`` with the error."""
+    stamp = run_time_or_now(run_time).replace(tzinfo=None)
+    status = "failed" if run is None else "success"
+    rows = spark.createDataFrame(
+        [(f"transform_{domain}_{table_name}", source, None if run is None else run.output_path,
+          None if run is None else run.rows_out, status, stamp, stamp, error)],
+        AUDIT_ROW_DDL)
+    append_audit(spark, rows.withColumn("run_id", run_id(F.col("pipeline_name"), F.col("source_table"),
+                                                         F.lit(ts_path(stamp)))), audit_path)
+
+
 def _transform_table(spark: SparkSession, base_dir: str, name: str, env: str,
                      run_time: datetime | None) -> DataFrame:
     spec = SPECS[name]
+    run_time = run_time_or_now(run_time)
     root = run_folder(spark, f"transform_{name}")
-    run = run_transform(table(spark, base_dir, LOAD_TABLES[name]), name, spec.domain,
-                        root, env, run_time)
+    source = f"{base_dir.rstrip('/')}/{LOAD_TABLES[name]}.parquet"
+    try:
+        run = run_transform(table(spark, base_dir, LOAD_TABLES[name]), name, spec.domain,
+                            root, env, run_time)
+    except Exception as exc:
+        audit_transform(spark, None, name, spec.domain, source, f"{root}/audit", run_time,
+                        str(exc)[:2000])
+        raise
+    log.info("transform %s: %d rows read, %d rows written to %s",
+             name, run.rows_in, run.rows_out, run.output_path)
+    audit_transform(spark, run, name, spec.domain, source, f"{root}/audit", run_time)
     return spark.read.parquet(run.output_path)
 
 
