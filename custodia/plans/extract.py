@@ -10,6 +10,7 @@ be DataFrames of any origin, e.g. partitioned JDBC reads
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from custodia.sinks.manifest import snapshot_tags
 from custodia.sources.tables import LOAD_TABLES
 from custodia.specs import EXTRACT_ORDER, SPECS
 
+log = logging.getLogger(__name__)
+
 RESULT_DDL = ("table_name string, domain string, pipeline_name string, target_key string, "
               "records_extracted bigint, status string")
 
@@ -80,6 +83,8 @@ def extract_tables(spark: SparkSession, sources: dict[str, DataFrame], raw_root:
                                snapshot_tags(env, F.col("domain"), F.col("table_name"),
                                              F.col("record_count"), date).alias("tags"))
             append_parquet(tags, manifest_path)
+    log.info("extract run %s: %d records extracted over %d tables",
+             ts, sum(r[4] for r in results if r[5] == "success"), len(results))
     return results
 
 
