@@ -6,8 +6,9 @@ Here the rows are range-partitioned on (group, order) instead, so a large
 group is spread over several partitions; ``lead`` is taken inside each
 partition, and the last row of a group in a partition takes its successor
 from the first row of the next non-empty partition when that row belongs to
-the same group.  The boundary table has one row per partition, a size bound
-fixed by the partition count, so it is broadcast.
+the same group.  The partitioned rows are checkpointed once so that both
+steps see the same placement.  The boundary table has one row per
+partition, a size bound fixed by the partition count, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custodia.session import ensure_checkpoint_dir
+
 
 def lead_in_group(df: DataFrame, group: str, order: Sequence[str], columns: Sequence[str],
                   num_partitions: int | None = None, prefix: str = "next_") -> DataFrame:
@@ -24,18 +27,25 @@ def lead_in_group(df: DataFrame, group: str, order: Sequence[str], columns: Sequ
     row of the same ``group`` by ``order`` (NULL on a group's last row).
     ``order`` must make rows unique within a group."""
     order = list(order)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, group, *order)
               .withColumn("_part", F.spark_partition_id()))
     local = Window.partitionBy("_part", group).orderBy(*order)
+    # Range bounds come from a sample, and rows reach a shuffle in no fixed
+    # order, so two evaluations may place a boundary row differently.  The
+    # partitioned rows are therefore checkpointed once (to the shared
+    # checkpoint folder) and both the local leads and the boundary table are
+    # read from that one copy.
     with_lead = ranged.select("*", *[F.lead(c).over(local).alias(f"{prefix}{c}") for c in columns],
-                              F.lead(F.lit(True)).over(local).alias("_has_next"))
+                              F.lead(F.lit(True)).over(local).alias("_has_next")).checkpoint(eager=True)
 
     # First row of every partition, and for each partition the first row of
     # the next non-empty one.
-    firsts = (ranged.groupBy("_part")
-              .agg(F.min(F.struct(group, *order, *[c for c in columns if c not in order]))
-                   .alias("_first")))
+    extra = [c for c in columns if c not in order and c != group]
+    firsts = (with_lead.groupBy("_part")
+              .agg(F.min(F.struct(group, *order, *extra)).alias("_first")))
     following = (firsts.select(F.col("_part"),
                                F.lead("_first").over(Window.orderBy("_part")).alias("_next_first"))
                  .where(F.col("_next_first").isNotNull()))
