@@ -25,7 +25,7 @@ from custodia.operators import validation as ops
 from custodia.plans.common import run_time_or_now, table
 from custodia.plans.transforms import run_transform
 from custodia.session import run_folder
-from custodia.sinks.audit_log import append_audit, run_id
+from custodia.sinks.audit_log import AUDIT_ROW_DDL, append_audit, run_id
 from custodia.sinks.files import append_parquet
 
 log = logging.getLogger(__name__)
@@ -148,9 +148,7 @@ def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root:
         stamp = when.replace(tzinfo=None)
         rows = spark.createDataFrame(
             [(p, s, t, c, st, stamp, stamp, e) for p, s, t, c, st, e in results],
-            "pipeline_name string, source_table string, target_location string, "
-            "records_extracted bigint, status string, started_at timestamp_ntz, "
-            "completed_at timestamp_ntz, error_message string")
+            AUDIT_ROW_DDL)
         # A snapshot's transform is one run however often it is replayed: its
         # output folder is fixed by the snapshot, and so is its run id.
         rows = rows.withColumn("run_id", run_id(F.col("pipeline_name"), F.col("source_table")))

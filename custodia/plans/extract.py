@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from custodia.functions.columns import ts_path
 from custodia.plans.common import run_time_or_now, table
 from custodia.session import run_folder
-from custodia.sinks.audit_log import append_audit, run_id
+from custodia.sinks.audit_log import AUDIT_ROW_DDL, append_audit, run_id
 from custodia.sinks.files import append_parquet, write_raw_snapshot
 from custodia.sinks.manifest import snapshot_tags
 from custodia.sources.tables import LOAD_TABLES
@@ -31,11 +31,6 @@ RESULT_DDL = ("table_name string, domain string, pipeline_name string, target_ke
               "records_extracted bigint, status string")
 
 
-AUDIT_ROW_DDL = ("pipeline_name string, source_table string, target_location string, "
-                 "records_extracted bigint, status string, started_at timestamp_ntz, "
-                 "completed_at timestamp_ntz, error_message string")
-
-
 def extract_tables(spark: SparkSession, sources: dict[str, DataFrame], raw_root: str,
                    manifest_path: str, audit_path: str, env: str = "dev",
                    run_time: datetime | None = None, source_names: dict | None = None) -> list:

@@ -21,7 +21,7 @@ from custodia.functions.columns import ts_path
 from custodia.operators.transforms import transform_by_table
 from custodia.plans.common import run_time_or_now, table
 from custodia.session import run_folder
-from custodia.sinks.audit_log import append_audit, run_id
+from custodia.sinks.audit_log import AUDIT_ROW_DDL, append_audit, run_id
 from custodia.sinks.files import observed
 from custodia.sources.tables import LOAD_TABLES
 from custodia.specs import SPECS
@@ -29,10 +29,6 @@ from custodia.specs import SPECS
 
 log = logging.getLogger(__name__)
 
-AUDIT_ROW_DDL = ("pipeline_name string, source_table string, target_location string, "
-                 "records_extracted bigint, status string, started_at timestamp_ntz, "
-                 "completed_at timestamp_ntz, error_message string")
-
 
 @dataclass
 class TransformRun:

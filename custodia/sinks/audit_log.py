@@ -16,6 +16,12 @@ from custodia.sinks.files import append_parquet
 from custodia.specs import AUDIT_SCHEMA
 
 
+# Audit rows as jobs build them, before a run id is added.
+AUDIT_ROW_DDL = ("pipeline_name string, source_table string, target_location string, "
+                 "records_extracted bigint, status string, started_at timestamp_ntz, "
+                 "completed_at timestamp_ntz, error_message string")
+
+
 def run_id(*parts: Column) -> Column:
     """A stable run id: SHA-256 of the run's identifying fields."""
     return F.sha2(F.concat_ws("|", *[p.cast("string") for p in parts]), 256)
