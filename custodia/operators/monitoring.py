@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custodia.functions.columns import seconds_between
+from custodia.functions.columns import seconds_between, threshold_flag
 from custodia.functions.keys import batch_key, is_parquet_key
 from custodia.operators.loading import ISO_DATE
 from custodia.operators.validation import route_objects
@@ -178,3 +178,18 @@ def policy_renewal_gaps(policy_loads: DataFrame, salt: str | None = None) -> Dat
             .select("holder_mask", "policy_number", "start_date", "end_date",
                     "next_policy_number", "next_start_date",
                     F.datediff("next_start_date", "end_date").alias("gap_days")))
+
+
+def claims_per_adjuster(claim_loads: DataFrame) -> DataFrame:
+    """Per adjuster id (exact text, NULL one group) and claim month of
+    current claims: claims, claimed and approved totals, and high-value
+    claims, to balance adjusters' workloads."""
+    cur = current_claims(claim_loads, ["claim_id", "adjuster_id", "claim_date",
+                                       "amount_claimed", "amount_approved"])
+    return (cur.groupBy("adjuster_id",
+                        F.year("claim_date").alias("claim_year"),
+                        F.month("claim_date").alias("claim_month"))
+            .agg(F.count(F.lit(1)).alias("claims"),
+                 F.sum("amount_claimed").cast("decimal(22,2)").alias("claimed"),
+                 F.sum("amount_approved").cast("decimal(22,2)").alias("approved"),
+                 F.count_if(threshold_flag("amount_claimed")).alias("high_value")))

@@ -171,3 +171,22 @@ seq AS (
 SELECT holder_mask, policy_number, start_date, end_date, next_policy_number, next_start_date,
        CAST(next_start_date - end_date AS INTEGER) AS gap_days
 FROM seq WHERE next_policy_number IS NOT NULL"""
+
+
+def claims_per_adjuster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current claims, totals and high-value claims per adjuster and month."""
+    return ops.claims_per_adjuster(table(spark, base_dir, "claim_loads"))
+
+
+CLAIMS_PER_ADJUSTER_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_id
+      ORDER BY updated_at DESC NULLS LAST, load_id DESC, line_no DESC) AS rn
+    FROM claim_loads) WHERE rn = 1)
+SELECT adjuster_id, CAST(year(claim_date) AS INTEGER) AS claim_year,
+       CAST(month(claim_date) AS INTEGER) AS claim_month, count(*) AS claims,
+       CAST(sum(amount_claimed) AS DECIMAL(22,2)) AS claimed,
+       CAST(sum(amount_approved) AS DECIMAL(22,2)) AS approved,
+       count(*) FILTER (WHERE amount_claimed > 10000) AS high_value
+FROM cur GROUP BY ALL"""

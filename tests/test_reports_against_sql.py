@@ -71,6 +71,7 @@ CASES = [
     (monitoring.conform_claim_feed_rejects, monitoring.CONFORM_CLAIM_FEED_REJECTS_SQL),
     (monitoring.drug_status_changes, monitoring.DRUG_STATUS_CHANGES_SQL),
     (monitoring.policy_renewal_gaps, monitoring.POLICY_RENEWAL_GAPS_SQL),
+    (monitoring.claims_per_adjuster, monitoring.CLAIMS_PER_ADJUSTER_SQL),
 ]
 
 
