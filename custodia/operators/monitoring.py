@@ -193,3 +193,18 @@ def claims_per_adjuster(claim_loads: DataFrame) -> DataFrame:
                  F.sum("amount_claimed").cast("decimal(22,2)").alias("claimed"),
                  F.sum("amount_approved").cast("decimal(22,2)").alias("approved"),
                  F.count_if(threshold_flag("amount_claimed")).alias("high_value")))
+
+
+def load_batch_impact(claim_loads: DataFrame) -> DataFrame:
+    """Per claim load batch: its distinct lines, how many of them are the
+    current version of their claim, and how many are not (replaced by, or
+    older than, another version).  The current versions have one row per
+    claim, so joining them back to the lines meets unique keys."""
+    cur = (current_claims(claim_loads, ["claim_id", "load_id", "line_no"])
+           .select("load_id", "line_no", F.lit(1).alias("_current")))
+    lines = claim_loads.select("load_id", "line_no").distinct()
+    return (lines.join(cur, on=["load_id", "line_no"], how="left")
+            .groupBy("load_id")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count("_current").alias("current_lines"))
+            .withColumn("outdated_lines", F.col("lines") - F.col("current_lines")))

@@ -190,3 +190,21 @@ SELECT adjuster_id, CAST(year(claim_date) AS INTEGER) AS claim_year,
        CAST(sum(amount_approved) AS DECIMAL(22,2)) AS approved,
        count(*) FILTER (WHERE amount_claimed > 10000) AS high_value
 FROM cur GROUP BY ALL"""
+
+
+def load_batch_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per claim load batch that are, or are no longer, current."""
+    return ops.load_batch_impact(table(spark, base_dir, "claim_loads"))
+
+
+LOAD_BATCH_IMPACT_SQL = """
+WITH cur AS (
+  SELECT load_id, line_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_id
+      ORDER BY updated_at DESC NULLS LAST, load_id DESC, line_no DESC) AS rn
+    FROM claim_loads) WHERE rn = 1),
+lines AS (SELECT DISTINCT load_id, line_no FROM claim_loads)
+SELECT l.load_id, count(*) AS lines, count(c.line_no) AS current_lines,
+       count(*) - count(c.line_no) AS outdated_lines
+FROM lines l LEFT JOIN cur c ON l.load_id = c.load_id AND l.line_no = c.line_no
+GROUP BY l.load_id"""

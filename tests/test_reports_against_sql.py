@@ -72,6 +72,7 @@ CASES = [
     (monitoring.drug_status_changes, monitoring.DRUG_STATUS_CHANGES_SQL),
     (monitoring.policy_renewal_gaps, monitoring.POLICY_RENEWAL_GAPS_SQL),
     (monitoring.claims_per_adjuster, monitoring.CLAIMS_PER_ADJUSTER_SQL),
+    (monitoring.load_batch_impact, monitoring.LOAD_BATCH_IMPACT_SQL),
 ]
 
 
