@@ -208,3 +208,20 @@ def load_batch_impact(claim_loads: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count("_current").alias("current_lines"))
             .withColumn("outdated_lines", F.col("lines") - F.col("current_lines")))
+
+
+def policy_claim_coverage(claim_loads: DataFrame, policy_loads: DataFrame) -> DataFrame:
+    """Per current policy with current claims: the claims, their claimed
+    total and whether it exceeds the policy's coverage limit (NULL when the
+    limit or every amount is NULL).  Claims are totalled per policy before
+    the join, so a fleet policy is one row."""
+    per_policy = (current_claims(claim_loads, ["claim_id", "policy_number", "amount_claimed"])
+                  .where(F.col("policy_number").isNotNull())
+                  .groupBy("policy_number")
+                  .agg(F.count(F.lit(1)).alias("claims"),
+                       F.sum("amount_claimed").cast("decimal(22,2)").alias("claimed")))
+    limits = (current_policies(policy_loads, ["policy_number", "coverage_limit"])
+              .select("policy_number", "coverage_limit"))
+    return (per_policy.join(limits, on="policy_number", how="inner")
+            .select("policy_number", "coverage_limit", "claims", "claimed",
+                    (F.col("claimed") > F.col("coverage_limit")).alias("over_limit")))

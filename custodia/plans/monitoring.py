@@ -208,3 +208,27 @@ SELECT l.load_id, count(*) AS lines, count(c.line_no) AS current_lines,
        count(*) - count(c.line_no) AS outdated_lines
 FROM lines l LEFT JOIN cur c ON l.load_id = c.load_id AND l.line_no = c.line_no
 GROUP BY l.load_id"""
+
+
+def policy_claim_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claimed totals of current claims against each policy's coverage limit."""
+    return ops.policy_claim_coverage(table(spark, base_dir, "claim_loads"),
+                                     table(spark, base_dir, "policy_loads"))
+
+
+POLICY_CLAIM_COVERAGE_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_id
+      ORDER BY updated_at DESC NULLS LAST, load_id DESC, line_no DESC) AS rn
+    FROM claim_loads) WHERE rn = 1),
+per_policy AS (
+  SELECT policy_number, count(*) AS claims,
+         CAST(sum(amount_claimed) AS DECIMAL(22,2)) AS claimed
+  FROM cur WHERE policy_number IS NOT NULL GROUP BY policy_number),
+pol AS (
+  SELECT policy_number, coverage_limit FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY load_id DESC, line_no DESC) AS rn
+    FROM policy_loads) WHERE rn = 1)
+SELECT c.policy_number, p.coverage_limit, c.claims, c.claimed, c.claimed > p.coverage_limit AS over_limit
+FROM per_policy c JOIN pol p ON c.policy_number = p.policy_number"""

@@ -73,6 +73,7 @@ CASES = [
     (monitoring.policy_renewal_gaps, monitoring.POLICY_RENEWAL_GAPS_SQL),
     (monitoring.claims_per_adjuster, monitoring.CLAIMS_PER_ADJUSTER_SQL),
     (monitoring.load_batch_impact, monitoring.LOAD_BATCH_IMPACT_SQL),
+    (monitoring.policy_claim_coverage, monitoring.POLICY_CLAIM_COVERAGE_SQL),
 ]
 
 
