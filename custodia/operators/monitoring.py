@@ -225,3 +225,12 @@ def policy_claim_coverage(claim_loads: DataFrame, policy_loads: DataFrame) -> Da
     return (per_policy.join(limits, on="policy_number", how="inner")
             .select("policy_number", "coverage_limit", "claims", "claimed",
                     (F.col("claimed") > F.col("coverage_limit")).alias("over_limit")))
+
+
+def feed_load_gaps(claim_feed: DataFrame, claim_loads: DataFrame) -> DataFrame:
+    """Claim feed records whose claim id (exact text) appears in no load
+    batch: claims that reached the feed without passing the database load.
+    The load side is reduced to distinct ids before the anti-join."""
+    loaded = claim_loads.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
+    return (claim_feed.join(loaded, on="claim_id", how="left_anti")
+            .select("feed_file", "record_no", "claim_id", "policy_number", "status"))

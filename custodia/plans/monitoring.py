@@ -232,3 +232,15 @@ pol AS (
     FROM policy_loads) WHERE rn = 1)
 SELECT c.policy_number, p.coverage_limit, c.claims, c.claimed, c.claimed > p.coverage_limit AS over_limit
 FROM per_policy c JOIN pol p ON c.policy_number = p.policy_number"""
+
+
+def feed_load_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed records whose claim never appears in the load batches."""
+    return ops.feed_load_gaps(table(spark, base_dir, "claim_feed"),
+                              table(spark, base_dir, "claim_loads"))
+
+
+FEED_LOAD_GAPS_SQL = """
+SELECT feed_file, record_no, claim_id, policy_number, status
+FROM claim_feed f
+WHERE NOT EXISTS (SELECT 1 FROM claim_loads l WHERE l.claim_id = f.claim_id)"""

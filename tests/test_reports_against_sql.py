@@ -74,6 +74,7 @@ CASES = [
     (monitoring.claims_per_adjuster, monitoring.CLAIMS_PER_ADJUSTER_SQL),
     (monitoring.load_batch_impact, monitoring.LOAD_BATCH_IMPACT_SQL),
     (monitoring.policy_claim_coverage, monitoring.POLICY_CLAIM_COVERAGE_SQL),
+    (monitoring.feed_load_gaps, monitoring.FEED_LOAD_GAPS_SQL),
 ]
 
 
