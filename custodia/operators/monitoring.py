@@ -234,3 +234,11 @@ def feed_load_gaps(claim_feed: DataFrame, claim_loads: DataFrame) -> DataFrame:
     loaded = claim_loads.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
     return (claim_feed.join(loaded, on="claim_id", how="left_anti")
             .select("feed_file", "record_no", "claim_id", "policy_number", "status"))
+
+
+def event_feed_gaps(ae_feed: DataFrame, ae_reports: DataFrame) -> DataFrame:
+    """Adverse-event feed records whose event id (exact text) appears in no
+    report batch.  The batch side is reduced to distinct ids first."""
+    loaded = ae_reports.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+    return (ae_feed.join(loaded, on="event_id", how="left_anti")
+            .select("feed_file", "record_no", "event_id", "drug_name", "severity"))

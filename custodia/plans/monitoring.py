@@ -244,3 +244,15 @@ FEED_LOAD_GAPS_SQL = """
 SELECT feed_file, record_no, claim_id, policy_number, status
 FROM claim_feed f
 WHERE NOT EXISTS (SELECT 1 FROM claim_loads l WHERE l.claim_id = f.claim_id)"""
+
+
+def event_feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adverse-event feed records whose event never appears in the batches."""
+    return ops.event_feed_gaps(table(spark, base_dir, "ae_feed"),
+                               table(spark, base_dir, "ae_reports"))
+
+
+EVENT_FEED_GAPS_SQL = """
+SELECT feed_file, record_no, event_id, drug_name, severity
+FROM ae_feed f
+WHERE NOT EXISTS (SELECT 1 FROM ae_reports r WHERE r.event_id = f.event_id)"""

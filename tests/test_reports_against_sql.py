@@ -75,6 +75,7 @@ CASES = [
     (monitoring.load_batch_impact, monitoring.LOAD_BATCH_IMPACT_SQL),
     (monitoring.policy_claim_coverage, monitoring.POLICY_CLAIM_COVERAGE_SQL),
     (monitoring.feed_load_gaps, monitoring.FEED_LOAD_GAPS_SQL),
+    (monitoring.event_feed_gaps, monitoring.EVENT_FEED_GAPS_SQL),
 ]
 
 
