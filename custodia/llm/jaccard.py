@@ -34,8 +34,13 @@ from custodia.session import run_folder
 BLOCK_SHINGLES = 1_000_000
 ROWS_AT_ONCE = 256
 DENSE_CELLS = 40_000_000
+BROADCAST_IDS = 2_000_000  # up to so many ids go to every task; for more, the texts are shuffled
 TOP = 1 << 63
 
+# Share of all n-grams that are counted, per unit of allowed distance: 1 is what the bound needs
+# at least, and more of them tell common from rare ones better.
+SHARE = 1.7
+
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     """The sorted distinct hashes (below 2**63) of each text's word n-grams."""
@@ -216,7 +221,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     folder = run_folder(spark, "jaccard")
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    share = min(1.0, 2.5 * (1 - percent / 100) + 0.02)
+    share = min(1.0, SHARE * (1 - percent / 100) + 0.02)
 
     texts.mapInArrow(partial(_describe, words=words, percent=percent, share=share),
                      "id long, n long, s1 long, s2 long, inside long, low array<long>").write.parquet(f"{folder}/sets")
@@ -230,9 +235,10 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     single = linkable.select("id", "n", "inside", "low").join(copies.select("id").distinct(), "id", "left_anti")
 
     limit = int(TOP * share) if share < 1 else TOP - 1
-    entries = single.select("id", "n", "inside", F.explode("low").alias("gram"))
+    entries = single.select("id", F.explode("low").alias("gram"))
     often = entries.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
-    shared = entries.join(often, "gram").withColumn("outside", F.col("gram") >= F.lit(limit))
+    shared = entries.join(often, "gram").join(single.select("id", "n", "inside"), "id").withColumn(
+        "outside", F.col("gram") >= F.lit(limit))
     by_doc = Window.partitionBy("id")
     rank = F.row_number().over(by_doc.orderBy("outside", "df", "gram"))
     common = F.sum((~F.col("outside")).cast("long")).over(by_doc)
@@ -249,7 +255,9 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    grams = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
+    wanted = members.select("id").distinct()
+    wanted = F.broadcast(wanted) if members.count() <= BROADCAST_IDS else wanted
+    grams = texts.join(wanted, "id", "left_semi").mapInArrow(
         partial(_sets, words=words), "id long, grams binary")
     links = (_blocks(members, percent).join(grams, "id").select("key", "id", "side", "grams")
              .repartition("key").sortWithinPartitions("key").mapInArrow(partial(_link, percent=percent), "a long, b long"))

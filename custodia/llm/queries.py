@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from custodia.llm.decontaminate import benchmark_hits
 from custodia.llm.jaccard import jaccard_groups
+from custodia.llm.quality import quality_scores
+from custodia.llm.toxicity import toxicity_scores
 from custodia.llm.vectors import near_vectors
 from custodia.llm.warc import read_archives, write_archives
 from custodia.session import run_folder
@@ -44,3 +46,13 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_archives(spark, path).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"), "error")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each document resembles those that the labels trust."""
+    return quality_scores(_read(spark, base_dir, "documents"), _read(spark, base_dir, "labels"), threshold=0.3)
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return toxicity_scores(_read(spark, base_dir, "documents"), _read(spark, base_dir, "labels"), threshold=0.5)
