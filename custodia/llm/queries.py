@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from custodia.llm.decontaminate import benchmark_hits
 from custodia.llm.jaccard import jaccard_groups
+from custodia.llm.personal_data import BASE, describe_spans, personal_data
 from custodia.llm.quality import quality_scores
 from custodia.llm.toxicity import toxicity_scores
 from custodia.llm.vectors import near_vectors
@@ -56,3 +57,13 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each document is toxic."""
     return toxicity_scores(_read(spark, base_dir, "documents"), _read(spark, base_dir, "labels"), threshold=0.5)
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers, and other ids."""
+    found = _read(spark, base_dir, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
+    base = F.filter("found", lambda s: s["kind"].isin(BASE))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in BASE),
+                        F.sha2(describe_spans(base), 256).alias("base_sha256"),
+                        describe_spans(F.col("found")).alias("spans"))
