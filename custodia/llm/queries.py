@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from custodia.llm.decontaminate import benchmark_hits
 from custodia.llm.jaccard import jaccard_groups
+from custodia.llm.pages import extract_text
 from custodia.llm.personal_data import BASE, describe_spans, personal_data
 from custodia.llm.quality import quality_scores
 from custodia.llm.toxicity import toxicity_scores
@@ -67,3 +68,8 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in BASE),
                         F.sha2(describe_spans(base), 256).alias("base_sha256"),
                         describe_spans(F.col("found")).alias("spans"))
+
+
+def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_read(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
