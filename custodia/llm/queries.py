@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from custodia.llm.decontaminate import benchmark_hits
 from custodia.llm.jaccard import jaccard_groups
+from custodia.llm.language_model import text_log_probabilities
 from custodia.llm.pages import extract_text
 from custodia.llm.personal_data import BASE, describe_spans, personal_data
 from custodia.llm.quality import quality_scores
@@ -73,3 +74,8 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(_read(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_log_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log-probability of every document under a neural language model."""
+    return text_log_probabilities(_read(spark, base_dir, "documents"))
