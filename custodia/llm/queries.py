@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from custodia.llm.decontaminate import benchmark_hits
 from custodia.llm.jaccard import jaccard_groups
 from custodia.llm.language_model import text_log_probabilities
+from custodia.llm.mixing import mixing_rates
 from custodia.llm.pages import extract_text
 from custodia.llm.personal_data import BASE, describe_spans, personal_data
 from custodia.llm.quality import quality_scores
@@ -19,6 +20,9 @@ from custodia.llm.vectors import near_vectors
 from custodia.llm.warc import read_archives, write_archives
 from custodia.session import run_folder
 
+# Share of all tokens that each language should have in the training mix.
+LANGUAGE_TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{table}.parquet")
@@ -79,3 +83,10 @@ def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_log_probability(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log-probability of every document under a neural language model."""
     return text_log_probabilities(_read(spark, base_dir, "documents"))
+
+
+def language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often to sample each document so that languages get their share of the tokens."""
+    docs, labels = _read(spark, base_dir, "documents"), _read(spark, base_dir, "labels")
+    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select(F.col("lang").alias("domain"), "text")
+    return mixing_rates(docs, labelled, LANGUAGE_TARGETS)
