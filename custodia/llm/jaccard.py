@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from custodia.llm.components import connected_components, forest
-from custodia.llm.words import find_words, hash_words, mix, text_buffer
+from custodia.llm.words import find_words, hash_words, mix, slices, text_buffer
 from custodia.session import run_folder
 
 BLOCK_SHINGLES = 1_000_000
@@ -70,7 +70,7 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
 def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int, share: float):
     """Per text: set size, a 128-bit signature of the set, and its lowest hashes."""
     limit = int(TOP * share) if share < 1 else TOP - 1
-    for batch in batches:
+    for batch in slices(batches, 1):
         n, one, two, inside, low = [], [], [], [], []
         for s in shingle_sets(batch.column(1), words):
             u = s.view(np.uint64)
@@ -93,7 +93,7 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int):
-    for batch in batches:
+    for batch in slices(batches, 1):
         sets = shingle_sets(batch.column(1), words)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())],
                                          names=["id", "grams"])

@@ -23,7 +23,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from custodia.llm.samples import held_out
-from custodia.llm.words import VALUES, find_words, hash_words, mix, text_buffer
+from custodia.llm.words import VALUES, find_words, hash_words, mix, slices, text_buffer
 from custodia.session import run_folder
 
 WORDS = 384           # output symbols for single words
@@ -114,7 +114,7 @@ def _train(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast):
     w, rng, seen = first_weights(noise), np.random.default_rng(3), 0
     squares, log_noise = {name: np.full_like(x, 1e-6) for name, x in w.items()}, np.log(noise).astype(np.float32)
     end = int(v.symbols[np.searchsorted(v.words, END)])
-    for batch in batches:
+    for batch in slices(batches, 0):
         words, kind, first = token_stream(batch.column(0))
         if not len(words):
             continue
@@ -161,7 +161,7 @@ class Model:
 
 
 def _count(batches: Iterator[pa.RecordBatch]):
-    for batch in batches:
+    for batch in slices(batches, 0, 30_000_000):
         words, kind, _ = token_stream(batch.column(0))
         unique, at, n = np.unique(words, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(unique), pa.array(kind[at]), pa.array(n)], names=["word", "kind", "n"])
@@ -172,7 +172,7 @@ def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast):
     vocabulary, model, known, counts, class_log = shared.value
     end = int(vocabulary.symbols[np.searchsorted(vocabulary.words, END)])
     row = TaskContext.get().partitionId() << 33
-    for batch in batches:
+    for batch in slices(batches, 2):
         words, kind, first = token_stream(batch.column(2))
         symbols = vocabulary.encode(words, kind)
         value = model.log10(symbols, *contexts(symbols, first, end))

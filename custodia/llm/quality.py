@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from custodia.llm.samples import hashed_sample, held_out
-from custodia.llm.words import find_words, hash_words, text_buffer
+from custodia.llm.words import find_words, hash_words, slices, text_buffer
 
 SAMPLE = 3_000   # texts of either kind that the model is fitted on, at most
 CHUNK = 1 << 21
@@ -125,7 +125,7 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def _score(batches: Iterator[pa.RecordBatch], net: Broadcast):
-    for batch in batches:
+    for batch in slices(batches, 2):
         score = net.value.score(features(batch.column(2))) if batch.num_rows else np.zeros(0)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)],
                                          names=["id", "held_out", "score"])

@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, functions as F
 import zstandard
 
 from custodia.llm.samples import hashed_sample, held_out
-from custodia.llm.words import find_words, hash_words, text_buffer
+from custodia.llm.words import find_words, hash_words, slices, text_buffer
 
 SAMPLE = 3_000        # labelled texts of either kind that the model is fitted on, at most
 TIMES = 4             # how often a window repeats its word
 LONGEST = 64          # longer words fill a window by themselves
 COMMON = 1_500        # windows that both dictionaries share
 OWN_BYTES = 96 * 1024
+KEPT = 2_000_000      # windows that a task remembers, at most
 DISTINCT = 7.0        # standard errors by which a window's share in a kind of text must stand out
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -96,16 +97,36 @@ def build_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, by
     return (mine + common).rjust(8), (fill + common).rjust(8)
 
 
-def evidence(column: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
+class Savings:
+    """Bytes that the toxic dictionary saves over the ordinary one, by window.  Known windows are kept."""
+
+    def __init__(self, model: Model):
+        self.toxic, self.ordinary = (c.compress for c in model.compressors())
+        self.hashes, self.saved = np.zeros(0, np.uint64), np.zeros(0, np.int16)
+
+    def of(self, hashes: np.ndarray, word) -> np.ndarray:
+        """For sorted distinct ``hashes``; ``word(i)`` gives the i-th one's word."""
+        if len(self.hashes) > KEPT:
+            self.hashes, self.saved = self.hashes[:0], self.saved[:0]
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        found = []
+        for i in np.flatnonzero(new).tolist():
+            w = window(word(i))
+            found.append(len(self.ordinary(w)) - len(self.toxic(w)))
+        self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        self.saved = np.insert(self.saved, at[new], np.array(found, np.int16))
+        return self.saved[np.searchsorted(self.hashes, hashes)]
+
+
+def evidence(column: pa.Array, savings: Savings) -> np.ndarray:
     """Per text: the largest saving of a window, and how many windows save 3 or 4 bytes and more."""
     data, offsets = text_buffer(column)
     starts, ends, first = find_words(data, offsets)
-    _, at, index = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
-    toxic, ordinary = (c.compress for c in compressors)
-    saved = np.zeros(len(at), np.int16)
-    for k, (a, b) in enumerate(zip(starts[at].tolist(), ends[at].tolist())):
-        w = window(_LOWER[data[a:b]].tobytes())
-        saved[k] = len(ordinary(w)) - len(toxic(w))
+    hashes, at, index = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
+    saved = savings.of(hashes, lambda i: _LOWER[data[starts[at[i]]:ends[at[i]]]].tobytes())
     saved = np.minimum(saved[index], 10)
     out = np.zeros((len(offsets) - 1, 5))
     words = np.diff(first)
@@ -135,15 +156,15 @@ def fit(toxic: list[str], ordinary: list[str]) -> Model:
     part = lambda texts, rest: [t for i, t in enumerate(texts) if (i % 3 == 0) == rest]
     model = Model(*build_dictionaries(part(toxic, False), part(ordinary, False)), np.zeros(6))
     bad, good = part(toxic, True), part(ordinary, True)
-    model.weights = calibrate(evidence(pa.array(bad + good, pa.string()), model.compressors()),
+    model.weights = calibrate(evidence(pa.array(bad + good, pa.string()), Savings(model)),
                               np.repeat([1.0, 0.0], [len(bad), len(good)]))
     return model
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Broadcast):
-    compressors = model.value.compressors()
-    for batch in batches:
-        score = model.value.score(evidence(batch.column(2), compressors)) if batch.num_rows else np.zeros(0)
+    savings = Savings(model.value)
+    for batch in slices(batches, 2):
+        score = model.value.score(evidence(batch.column(2), savings)) if batch.num_rows else np.zeros(0)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)],
                                          names=["id", "held_out", "score"])
 

@@ -6,8 +6,11 @@ numpy over that buffer, with no Python object per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 21
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -53,6 +56,18 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``size`` bytes of text, or one row, without copying."""
+    for batch in batches:
+        lengths = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            done = lengths[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(lengths, done + size, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES):
     """Start and end byte of each word, and the index of each text's first word."""
     if not len(data):
