@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from custodia.llm import queries
 from custodia.llm.decontaminate import benchmark_hits
 from custodia.llm.jaccard import jaccard_groups
-from custodia.llm.mixing import mixing_rates
 from custodia.llm.personal_data import mask_personal_data
-from custodia.llm.queries import LANGUAGE_TARGETS
 from custodia.llm.toxicity import toxicity_scores
 from custodia.session import run_folder
 
@@ -56,9 +55,7 @@ def mask_persons(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def weigh_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Give each document the rate at which to sample it, so that languages get their share."""
-    labels = _read(spark, base_dir, "labels").select("doc_id").distinct()
-    labelled = docs.join(labels, "doc_id", "left_semi").select(F.col("lang").alias("domain"), "text")
-    return mixing_rates(docs, labelled, LANGUAGE_TARGETS)
+    return queries.weigh_languages(docs, _read(spark, base_dir, "labels"))
 
 
 STAGES = [

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from custodia.session import run_folder
 
-SAMPLE = 5_000       # labelled documents that the classifier is fitted on, at most
 VOCABULARY = 2_000   # words that it looks at
 EVIDENCE = 12.0      # a document's words count as much as this many at most, so membership stays soft
 STEPS = 40
@@ -31,10 +30,9 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), WORD_BREAK), lambda w: w != "")
 
 
-def fit_classifier(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str], DataFrame | None]:
+def fit_classifier(labelled: DataFrame) -> tuple[list[str], DataFrame | None]:
     """The domains of ``labelled`` (``domain, text``), and ``word, evidence`` with a log-likelihood each."""
     some = labelled.where("domain IS NOT NULL AND text IS NOT NULL").select(F.col("domain").cast("string"), "text")
-    some = some.orderBy(F.xxhash64("text"), "domain").limit(sample)
     counts = some.select("domain", F.explode(_words(F.col("text"))).alias("word")).groupBy("word", "domain").count()
     folder = run_folder(labelled.sparkSession, "mixing-words")
     counts.write.parquet(folder)

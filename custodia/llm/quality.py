@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from custodia.llm.samples import hashed_sample, held_out
+from custodia.llm.samples import held_out, sampled_texts
 from custodia.llm.words import find_words, hash_words, slices, text_buffer
 
 SAMPLE = 3_000   # texts of either kind that the model is fitted on, at most
@@ -144,11 +144,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     kind = docs.select(F.col(f"`{id_col}`")).dtypes[0][1]
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     marks = labels.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{label_col}`").alias("label"))
-    learn = rows.where("doc_id IS NOT NULL").where(~held_out())
-    good = hashed_sample(learn.join(marks.where("label = 1").select("doc_id").distinct(), "doc_id", "left_semi"), sample)
-    others = hashed_sample(learn.join(marks.where("label IS NOT NULL").select("doc_id"), "doc_id", "left_anti"), sample)
+    every = rows.select("doc_id").where(~held_out())
+    good = sampled_texts(rows, marks.where("label = 1").where(~held_out()), sample)
+    others = sampled_texts(rows, every.join(marks.where("label IS NOT NULL"), "doc_id", "left_anti"), sample)
     if good and not others:
-        others = hashed_sample(learn, sample)
+        others = sampled_texts(rows, every, sample)
     if not good:
         return rows.select(F.col("doc_id").alias(id_col), held_out().alias("held_out"), F.lit(0.5).alias("score"),
                            F.lit(int(0.5 >= threshold)).alias("predicted"))

@@ -15,6 +15,7 @@ from custodia.llm.mixing import mixing_rates
 from custodia.llm.pages import extract_text
 from custodia.llm.personal_data import BASE, describe_spans, personal_data
 from custodia.llm.quality import quality_scores
+from custodia.llm.samples import sampled_rows
 from custodia.llm.toxicity import toxicity_scores
 from custodia.llm.vectors import near_vectors
 from custodia.llm.warc import read_archives, write_archives
@@ -23,6 +24,8 @@ from custodia.session import run_folder
 # Share of all tokens that each language should have in the training mix.
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 
+LANGUAGE_SAMPLE = 5_000  # labelled documents that languages are learned from, at most
+
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{table}.parquet")
@@ -88,5 +91,10 @@ def document_log_probability(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often to sample each document so that languages get their share of the tokens."""
     docs, labels = _read(spark, base_dir, "documents"), _read(spark, base_dir, "labels")
-    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select(F.col("lang").alias("domain"), "text")
+    return weigh_languages(docs, labels)
+
+
+def weigh_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rates for ``LANGUAGE_TARGETS``; languages are learned from documents that have a label."""
+    labelled = sampled_rows(docs, labels, LANGUAGE_SAMPLE).select(F.col("lang").alias("domain"), "text")
     return mixing_rates(docs, labelled, LANGUAGE_TARGETS)

@@ -20,10 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 import zstandard
 
-from custodia.llm.samples import hashed_sample, held_out
+from custodia.llm.samples import held_out, sampled_texts
 from custodia.llm.words import find_words, hash_words, slices, text_buffer
 
-SAMPLE = 3_000        # labelled texts of either kind that the model is fitted on, at most
+SAMPLE = 2_500        # labelled texts of either kind that the model is fitted on, at most
 TIMES = 4             # how often a window repeats its word
 LONGEST = 64          # longer words fill a window by themselves
 COMMON = 1_500        # windows that both dictionaries share
@@ -181,10 +181,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     spark = docs.sparkSession
     kind = docs.select(F.col(f"`{id_col}`")).dtypes[0][1]
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
-    marks = labels.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{label_col}`").alias("label")).distinct()
-    learn = rows.where("doc_id IS NOT NULL").where(~held_out())
-    toxic, ordinary = (hashed_sample(learn.join(marks.where(F.col("label") == k), "doc_id", "left_semi"), sample)
-                       for k in (1, 0))
+    marks = labels.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{label_col}`").alias("label"))
+    toxic, ordinary = (sampled_texts(rows, marks.where(F.col("label") == k).where(~held_out()), sample) for k in (1, 0))
     if len(toxic) < 3 or len(ordinary) < 3:
         return rows.select(F.col("doc_id").alias(id_col), held_out().alias("held_out"), F.lit(0.0).alias("score"),
                            F.lit(0).alias("predicted"))
