@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, functions as F
@@ -192,6 +193,22 @@ def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast):
         row += batch.num_rows
 
 
+def frequent_words(counts: DataFrame) -> pd.DataFrame:
+    """Up to BROADCAST_COUNTS of the most frequent words, most frequent first.
+
+    A least frequency is found from a small histogram, so the driver gets no more rows than it keeps.
+    """
+    level = F.floor(F.log2("n") * 8)
+    least, held = None, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > BROADCAST_COUNTS:
+            break
+        least = row["level"]
+    found = counts.where(level >= least if least is not None else F.lit(False)).toPandas()
+    return found.sort_values(["n", "word"], ascending=[False, True])
+
+
 def text_log_probabilities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 10) -> DataFrame:
     """``id_col, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every row of ``docs``.
 
@@ -212,7 +229,7 @@ def text_log_probabilities(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.min("kind").alias("kind"), F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(BROADCAST_COUNTS).toPandas()
+    top = frequent_words(counts)
 
     own = np.union1d(top["word"].to_numpy(np.int64)[:WORDS - 1], [END])
     words = counts.join(F.broadcast(spark.createDataFrame([(int(x),) for x in own], "word long")), "word", "left_anti")
