@@ -1,22 +1 @@
-"""Column expressions shared by the operators.  All are built-in Spark
-expressions, so they stay inside whole-stage code generation."""
-
-from custodia.functions.masking import mask, mask_columns
-from custodia.functions.columns import (
-    cast_money, date_parts, duration_days, threshold_flag, equality_flag,
-    normalize_upper, normalize_lower, iso_run_time, stamp_run, money_text,
-    size_kb, ts_path,
-)
-from custodia.functions.keys import (
-    key_segment, key_domain, key_table, batch_key, processed_bucket,
-    is_parquet_key, under_env,
-)
-
-__all__ = [
-    "mask", "mask_columns", "cast_money", "date_parts", "duration_days",
-    "threshold_flag", "equality_flag", "normalize_upper", "normalize_lower",
-    "iso_run_time", "stamp_run", "money_text", "size_kb", "ts_path", "ntz_literal",
-    "truncate_to_second", "seconds_between", "utc_wall_clock",
-    "key_segment", "key_domain", "key_table", "batch_key", "processed_bucket",
-    "is_parquet_key", "under_env",
-]
+"""Column expressions: masking, casts, flags, key parsing and formatting."""

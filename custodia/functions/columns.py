@@ -46,7 +46,9 @@ def normalize_upper(col: Column | str, trim: bool = False) -> Column:
 
 
 def normalize_lower(col: Column | str, trim: bool = False) -> Column:
-    c = _c(col)
+    """Lower case, character by character: a capital sigma does not depend on
+    its place in the word."""
+    c = F.translate(_c(col), "\u03a3", "\u03c3")
     return F.lower(F.trim(c) if trim else c)
 
 

@@ -20,6 +20,12 @@ MASK_LENGTH = 12
 NULL_TEXT = "None"  # how the record masker spells a null before hashing it
 
 
+def digest(col: Column | str, salt: str | None = None) -> Column:
+    """The full digest that a mask is the start of: long enough to group by."""
+    text = (F.col(col) if isinstance(col, str) else col).cast("string")
+    return F.sha2(text if salt is None else F.concat(F.lit(salt), text), 256)
+
+
 def mask(col: Column | str, salt: str | None = None,
          hash_nulls: bool = False) -> Column:
     """Mask one column.  NULL stays NULL unless ``hash_nulls`` is set, in which

@@ -9,7 +9,7 @@ from custodia.functions.columns import seconds_between, threshold_flag
 from custodia.functions.keys import batch_key, is_parquet_key
 from custodia.operators.loading import ISO_DATE
 from custodia.operators.validation import route_objects
-from custodia.functions.masking import mask
+from custodia.functions.masking import MASK_LENGTH, digest
 from custodia.operators.sequences import lead_in_group
 from custodia.operators.versions import current_claims, current_policies
 
@@ -164,18 +164,20 @@ def drug_status_changes(drug_catalog: DataFrame) -> DataFrame:
 def policy_renewal_gaps(policy_loads: DataFrame, salt: str | None = None) -> DataFrame:
     """For each current policy with a later policy of the same holder, the
     days from its end to the next policy's start (negative when they
-    overlap).  Holders are compared by their mask, never in clear; policies
+    overlap).  Holders are compared by their full digest, never in clear, and
+    shown by their mask, which is its start; policies
     with a NULL holder or start date are left out.  The successor is found
     by :func:`custodia.operators.sequences.lead_in_group`, so a holder with
     very many policies is not sent to one task."""
     cur = (current_policies(policy_loads, ["policy_number", "policy_holder", "start_date", "end_date"])
            .where(F.col("policy_holder").isNotNull() & F.col("start_date").isNotNull())
-           .select(mask("policy_holder", salt).alias("holder_mask"),
+           .select(digest("policy_holder", salt).alias("holder"),
                    "policy_number", "start_date", "end_date"))
-    seq = lead_in_group(cur, "holder_mask", ["start_date", "policy_number"],
+    seq = lead_in_group(cur, "holder", ["start_date", "policy_number"],
                         ["policy_number", "start_date"])
     return (seq.where(F.col("next_policy_number").isNotNull())
-            .select("holder_mask", "policy_number", "start_date", "end_date",
+            .select(F.substring("holder", 1, MASK_LENGTH).alias("holder_mask"),
+                    "policy_number", "start_date", "end_date",
                     "next_policy_number", "next_start_date",
                     F.datediff("next_start_date", "end_date").alias("gap_days")))
 

@@ -94,7 +94,7 @@ def failures_by_table(profiles: DataFrame) -> DataFrame:
                  F.count_if(~readable).alias("unreadable"),
                  F.count_if(few).alias("too_few_rows"),
                  F.count_if(miss).alias("missing_columns"),
-                 F.count_if(~passes()).alias("failed")))
+                 F.count_if(~readable | few | miss).alias("failed")))
 
 
 def release_batches(profiles: DataFrame) -> DataFrame:

@@ -14,7 +14,11 @@ def now_utc() -> datetime:
 
 
 def run_time_or_now(run_time: datetime | None) -> datetime:
-    return now_utc() if run_time is None else run_time
+    """The run's time in UTC, so that folders, tags and audit times agree.
+    A time without zone is taken as UTC."""
+    if run_time is None:
+        return now_utc()
+    return run_time if run_time.tzinfo is None else run_time.astimezone(timezone.utc)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

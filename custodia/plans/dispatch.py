@@ -15,18 +15,20 @@ import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import islice
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.functions.columns import ntz_literal, ts_path
-from custodia.functions.keys import batch_key
 from custodia.operators import validation as ops
 from custodia.plans.common import run_time_or_now, table
 from custodia.plans.transforms import run_transform
 from custodia.session import run_folder
 from custodia.sinks.audit_log import AUDIT_ROW_DDL, append_audit, run_id
 from custodia.sinks.files import append_parquet
+from custodia.specs import SPECS
 
 log = logging.getLogger(__name__)
 
@@ -114,44 +116,57 @@ def run_concurrently(fn, items, max_parallel: int = 4) -> list:
         return list(pool.map(fn, items))
 
 
+def output_folder(key: str, when: datetime) -> str:
+    """Where a raw file's output goes below its table: the snapshot's ts and a
+    folder of its own, so that files of one snapshot can arrive at any time."""
+    ts = snapshot_ts(key) or ts_path(when)
+    name = key.split(f"{ts}/")[-1].rstrip("/").replace("/", "_")
+    return f"{ts}/file={quote(name, safe='')}"
+
+
 def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root: str,
                              processed_root: str, audit_path: str,
-                             run_time: datetime | None = None, max_parallel: int = 8) -> list:
-    """Run the transforms of the requested snapshots.
-
-    Requests are reduced to distinct snapshot folders (one per table and
-    ts), so a multi-part snapshot is transformed once, as a whole; the
-    output goes under the snapshot's own ts, so running a request again
-    overwrites only its own output.  Folders are transformed as concurrent
-    Spark jobs, and each run is audited ``success`` or ``failed``.  Only the
-    folder list reaches the driver.
+                             run_time: datetime | None = None, max_parallel: int = 8,
+                             allow_unknown: bool = False) -> dict[str, int]:
+    """Transform exactly the requested raw files and count the outcomes.
+
+    Each file is read from ``<raw_root>/<bucket>/<key>`` and written below
+    ``<processed_root>/<bucket>/<env>/<domain>/<table>/<ts>/``, in a folder of
+    its own.  Its neighbours in the raw zone are not touched, and running a
+    request again overwrites only its own output.  A table without a contract
+    has no known personal fields to mask, so it fails unless
+    ``allow_unknown`` is set.
+
+    Requests are taken in groups of a few per job slot, so the queue may be of
+    any length.  Each run is audited ``success`` or ``failed``.
     """
     when = run_time_or_now(run_time)
-    folders = (requests.select("bucket", "domain", "table_name", "env",
-                               batch_key("key").alias("folder"))
-               .distinct().collect())
+    files = requests.select("bucket", "domain", "table_name", "env", "key").distinct().toLocalIterator()
 
-    def transform_folder(f):
-        source = f"{raw_root.rstrip('/')}/{f['folder']}"
-        ts = snapshot_ts(f["folder"]) or ts_path(when)
+    def transform_file(f):
+        source = f"{raw_root.rstrip('/')}/{f['bucket']}/{f['key']}"
         pipeline = f"transform_{f['domain']}_{f['table_name']}"
         try:
-            snapshot = spark.read.parquet(source)
-            run = run_transform(snapshot, f["table_name"], f["domain"], processed_root,
-                                f["env"], when, folder_ts=ts)
+            if f["table_name"] not in SPECS and not allow_unknown:
+                raise ValueError(f"no contract for table {f['table_name']}, so nothing would be masked")
+            run = run_transform(spark.read.parquet(source), f["table_name"], f["domain"],
+                                f"{processed_root.rstrip('/')}/{f['bucket']}", f["env"], when,
+                                folder_ts=output_folder(f["key"], when))
             return pipeline, source, run.output_path, run.rows_out, "success", None
         except Exception as exc:
-            return pipeline, source, None, None, "failed", str(exc)[:2000]
+            return pipeline, source, None, None, "failed", str(exc)
 
-    results = run_concurrently(transform_folder, folders, max_parallel)
-    if results:
-        stamp = when.replace(tzinfo=None)
+    outcomes: dict[str, int] = {}
+    stamp = when.replace(tzinfo=None)
+    while group := list(islice(files, 8 * max_parallel)):
+        results = run_concurrently(transform_file, group, max_parallel)
         rows = spark.createDataFrame(
             [(p, s, t, c, st, stamp, stamp, e) for p, s, t, c, st, e in results],
             AUDIT_ROW_DDL)
-        # A snapshot's transform is one run however often it is replayed: its
-        # output folder is fixed by the snapshot, and so is its run id.
+        # A file's transform is one run however often it is replayed: its
+        # output folder is fixed by its key, and so is its run id.
         rows = rows.withColumn("run_id", run_id(F.col("pipeline_name"), F.col("source_table")))
         append_audit(spark, rows, audit_path)
-    return results
-
+        for result in results:
+            outcomes[result[4]] = outcomes.get(result[4], 0) + 1
+    return outcomes

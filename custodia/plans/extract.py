@@ -58,7 +58,7 @@ def extract_tables(spark: SparkSession, sources: dict[str, DataFrame], raw_root:
                 count = write_raw_snapshot(sources[name], target)
                 status, error = "success", None
             except Exception as exc:
-                count, status, error = 0, "failed", str(exc)[:2000]
+                count, status, error = 0, "failed", str(exc)
             finished = datetime.now(run_time.tzinfo).replace(tzinfo=None)
             source_table = (source_names or {}).get(name, f"{spec.domain}.{name}")
             audit.append((pipeline, source_table, target, count, status, started, finished, error))

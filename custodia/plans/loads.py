@@ -9,7 +9,10 @@ gives the same table as one load.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custodia.operators.constraints import check_constraints
 from custodia.operators.loading import rows_to_insert
@@ -22,6 +25,8 @@ from custodia.sinks.files import append_parquet
 from custodia.sources.tables import LOAD_TABLES
 from custodia.specs import SPECS, TableSpec
 
+log = logging.getLogger(__name__)
+
 
 def load_if_absent(spark: SparkSession, batch: DataFrame, spec: TableSpec,
                    table_path: str) -> int:
@@ -35,7 +40,11 @@ def load_if_absent(spark: SparkSession, batch: DataFrame, spec: TableSpec,
 def _load_all(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     spec = SPECS[name]
     path = run_folder(spark, f"load_{name}") + f"/{name}"
-    load_if_absent(spark, table(spark, base_dir, LOAD_TABLES[name]), spec, path)
+    batch = table(spark, base_dir, LOAD_TABLES[name])
+    inserted = load_if_absent(spark, batch, spec, path)
+    attempted, keyed = batch.agg(F.count(F.lit(1)), F.count(spec.key)).first()
+    log.info("load %s: %d rows attempted, %d inserted, %d without a key left out",
+             name, attempted, inserted, attempted - keyed)
     return spark.read.parquet(path)
 
 

@@ -167,7 +167,7 @@ seq AS (
          lead(policy_number) OVER w AS next_policy_number,
          lead(start_date) OVER w AS next_start_date
   FROM cur
-  WINDOW w AS (PARTITION BY substr(sha256(policy_holder), 1, 12) ORDER BY start_date, policy_number))
+  WINDOW w AS (PARTITION BY policy_holder ORDER BY start_date, policy_number))
 SELECT holder_mask, policy_number, start_date, end_date, next_policy_number, next_start_date,
        CAST(next_start_date - end_date AS INTEGER) AS gap_days
 FROM seq WHERE next_policy_number IS NOT NULL"""

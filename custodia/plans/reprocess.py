@@ -52,7 +52,7 @@ def rerun_snapshots(spark: SparkSession, chosen: DataFrame, raw_root: str, proce
                                 processed_root, env, run_time)
             return f["domain"], f["table_name"], run.output_path, "SUCCEEDED"
         except Exception as exc:
-            return f["domain"], f["table_name"], None, f"FAILED: {exc}"[:500]
+            return f["domain"], f["table_name"], None, f"FAILED: {exc}"
 
     return run_concurrently(rerun, folders, max_parallel)
 

@@ -89,7 +89,7 @@ def _transform_table(spark: SparkSession, base_dir: str, name: str, env: str,
                             root, env, run_time)
     except Exception as exc:
         audit_transform(spark, None, name, spec.domain, source, f"{root}/audit", run_time,
-                        str(exc)[:2000])
+                        str(exc))
         raise
     log.info("transform %s: %d rows read, %d rows written to %s",
              name, run.rows_in, run.rows_out, run.output_path)

@@ -74,7 +74,7 @@ SELECT table_name, count(*) AS files,
        count(*) FILTER (WHERE read_error IS NOT NULL) AS unreadable,
        count(*) FILTER (WHERE read_error IS NULL AND num_rows < 1) AS too_few_rows,
        count(*) FILTER (WHERE read_error IS NULL AND len(missing) > 0) AS missing_columns,
-       count(*) FILTER (WHERE NOT passes) AS failed
+       count(*) FILTER (WHERE read_error IS NOT NULL OR num_rows < 1 OR len(missing) > 0) AS failed
 FROM checked WHERE ends_with(key, '.parquet') GROUP BY table_name"""
 
 

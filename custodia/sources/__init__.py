@@ -1,11 +1 @@
-"""Readers: Parquet tables and snapshots, JSON feeds, JDBC tables and zone
-listings."""
-
-from custodia.sources.tables import read_table, scan_parquet, LOAD_TABLES
-from custodia.sources.json_feed import scan_json_array, CLAIM_FEED_SCHEMA, AE_FEED_SCHEMA
-from custodia.sources.jdbc import scan_jdbc_table
-from custodia.sources.zone import list_zone_files, profile_files
-
-__all__ = ["read_table", "scan_parquet", "LOAD_TABLES", "scan_json_array",
-           "CLAIM_FEED_SCHEMA", "AE_FEED_SCHEMA", "scan_jdbc_table",
-           "list_zone_files", "profile_files"]
+"""Readers: tables, JSON feeds, JDBC, zone listings and file profiles."""

@@ -30,8 +30,10 @@ AE_FEED_SCHEMA = struct_of([
 def scan_json_array(spark: SparkSession, schema: T.StructType, *paths: str,
                     array_files: bool = True) -> DataFrame:
     """Read JSON records with ``schema``.  ``array_files`` reads files that
-    each hold one JSON array; otherwise one record per line is expected."""
-    reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
+    each hold one JSON array; otherwise one record per line is expected.
+    A damaged file fails the read, with its path in the error: it is never
+    read as rows of NULLs."""
+    reader = spark.read.schema(schema).option("mode", "FAILFAST")
     if array_files:
         reader = reader.option("multiLine", True)
     return reader.json(list(paths))

@@ -7,10 +7,10 @@ files.  Objects outside ``<env>/`` or not ending in ``.parquet`` are
 dropped; an object seen again (a replay or a re-listing) is dropped by a
 streaming de-duplication whose state lives in the checkpoint.
 
-With ``dedupe_delay`` unset the de-duplication is exact and keeps one state
-entry per object ever seen (use the RocksDB state store for large zones);
-with a delay such as ``"7 days"`` state older than the watermark is evicted
-and rows older than the watermark are dropped as late.
+The de-duplication is exact and keeps one state entry per object and
+modification time ever seen (use the RocksDB state store for large zones).
+An object seen with several times is reported with the earliest one, which
+:func:`read_arrivals` picks.
 """
 
 from __future__ import annotations
@@ -31,26 +31,22 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
 
 
-def new_parquet_objects(listing: DataFrame, env: str = "dev",
-                        dedupe_delay: str | None = None) -> DataFrame:
-    """Streaming: each (bucket, key) under ``<env>/`` ending ``.parquet``,
-    once."""
+def new_parquet_objects(listing: DataFrame, env: str = "dev") -> DataFrame:
+    """Streaming: each (bucket, key, last_modified) under ``<env>/`` ending
+    ``.parquet``, once."""
     rows = (listing.where(under_env("key", env) & is_parquet_key("key"))
             .select(*ARRIVAL_COLUMNS))
-    if dedupe_delay is None:
-        return rows.dropDuplicates(["bucket", "key"])
-    return (rows.withWatermark("last_modified", dedupe_delay)
-            .dropDuplicatesWithinWatermark(["bucket", "key"]))
+    return rows.dropDuplicates(ARRIVAL_COLUMNS)
 
 
 def start_arrivals(listing: DataFrame, sink_path: str, checkpoint_path: str,
-                   env: str = "dev", dedupe_delay: str | None = None,
+                   env: str = "dev",
                    available_now: bool = True,
                    processing_time: str | None = None) -> StreamingQuery:
     """Write new objects to a Parquet table.  The file sink commits each
     micro-batch atomically through its metadata log, so output is exactly
     once; ``available_now`` processes everything available, then stops."""
-    writer = (new_parquet_objects(listing, env, dedupe_delay).writeStream
+    writer = (new_parquet_objects(listing, env).writeStream
               .format("parquet").option("path", sink_path)
               .option("checkpointLocation", checkpoint_path).outputMode("append"))
     if available_now:
@@ -61,8 +57,10 @@ def start_arrivals(listing: DataFrame, sink_path: str, checkpoint_path: str,
 
 
 def read_arrivals(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The committed result of the arrivals stream."""
-    return spark.read.parquet(sink_path).select(*ARRIVAL_COLUMNS)
+    """The committed result of the arrivals stream: each object once, with its
+    earliest modification time."""
+    return (spark.read.parquet(sink_path).groupBy("bucket", "key")
+            .agg(F.min("last_modified").alias("last_modified")))
 
 
 def zone_listing_stream(spark: SparkSession, root: str, bucket: str,

@@ -14,10 +14,8 @@ then, in ``foreachBatch``:
    whose folder was already committed is not written again,
 5. appends one ``triggered`` audit row per dispatch, skipping a
    (run_id, status) already logged, and
-6. when the zone roots are given, transforms each released snapshot folder
-   and writes it under the snapshot's own ts, auditing success or failure.
-
-Only folder paths reach the driver (step 6), bounded by the micro-batch.
+6. when the zone roots are given, transforms exactly the released files and
+   writes each under its snapshot's ts, auditing success or failure.
 """
 
 from __future__ import annotations
@@ -48,19 +46,12 @@ class DispatchSinks:
     processed_root: str | None = None
 
 
-def dedupe_notices(notices: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
-    if dedupe_delay is None:
-        return notices.dropDuplicates(["notice_id"])
-    return (notices.withWatermark("received_at", dedupe_delay)
-            .dropDuplicatesWithinWatermark(["notice_id"]))
-
-
 def profile_arrivals(batch: DataFrame, raw_root: str, env: str = "dev",
                      full_read: bool = True) -> DataFrame:
     """Profile the Parquet files a micro-batch of notices announces, reading
-    them on the executors from ``<raw_root>/<key>``."""
+    them on the executors from ``<raw_root>/<bucket>/<key>``."""
     files = (select_arrivals(batch, env).select("bucket", "key").distinct()
-             .withColumn("path", F.concat(F.lit(raw_root.rstrip("/") + "/"), F.col("key"))))
+             .withColumn("path", F.concat_ws("/", F.lit(raw_root.rstrip("/")), "bucket", "key")))
     return profile_files(files, full_read=full_read)
 
 
@@ -89,18 +80,19 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
 
 
 def start_dispatch(notices: DataFrame, profiles: DataFrame | None, sinks: DispatchSinks,
-                   checkpoint_path: str, env: str = "dev", dedupe_delay: str | None = None,
+                   checkpoint_path: str, env: str = "dev",
                    available_now: bool = True,
                    processing_time: str | None = None) -> StreamingQuery:
     """Start the streaming dispatcher over a notice stream.  ``profiles`` is
     a static profile table of the raw zone, or None to profile each
-    micro-batch's announced files as they arrive."""
+    micro-batch's announced files as they arrive.  Limit the notices of a
+    micro-batch at their source, e.g. with ``maxFilesPerTrigger``."""
     spark = notices.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, batch, batch_id, profiles, sinks, env)
 
-    writer = (dedupe_notices(notices, dedupe_delay).writeStream
+    writer = (notices.dropDuplicates(["notice_id"]).writeStream
               .foreachBatch(each).option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -32,10 +32,10 @@ def test_extract_profile_route_transform(spark, workdir):
     report = validation_report(profiles)
     assert report.where(~F.col("passed")).count() == 0
     routed = route_objects(profiles).withColumn("env", F.lit("dev"))
-    results = run_requested_transforms(spark, routed, raw, f"{workdir}/processed", f"{workdir}/audit", RUN)
-    assert sorted(r[4] for r in results) == ["success", "success"]
-    out = spark.read.parquet(f"{workdir}/processed/dev/insurance/claims/2025/06/07/080910/")
+    results = run_requested_transforms(spark, routed, workdir, f"{workdir}/processed", f"{workdir}/audit", RUN)
+    assert results == {"success": files.count()}
+    out = spark.read.parquet(f"{workdir}/processed/raw/dev/insurance/claims/2025/06/07/080910/")
     assert out.count() == sources["claims"].count()
     assert "claim_year" in out.columns
     statuses = sorted(r.status for r in read_audit(spark, f"{workdir}/audit").collect())
-    assert statuses == ["success"] * 4   # two extracts, two transforms
+    assert statuses == ["success"] * (2 + files.count())   # two extracts, one transform per file

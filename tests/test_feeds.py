@@ -1,5 +1,6 @@
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from custodia.operators import summaries as s
@@ -23,11 +24,11 @@ def test_empty_feed_summaries(spark):
 
 
 def test_exposure_text_and_null_amounts(spark):
-    # Three made-up claim amounts that add up to 68,700.00, plus one without an amount.
-    rows = [(8500.0,), (45200.0,), (15000.0,), (None,)]
+    # Made-up claim amounts, one of them missing.
+    rows = [(1234.5,), (77.25,), (910.0,), (None,)]
     df = spark.createDataFrame(rows, "amount_claimed double")
     row = s.claims_exposure(df).first()
-    assert (row.records, row.exposure, row.exposure_text) == (4, 68700.0, "$68,700.00")
+    assert (row.records, row.exposure, row.exposure_text) == (4, 2221.75, "$2,221.75")
 
 
 def test_severity_groups_are_exact(spark):
@@ -92,3 +93,11 @@ def test_landing_manifest_tags(spark):
                                 "pii": "true", "ingestion_ts": "2024-01-02"}
     assert rows["processed"].tags == {"env": "dev", "domain": "insurance", "classification": "internal",
                                       "pii": "false", "pii_masked": "true"}
+
+
+def test_a_damaged_json_file_fails_with_its_path(spark, workdir):
+    path = f"{workdir}/cut.json"
+    with open(path, "w") as fh:
+        fh.write('[{"claim_id": "A"}, {"claim_id": "B"}, {"claim_')   # deliberately cut for the test
+    with pytest.raises(Exception, match="cut.json"):
+        scan_json_array(spark, CLAIM_FEED_SCHEMA, path).collect()

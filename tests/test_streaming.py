@@ -88,7 +88,7 @@ def test_dispatch_stream_transforms_released_snapshots_once(spark, workdir):
     claim_keys = [k for k in keys if "/claims/" in k]
     drug_keys = [k for k in keys if "/drugs/" in k]
     landing, ckpt = f"{workdir}/landing", f"{workdir}/ckpt"
-    sinks = DispatchSinks(f"{workdir}/dispatches", f"{workdir}/audit", raw_root, f"{workdir}/processed")
+    sinks = DispatchSinks(f"{workdir}/dispatches", f"{workdir}/audit", workdir, f"{workdir}/processed")
     notices = spark.createDataFrame([_notice(1, claim_keys), _notice(2, drug_keys)], NOTICE)
 
     def run():
@@ -106,8 +106,8 @@ def test_dispatch_stream_transforms_released_snapshots_once(spark, workdir):
     for r in audit.collect():
         by_status.setdefault(r.status, []).append(r)
     assert len(by_status["triggered"]) == len(claim_keys)
-    assert [r.records_extracted for r in by_status["success"]] == [6]
-    out = spark.read.parquet(f"{workdir}/processed/dev/insurance/claims/2024/01/01/000000/")
+    assert sum(r.records_extracted for r in by_status["success"]) == 6
+    out = spark.read.parquet(f"{workdir}/processed/raw/dev/insurance/claims/2024/01/01/000000/")
     assert out.count() == 6 and out.where("is_high_value").count() == 6
     assert out.where(F.col("claimant_name").startswith("Person")).count() == 0
 
@@ -138,9 +138,10 @@ def test_replayed_transform_requests_are_audited_once(spark, workdir):
                                      "bucket string, key string, domain string, table_name string, env string")
     audit = f"{workdir}/audit"
     for _ in range(2):
-        run_requested_transforms(spark, requests, raw_root, f"{workdir}/processed", audit)
+        run_requested_transforms(spark, requests, workdir, f"{workdir}/processed", audit)
     rows = read_audit(spark, audit).collect()
-    assert [(r.status, r.records_extracted) for r in rows] == [("success", 6)]
+    part = spark.read.parquet(f"{raw_root}/{claim_key}").count()   # this file, not its neighbour
+    assert [(r.status, r.records_extracted) for r in rows] == [("success", part)]
 
 
 def test_dispatch_stream_profiles_announced_files_itself(spark, workdir):
@@ -154,7 +155,7 @@ def test_dispatch_stream_profiles_announced_files_itself(spark, workdir):
     with open(f"{raw_root}/{broken}", "wb") as fh:
         fh.write(b"damaged")   # deliberately corrupted bytes for the test
     landing, ckpt = f"{workdir}/landing", f"{workdir}/ckpt"
-    sinks = DispatchSinks(f"{workdir}/dispatches", f"{workdir}/audit", raw_root, f"{workdir}/processed")
+    sinks = DispatchSinks(f"{workdir}/dispatches", f"{workdir}/audit", workdir, f"{workdir}/processed")
     notices = spark.createDataFrame([_notice(1, claim_keys), _notice(2, drug_keys),
                                      _notice(3, [broken]), _notice(4, claim_keys[:1] + [broken])],
                                     NOTICE)
@@ -163,3 +164,34 @@ def test_dispatch_stream_profiles_announced_files_itself(spark, workdir):
     start_dispatch(stream, None, sinks, ckpt).awaitTermination()
     got = sorted((r.notice_id, r.key) for r in read_dispatches(spark, sinks.dispatch_path).collect())
     assert got == sorted((1, k) for k in claim_keys)
+
+
+def test_only_requested_files_of_known_tables_are_transformed(spark, workdir):
+    """A blocked neighbour stays out, buckets are kept apart, later files are added."""
+    from custodia.plans.dispatch import run_requested_transforms
+    folder = "dev/insurance/claims/2024/05/05/000000"
+    files = {("raw", f"{folder}/a.parquet"): 1, ("raw", f"{folder}/blocked.parquet"): 2,
+             ("raw", f"{folder}/later.parquet"): 4, ("archive", f"{folder}/a.parquet"): 8,
+             ("raw", "dev/insurance/claims_backup/2024/05/05/000000/b.parquet"): 1}
+    for (bucket, key), n in files.items():
+        spark.createDataFrame(_claims_rows(n), CLAIMS.schema).coalesce(1).write.parquet(f"{workdir}/{bucket}/{key}")
+    ask = lambda *rows: run_requested_transforms(
+        spark, spark.createDataFrame([(b, k, "insurance", k.split("/")[2], "dev") for b, k in rows],
+                                     "bucket string, key string, domain string, table_name string, env string"),
+        workdir, f"{workdir}/processed", f"{workdir}/audit")
+    backup = ("raw", "dev/insurance/claims_backup/2024/05/05/000000/b.parquet")
+    assert ask(("raw", f"{folder}/a.parquet"), ("archive", f"{folder}/a.parquet"), backup) == {"success": 2, "failed": 1}
+    rows_in = lambda bucket: spark.read.parquet(f"{workdir}/processed/{bucket}/{folder}/").count()
+    assert (rows_in("raw"), rows_in("archive")) == (1, 8)
+    assert ask(("raw", f"{folder}/later.parquet")) == {"success": 1}
+    assert rows_in("raw") == 5
+    assert not os.path.exists(f"{workdir}/processed/raw/dev/insurance/claims_backup")
+
+
+def test_an_object_seen_twice_keeps_its_earliest_time(spark, workdir):
+    landing, sink, ckpt = f"{workdir}/landing", f"{workdir}/sink", f"{workdir}/ckpt"
+    rows = spark.createDataFrame([("raw", "dev/a/b/c.parquet", datetime(2024, m, 1)) for m in (5, 1)],
+                                 "bucket string, key string, last_modified timestamp_ntz").coalesce(1)
+    rows.write.parquet(landing)
+    _run_arrivals(spark, landing, sink, ckpt, rows.schema)
+    assert [r.last_modified for r in read_arrivals(spark, sink).collect()] == [datetime(2024, 1, 1)]
