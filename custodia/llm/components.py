@@ -76,7 +76,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         current = spark.read.parquet(path)
         now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before or now[0] == 0:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            roots = current.select(F.col("b").alias("a"), "b").distinct()
+            return current.union(roots).select(F.col("a").alias("node"), F.col("b").alias("component"))
         before, step = now, step + 1
         # Large star: everything above a node hangs on the smallest node the node sees.
         both = current.union(current.select("b", "a"))
