@@ -33,7 +33,7 @@ from custodia.session import run_folder
 
 BLOCK_SHINGLES = 1_000_000
 ROWS_AT_ONCE = 256
-DENSE_CELLS = 40_000_000
+DENSE_CELLS = 10_000_000
 BROADCAST_IDS = 2_000_000  # up to so many ids go to every task; for more, the texts are shuffled
 TOP = 1 << 63
 
