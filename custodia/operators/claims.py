@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from custodia.functions.columns import HIGH_VALUE_LIMIT, threshold_flag
 from custodia.functions.masking import mask
-from custodia.operators.versions import current_claims, current_policies
+from custodia.operators.sequences import lead_in_group
+from custodia.operators.versions import LOAD_ORDER, current_claims, current_policies, latest_per_key
+from custodia.specs import CLAIMS
 
 EXPOSURE_TYPE = "decimal(22,2)"
 
@@ -133,3 +135,18 @@ def claims_monthly_exposure(claim_loads: DataFrame, limit=HIGH_VALUE_LIMIT) -> D
             .agg(F.count(F.lit(1)).alias("claims"),
                  _exposure().alias("exposure"),
                  F.count_if(threshold_flag("amount_claimed", limit)).alias("high_value")))
+
+
+def claims_history(claim_loads: DataFrame) -> DataFrame:
+    """Every version of every claim with the period in which it was valid.
+
+    A version is the last delivered row per claim and updated_at, where NULL is
+    a time of its own before all others.  It ends where the next one begins;
+    the last one has no end and is current.
+    """
+    columns = [c for c in CLAIMS.column_names if c != "updated_at"]
+    versions = latest_per_key(claim_loads, ["claim_id", "updated_at"], LOAD_ORDER, CLAIMS.column_names)
+    timed = lead_in_group(versions, "claim_id", ["updated_at"], ["updated_at"])
+    return timed.select(*columns, F.col("updated_at").alias("valid_from"),
+                        F.col("next_updated_at").alias("valid_to"),
+                        F.col("next_updated_at").isNull().alias("is_current"))

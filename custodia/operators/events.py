@@ -84,3 +84,54 @@ def top_drugs_by_severe_events(ae_reports: DataFrame, k: int = 10) -> DataFrame:
     top = counts.orderBy(F.desc("severe_events"), F.asc("drug_name")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("severe_events"), F.asc("drug_name")))
     return top.select(rank.alias("rank"), "drug_name", "severe_events")
+
+
+def events_by_country(ae_reports: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Current events per country code.  Spellings are compared trimmed and in
+    upper case; of several codes for a spelling the first counts, and a country
+    without a known spelling stands as it is.  Events are counted per spelling
+    before the look-up, so the join sees one row per spelling."""
+    counted = (current_events(ae_reports, ["event_id", "country"])
+               .groupBy(normalize_upper("country", trim=True).alias("spelling"))
+               .agg(F.count(F.lit(1)).alias("events")))
+    codes = (country_codes.groupBy(normalize_upper("spelling", trim=True).alias("spelling"))
+             .agg(F.min("country_code").alias("country_code")))
+    return (counted.join(codes, "spelling", "left")
+            .groupBy(F.coalesce("country_code", "spelling").alias("country"))
+            .agg(F.sum("events").alias("events")))
+
+
+def drug_event_disproportionality(ae_reports: DataFrame) -> DataFrame:
+    """Proportional reporting ratio of each drug and kind of event: the share of
+    that kind among the drug's events over its share among all other drugs'.
+    It is NULL where no other drug has such an event.  Totals are taken over
+    the counted pairs, never over single events."""
+    cols = ["event_id", "drug_name", "adverse_event_type"]
+    pairs = (current_events(ae_reports, cols).dropna(subset=cols[1:])
+             .groupBy(normalize_upper("drug_name", trim=True).alias("drug_name"),
+                      normalize_lower("adverse_event_type", trim=True).alias("adverse_event_type"))
+             .agg(F.count(F.lit(1)).alias("events")))
+    drugs = pairs.groupBy("drug_name").agg(F.sum("events").alias("drug_events"))
+    types = pairs.groupBy("adverse_event_type").agg(F.sum("events").alias("type_events"))
+    total = pairs.agg(F.sum("events").alias("all_events")).scalar()
+    elsewhere = F.col("type_events") - F.col("events")
+    ratio = ((F.col("events") / F.col("drug_events"))
+             / (elsewhere / (F.col("all_events") - F.col("drug_events"))))
+    return (pairs.join(drugs, "drug_name").join(types, "adverse_event_type")
+            .select("drug_name", "adverse_event_type", "events", "drug_events", "type_events",
+                    total.alias("all_events"))
+            .withColumn("prr", F.when(elsewhere > 0, ratio)))
+
+
+def events_by_comedication(ae_feed: DataFrame) -> DataFrame:
+    """Distinct events, and severe ones, per drug and medicine taken with it.
+    Each event is first reduced to one row per pair, so repeats count once."""
+    taken = (ae_feed.select("event_id", "severity",
+                            normalize_upper("drug_name", trim=True).alias("drug_name"),
+                            F.explode("concomitant_medications").alias("medication"))
+             .withColumn("medication", normalize_upper("medication", trim=True))
+             .dropna(subset=["drug_name", "medication"]))
+    severe = F.coalesce(F.col("severity") == "severe", F.lit(False))
+    return (taken.groupBy("drug_name", "medication", "event_id").agg(F.max(severe).alias("severe"))
+            .groupBy("drug_name", "medication")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if("severe").alias("severe_events")))

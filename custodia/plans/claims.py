@@ -14,7 +14,7 @@ from custodia.operators import claims as ops
 from custodia.operators.versions import CLAIM_VERSION_ORDER, merge_latest
 from custodia.plans.common import table
 from custodia.session import run_folder
-from custodia.sinks.files import observed
+from custodia.sinks.files import observed, write_parquet
 
 # DuckDB SQL of the shared building blocks.
 _CURRENT_CLAIMS = """
@@ -171,3 +171,19 @@ SELECT CAST(year(claim_date) AS INTEGER) AS claim_year,
        CAST(sum(amount_claimed) AS DECIMAL(22,2)) AS exposure,
        count(*) FILTER (WHERE amount_claimed > 10000) AS high_value
 FROM current_claims GROUP BY ALL"""
+
+
+def claims_history(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write and return the history of every claim: each version with the time
+    from which and until which it was valid."""
+    path = path or run_folder(spark, "claims_history")
+    write_parquet(ops.claims_history(table(spark, base_dir, "claim_loads")), path)
+    return spark.read.parquet(path)
+
+
+CLAIMS_HISTORY_SQL = """WITH versions AS (
+  SELECT * FROM claim_loads
+  QUALIFY row_number() OVER (PARTITION BY claim_id, updated_at ORDER BY load_id DESC, line_no DESC) = 1)
+SELECT * EXCLUDE (updated_at, load_id, line_no, loaded_at), updated_at AS valid_from,
+       lead(updated_at) OVER w AS valid_to, lead(claim_id) OVER w IS NULL AS is_current
+FROM versions WINDOW w AS (PARTITION BY claim_id ORDER BY updated_at NULLS FIRST)"""

@@ -98,3 +98,49 @@ counts AS (
 SELECT CAST(row_number() OVER (ORDER BY severe_events DESC, drug_name ASC) AS INTEGER) AS rank,
        drug_name, severe_events
 FROM counts ORDER BY severe_events DESC, drug_name ASC LIMIT 10"""
+
+
+def events_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current events per country, its spellings brought to one code."""
+    return ops.events_by_country(table(spark, base_dir, "ae_reports"),
+                                 table(spark, base_dir, "country_codes"))
+
+
+EVENTS_BY_COUNTRY_SQL = f"""WITH {_CURRENT_EVENTS}, codes AS (
+  SELECT upper(trim(spelling)) AS spelling, min(country_code) AS code
+  FROM country_codes GROUP BY 1)
+SELECT coalesce(code, upper(trim(country))) AS country, count(*) AS events
+FROM current_events LEFT JOIN codes ON upper(trim(country)) = codes.spelling GROUP BY 1"""
+
+
+def drug_event_disproportionality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more often a kind of event is reported for a drug than for the others."""
+    return ops.drug_event_disproportionality(table(spark, base_dir, "ae_reports"))
+
+
+DRUG_EVENT_DISPROPORTIONALITY_SQL = f"""WITH {_CURRENT_EVENTS}, named AS (
+  SELECT upper(trim(drug_name)) AS drug_name, lower(trim(adverse_event_type)) AS adverse_event_type
+  FROM current_events WHERE drug_name IS NOT NULL AND adverse_event_type IS NOT NULL),
+counted AS (
+  SELECT drug_name, adverse_event_type, count(*) AS events,
+         (SELECT count(*) FROM named d WHERE d.drug_name = n.drug_name) AS drug_events,
+         (SELECT count(*) FROM named t WHERE t.adverse_event_type = n.adverse_event_type) AS type_events,
+         (SELECT count(*) FROM named) AS all_events
+  FROM named n GROUP BY drug_name, adverse_event_type)
+SELECT *, CASE WHEN type_events > events THEN
+  (events / drug_events) / ((type_events - events) / (all_events - drug_events)) END AS prr
+FROM counted"""
+
+
+def events_by_comedication(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed events per drug and medicine taken alongside it."""
+    return ops.events_by_comedication(table(spark, base_dir, "ae_feed"))
+
+
+EVENTS_BY_COMEDICATION_SQL = """WITH taken AS (
+  SELECT event_id, severity, upper(trim(drug_name)) AS drug_name,
+         upper(trim(unnest(concomitant_medications))) AS medication
+  FROM ae_feed)
+SELECT drug_name, medication, count(DISTINCT event_id) AS events,
+       count(DISTINCT event_id) FILTER (WHERE severity = 'severe') AS severe_events
+FROM taken WHERE drug_name IS NOT NULL AND medication IS NOT NULL GROUP BY ALL"""

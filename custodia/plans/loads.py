@@ -10,20 +10,21 @@ gives the same table as one load.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.operators.constraints import check_constraints
-from custodia.operators.loading import rows_to_insert
+from custodia.operators.constraints import check_constraints, row_violations
+from custodia.operators.loading import apply_defaults, rows_to_insert
 from custodia.operators.summaries import table_row_counts as count_tables
 from custodia.operators.versions import LOAD_ORDER
-from custodia.plans.common import table
+from custodia.plans.common import run_time_or_now, table
 from custodia.session import run_folder
 from custodia.sinks.audit_log import path_exists
 from custodia.sinks.files import append_parquet
 from custodia.sources.tables import LOAD_TABLES
-from custodia.specs import SPECS, TableSpec
+from custodia.specs import CLAIMS, SPECS, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -138,3 +139,40 @@ WITH t AS (
   UNION ALL SELECT 'drugs', count(*) FROM drug_catalog)
 SELECT table_name, false AS is_total, rows FROM t
 UNION ALL SELECT NULL, true, CAST(sum(rows) AS BIGINT) FROM t"""
+
+
+def load_claim_feed(spark: SparkSession, base_dir: str, run_time: datetime | None = None,
+                    root: str | None = None) -> DataFrame:
+    """Insert the feed's new claims into the claims table and return those inserted.
+
+    Records that break a constraint of the table go to ``<root>/quarantine``
+    with their reasons.  New claims are appended to ``<root>/claims``, beside
+    the claims that the load batches delivered; a claim found in either is
+    left as it is, so a second run with the same ``root`` inserts nothing.
+    """
+    root = root or run_folder(spark, "load_claim_feed")
+    when = run_time_or_now(run_time)
+    order = ["feed_file", "record_no"]
+    records = apply_defaults(table(spark, base_dir, "claim_feed"), CLAIMS, when, keep=order)
+    records = records.withColumn("reasons", F.array_compact(F.array(*row_violations(records, CLAIMS))))
+    rejected = append_parquet(records.where(F.size("reasons") > 0), f"{root}/quarantine")
+
+    accepted = records.where(F.size("reasons") == 0).drop("reasons")
+    known = table(spark, base_dir, "claim_loads").select("claim_id")
+    if path_exists(spark, f"{root}/claims"):
+        known = known.unionByName(spark.read.parquet(f"{root}/claims").select("claim_id"))
+    new = run_folder(spark, "new_claims")
+    inserted = append_parquet(rows_to_insert(accepted, "claim_id", order, known), new)
+    append_parquet(spark.read.parquet(new), f"{root}/claims")
+    present = accepted.join(known, "claim_id", "left_semi").count()
+    log.info("claim feed: %d claims inserted, %d records already present, %d rejected",
+             inserted, present, rejected)
+    return spark.read.parquet(new)
+
+
+LOAD_CLAIM_FEED_SQL_TEMPLATE = f"""WITH typed AS ({{conformed}})
+SELECT * FROM typed
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in CLAIMS.not_null)}
+  AND {" AND ".join(f"coalesce(length({c}), 0) <= {n}" for c, n in CLAIMS.lengths.items())}
+  AND claim_id NOT IN (SELECT claim_id FROM claim_loads)
+QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY feed_file, record_no) = 1"""

@@ -34,6 +34,10 @@ CASES = [
     (events.events_by_drug_class, events.EVENTS_BY_DRUG_CLASS_SQL),
     (events.events_unknown_ndc, events.EVENTS_UNKNOWN_NDC_SQL),
     (events.top_drugs_by_severe_events, events.TOP_DRUGS_BY_SEVERE_EVENTS_SQL),
+    (claims.claims_history, claims.CLAIMS_HISTORY_SQL),
+    (events.events_by_country, events.EVENTS_BY_COUNTRY_SQL),
+    (events.drug_event_disproportionality, events.DRUG_EVENT_DISPROPORTIONALITY_SQL),
+    (events.events_by_comedication, events.EVENTS_BY_COMEDICATION_SQL),
     (feeds.ingest_claim_feed, feeds.INGEST_CLAIM_FEED_SQL),
     (feeds.ingest_adverse_event_feed, feeds.INGEST_ADVERSE_EVENT_FEED_SQL),
     (feeds.claims_exposure, feeds.CLAIMS_EXPOSURE_SQL),
@@ -108,6 +112,15 @@ def test_conform_claim_feed_matches_sql(spark, base):
     assert_same(df, duck_over(base), sql)
 
 
+@pytest.mark.parametrize("base", [SMALL, ODD], ids=["sf0.001", "odd"])
+def test_load_claim_feed_matches_sql_and_inserts_once(spark, base, workdir):
+    df = loads.load_claim_feed(spark, base, run_time=RUN_TIME, root=workdir)
+    conformed = feeds.CONFORM_CLAIM_FEED_SQL_TEMPLATE.format(
+        run_time=RUN_TIME.replace(tzinfo=None).isoformat(sep=" "))
+    assert_same(df, duck_over(base), loads.LOAD_CLAIM_FEED_SQL_TEMPLATE.format(conformed=conformed))
+    assert loads.load_claim_feed(spark, base, root=workdir).count() == 0
+
+
 @pytest.mark.parametrize("base", [SMALL, ODD], ids=["sf0.001", "odd"])
 def test_processed_output_paths_matches_sql(spark, base):
     df = zone.processed_output_paths(spark, base, env="dev", run_time=RUN_TIME)
