@@ -57,15 +57,16 @@ def validation_report(profiles: DataFrame) -> DataFrame:
     """One verdict per Parquet object (key ending in ``.parquet``).
 
     errors: for an unreadable file only its read error (profile fields
-    NULL); otherwise ``Row count N below minimum 1`` and then
+    NULL); otherwise ``Row count N below minimum 1`` (``None`` for an unknown count) and then
     ``Missing required columns: ['a', 'b']``.  passed: no errors.
     """
     objs = profiles.where(is_parquet_key("key"))
     table = key_table("key")
     missing = missing_columns(table, F.col("column_names"))
     checks = F.array_compact(F.array(
-        F.when(F.col("num_rows") < F.lit(MIN_ROWS),
-               F.format_string(f"Row count %d below minimum {MIN_ROWS}", F.col("num_rows"))),
+        F.when(~F.coalesce(F.col("num_rows") >= F.lit(MIN_ROWS), F.lit(False)),
+               F.concat(F.lit("Row count "), F.coalesce(F.col("num_rows").cast("string"), F.lit("None")),
+                        F.lit(f" below minimum {MIN_ROWS}"))),
         F.when(F.size(missing) > 0,
                F.concat(F.lit("Missing required columns: "), _python_list(missing))),
     ))

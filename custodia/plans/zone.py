@@ -56,7 +56,8 @@ report AS (
          read_error AS error,
          CASE WHEN read_error IS NOT NULL THEN [read_error]
               ELSE list_filter([
-                CASE WHEN num_rows < 1 THEN 'Row count ' || num_rows || ' below minimum 1' END,
+                CASE WHEN NOT coalesce(num_rows >= 1, false)
+                     THEN 'Row count ' || coalesce(num_rows::VARCHAR, 'None') || ' below minimum 1' END,
                 CASE WHEN len(missing) > 0 THEN 'Missing required columns: [' ||
                      array_to_string(list_transform(missing, lambda x: chr(39) || x || chr(39)), ', ') || ']' END],
                 lambda x: x IS NOT NULL) END AS errors
