@@ -37,14 +37,14 @@ def extract_tables(spark: SparkSession, sources: dict[str, DataFrame], raw_root:
     """Extract each source in ``EXTRACT_ORDER`` (tables not in ``sources``
     are skipped).  Returns one result tuple per attempted table.
 
-    Snapshots are written one by one, in order; the audit rows and manifest
-    labels of the run are appended once at the end (also when an extract
-    fails), so a run costs one job per table plus two.
+    Snapshots are written one by one, in order, and each is audited as soon as
+    it ends, so a run that dies leaves the audit rows of its finished extracts.
+    The manifest labels are appended once at the end, also when an extract fails.
     """
     run_time = run_time_or_now(run_time)
     ts = ts_path(run_time)
     date = run_time.strftime("%Y-%m-%d")
-    results, audit, labels = [], [], []
+    results, labels = [], []
     try:
         for name in EXTRACT_ORDER:
             if name not in sources:
@@ -61,16 +61,15 @@ def extract_tables(spark: SparkSession, sources: dict[str, DataFrame], raw_root:
                 count, status, error = 0, "failed", str(exc)
             finished = datetime.now(run_time.tzinfo).replace(tzinfo=None)
             source_table = (source_names or {}).get(name, f"{spec.domain}.{name}")
-            audit.append((pipeline, source_table, target, count, status, started, finished, error))
+            row = spark.createDataFrame(
+                [(pipeline, source_table, target, count, status, started, finished, error)], AUDIT_ROW_DDL)
+            append_audit(spark, row.withColumn("run_id", run_id(
+                F.col("pipeline_name"), F.col("source_table"), F.lit(ts))), audit_path)
             results.append((name, spec.domain, pipeline, key, count, status))
             if status != "success":
                 break
             labels.append((key, spec.domain, name, count))
     finally:
-        if audit:
-            rows = spark.createDataFrame(audit, AUDIT_ROW_DDL).withColumn(
-                "run_id", run_id(F.col("pipeline_name"), F.col("source_table"), F.lit(ts)))
-            append_audit(spark, rows, audit_path)
         if labels:
             tags = spark.createDataFrame(labels, "dataset string, domain string, table_name string, "
                                                  "record_count bigint")
