@@ -41,6 +41,14 @@ TOP = 1 << 63
 # at least, and more of them tell common from rare ones better.
 SHARE = 1.7
 
+# The index holds n-grams without these low bits.  Two that fall together can only add candidates.
+DROPPED_BITS = 15
+
+
+def _counted_below(share: float) -> int:
+    """N-grams below this hash are counted; a multiple of 2**DROPPED_BITS."""
+    return (min(TOP, int(TOP * share)) >> DROPPED_BITS) << DROPPED_BITS
+
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     """The sorted distinct hashes (below 2**63) of each text's word n-grams."""
@@ -69,7 +77,7 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int, share: float):
     """Per text: set size, a 128-bit signature of the set, and its lowest hashes."""
-    limit = int(TOP * share) if share < 1 else TOP - 1
+    limit = min(_counted_below(share), TOP - 1)
     for batch in slices(batches, 1):
         n, one, two, inside, low = [], [], [], [], []
         for s in shingle_sets(batch.column(1), words):
@@ -79,7 +87,7 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int, share
             two.append(int(mix(u ^ np.uint64(0x5851F42D4C957F2D)).sum().view(np.int64)) if len(s) else 0)
             k = int(np.searchsorted(s, limit))
             inside.append(k)
-            low.append(s[:max(k, prefix_length(len(s), percent))])
+            low.append(s[:max(k, prefix_length(len(s), percent))] >> DROPPED_BITS)
         ends = np.cumsum([0] + [len(x) for x in low]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(low) if low else np.zeros(0, np.int64)))
         yield pa.RecordBatch.from_arrays(
@@ -234,22 +242,25 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = spark.read.parquet(f"{folder}/copies")
     single = linkable.select("id", "n", "inside", "low").join(copies.select("id").distinct(), "id", "left_anti")
 
-    limit = int(TOP * share) if share < 1 else TOP - 1
     entries = single.select("id", F.explode("low").alias("gram"))
     often = entries.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
     shared = entries.join(often, "gram").join(single.select("id", "n", "inside"), "id").withColumn(
-        "outside", F.col("gram") >= F.lit(limit))
+        "outside", F.col("gram") >= F.lit(_counted_below(share) >> DROPPED_BITS))
     by_doc = Window.partitionBy("id")
     rank = F.row_number().over(by_doc.orderBy("outside", "df", "gram"))
     common = F.sum((~F.col("outside")).cast("long")).over(by_doc)
     prefix = F.col("n") - F.ceil(F.col("n") * percent / F.lit(100)) + 1
     room = prefix - (F.col("inside") - F.col("common"))  # after the n-grams that no other document has
-    index = (shared.withColumn("rank", rank).withColumn("common", common)
-             .where((room > 0) & (F.col("outside") | (F.col("rank") <= room))))
     step = -math.log(percent / 100) if percent < 100 else 1e-9
-    size_class = F.floor(F.log(F.col("n").cast("double")) / step + 1e-9)
-    met = connected_components(index.select("id", F.explode(F.array(
-        F.xxhash64("gram", size_class), F.xxhash64("gram", size_class + 1))).alias("list")))
+    (shared.withColumn("rank", rank).withColumn("common", common)
+     .where((room > 0) & (F.col("outside") | (F.col("rank") <= room)))
+     .select("id", "gram", F.floor(F.log(F.col("n").cast("double")) / step + 1e-9).alias("class"))
+     .write.parquet(f"{folder}/index"))
+    lists = spark.read.parquet(f"{folder}/index").select("id", F.explode(F.array(
+        F.xxhash64("gram", "class"), F.xxhash64("gram", F.col("class") + 1))).alias("list"))
+    # All documents of a list meet its first one.  Near copies share many lists, but meet once.
+    heads = lists.groupBy("list").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
+    met = connected_components(lists.join(heads.select("list", "head"), "list").where("id <> head").select("id", "head").distinct())
     members = met.join(single.select(F.col("id").alias("node"), "n"), "node").select(
         F.col("node").alias("id"), "n", F.col("component").alias("group"))
     members.write.parquet(f"{folder}/members")
