@@ -74,7 +74,7 @@ def _brute_verdict(key, size, rows, cols, error):
     if error is not None:
         return table, [error]
     errors = []
-    if rows is not None and rows < 1:
+    if rows is None or rows < 1:  # an unknown count doesn't prove that there are rows
         errors.append(f"Row count {rows} below minimum 1")
     missing = [c for c in CONTRACTS.get(table, []) if c not in (cols or [])]
     if missing:
