@@ -1,11 +1,12 @@
 """Toxic text found by how well it compresses with two dictionaries.
 
-One Zstandard dictionary is built from windows of toxic texts, the other from windows of
-ordinary texts.  A window that the toxic dictionary shortens more than the ordinary one does is
-evidence of toxicity.  A window is one word, written several times, so that the fixed size of a
-compressed frame does not hide the difference.  Equal windows compress equally, so each task
-compresses every distinct window of a batch once.  How much evidence makes a text toxic is
-calibrated on labelled texts that the dictionaries have not seen.
+One Zstandard dictionary is trained on toxic texts, the other on ordinary texts: each holds the
+pieces of its sample, whole words or parts of words, that recur there and stand out from the other
+sample.  A window of a text is a few words in a row.  If the toxic dictionary shortens it more than
+the ordinary one does, that is evidence of toxicity, also when an inflected or compound word is new
+and only its stem is known.  A window is written twice, so that the fixed size of a compressed block
+does not hide the difference.  How much evidence makes a text toxic is calibrated on labelled texts,
+each compressed with dictionaries that were trained without it.
 """
 
 from __future__ import annotations
@@ -21,44 +22,76 @@ from pyspark.sql import DataFrame, functions as F
 import zstandard
 
 from custodia.llm.samples import held_out, sampled_texts
-from custodia.llm.words import find_words, hash_words, slices, text_buffer
+from custodia.llm.words import SPACES, find_words, mix, slices, text_buffer
 
 SAMPLE = 2_500        # labelled texts of either kind that the model is fitted on, at most
-TIMES = 4             # how often a window repeats its word
-LONGEST = 64          # longer words fill a window by themselves
-COMMON = 1_500        # windows that both dictionaries share
+WORDS = 3             # words in a window
+PIECE = 6             # bytes that must recur; a piece is a run of such bytes
+PIECE_BITS = 22       # so many bits tell pieces apart
 OWN_BYTES = 96 * 1024
-KEPT = 2_000_000      # windows that a task remembers, at most
-DISTINCT = 7.0        # standard errors by which a window's share in a kind of text must stand out
+DISTINCT = 7.0        # standard errors by which a piece's share in a kind of text must stand out
+FOLDS = 3             # parts of the sample; each is calibrated on with dictionaries from the others
+LEVELS = (2, 3, 4, 6)  # bytes saved by which windows are counted
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_PARAMETERS = dict(window_log=18, hash_log=16, chain_log=16, search_log=5, min_match=5,
+_PARAMETERS = dict(window_log=18, hash_log=16, chain_log=16, search_log=5, min_match=6,
                    strategy=zstandard.STRATEGY_LAZY2, write_checksum=False, write_content_size=False,
                    write_dict_id=False)
 
 
-def window(word: bytes) -> bytes:
-    return (b" " + word) * (TIMES if len(word) <= LONGEST else 1) + b" "
+def _buffers(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts in lower case as a few byte buffers, with the offsets of each."""
+    for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])], 0, 2_000_000):
+        data, offsets = text_buffer(batch.column(0))
+        if len(data) >= PIECE:
+            yield _LOWER[data], offsets
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode("utf-8", "surrogatepass").translate(_LOWER.tobytes()).split()
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the PIECE bytes from each place on: their number, their text, and whether one word holds them.
 
+    The space before and after a word counts as part of it.
+    """
+    n = len(data) - PIECE + 1
+    hashes, places = np.zeros(n, np.uint64), np.arange(n)
+    for k in range(PIECE):
+        hashes = hashes * np.uint64(257) + data[k:n + k]
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    spaces = np.concatenate([[0], np.cumsum(np.isin(data, list(SPACES)))])
+    whole = (text[:n] == text[PIECE - 1:]) & (spaces[places + PIECE - 1] == spaces[places + 1])
+    return (mix(hashes) >> np.uint64(64 - PIECE_BITS)).astype(np.int64), text[:n], whole
+
+
+def count_pieces(texts: list[str]) -> np.ndarray:
+    """In how many texts each piece occurs."""
+    out = np.zeros(1 << PIECE_BITS, np.int64)
+    for data, offsets in _buffers(texts):
+        piece, text, whole = _pieces(data, offsets)
+        once = np.unique(text[whole] << PIECE_BITS | piece[whole])
+        out += np.bincount(once & ((1 << PIECE_BITS) - 1), minlength=len(out))
+    return out
 
-def typical(own: Counter, other: Counter, n_own: int, n_other: int, least: float = DISTINCT) -> list[bytes]:
-    """Words that stand out in one kind of text, most telling first."""
-    found = []
-    for word, a in own.items():
-        b = other[word]
-        if a < max(3, 0.004 * n_own) or a * n_other < 5 * b * n_own:
-            continue
-        share = (a + b) / (n_own + n_other)
-        error = (share * (1 - share) * (1 / n_own + 1 / n_other)) ** 0.5
-        stands_out = (a / n_own - b / n_other) / max(error, 1e-9)
-        if stands_out >= least:
-            found.append((-stands_out, word))
-    return [word for _, word in sorted(found)]
+
+def typical(own: np.ndarray, other: np.ndarray, n_own: int, n_other: int, least: float) -> np.ndarray:
+    """By how many standard errors each piece stands out in one kind of text; 0 if by less than ``least``."""
+    share = (own + other) / (n_own + n_other)
+    error = np.sqrt(share * (1 - share) * (1 / n_own + 1 / n_other))
+    stands_out = (own / n_own - other / n_other) / np.maximum(error, 1e-9)
+    return np.where((own >= 3) & (own * n_other >= 3 * other * n_own) & (stands_out >= least), stands_out, 0)
+
+
+def train_dictionary(texts: list[str], telling: np.ndarray) -> bytes:
+    """The runs of telling pieces in the texts, the most telling last, where they are cheapest to refer to."""
+    worth = Counter()
+    for data, offsets in _buffers(texts):
+        piece, _, whole = _pieces(data, offsets)
+        value = np.where(whole, telling[piece], 0)
+        total, content = np.concatenate([[0], np.cumsum(value)]), data.tobytes()
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], value > 0, [False]]).astype(np.int8)))
+        for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            worth[content[start:end + PIECE - 1]] += total[end] - total[start]
+    return b"".join(sorted(worth, key=lambda run: (worth[run], run)))[-OWN_BYTES:]
 
 
 @dataclass
@@ -80,64 +113,46 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def build_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
-    """Two dictionaries of equal size: windows typical of one kind, then windows common to all."""
-    bad, good = Counter(), Counter()
-    for text in set(toxic):
-        bad.update(set(_words(text)))
-    for text in set(ordinary):
-        good.update(set(_words(text)))
-    n_bad, n_good = len(set(toxic)), len(set(ordinary))
-    own = typical(bad, good, n_bad, n_good) or typical(bad, good, n_bad, n_good, 3.0)
-    common = b"".join(window(w) for w, _ in sorted(good.most_common(COMMON), key=lambda x: (x[1], x[0])))
-    mine = b"".join(map(window, own[::-1]))[-OWN_BYTES:]
-    # Windows that only ordinary texts hold make up the same length, so that distances are alike.
-    theirs = b"".join(map(window, typical(good, bad, n_good, n_bad)[::-1])) + common
-    fill = (theirs * (len(mine) // max(1, len(theirs)) + 1))[:len(mine)]
-    return (mine + common).rjust(8), (fill + common).rjust(8)
-
-
-class Savings:
-    """Bytes that the toxic dictionary saves over the ordinary one, by window.  Known windows are kept."""
-
-    def __init__(self, model: Model):
-        self.toxic, self.ordinary = (c.compress for c in model.compressors())
-        self.hashes, self.saved = np.zeros(0, np.uint64), np.zeros(0, np.int16)
-
-    def of(self, hashes: np.ndarray, word) -> np.ndarray:
-        """For sorted distinct ``hashes``; ``word(i)`` gives the i-th one's word."""
-        if len(self.hashes) > KEPT:
-            self.hashes, self.saved = self.hashes[:0], self.saved[:0]
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.ones(len(hashes), bool)
-        inside = at < len(self.hashes)
-        new[inside] = self.hashes[at[inside]] != hashes[inside]
-        found = []
-        for i in np.flatnonzero(new).tolist():
-            w = window(word(i))
-            found.append(len(self.ordinary(w)) - len(self.toxic(w)))
-        self.hashes = np.insert(self.hashes, at[new], hashes[new])
-        self.saved = np.insert(self.saved, at[new], np.array(found, np.int16))
-        return self.saved[np.searchsorted(self.hashes, hashes)]
-
-
-def evidence(column: pa.Array, savings: Savings) -> np.ndarray:
-    """Per text: the largest saving of a window, and how many windows save 3 or 4 bytes and more."""
-    data, offsets = text_buffer(column)
+def build_dictionaries(toxic: list[str], ordinary: list[str], bad: np.ndarray, good: np.ndarray,
+                       distinct: float = DISTINCT) -> tuple[bytes, bytes]:
+    """Two dictionaries of equal size from texts and the counts of their pieces."""
+    n_bad, n_good = len(toxic), len(ordinary)
+    for least in (distinct, 3.0):  # a small sample has nothing that stands out by much
+        mine = train_dictionary(toxic, typical(bad, good, n_bad, n_good, least))
+        if mine:
+            break
+    theirs = train_dictionary(ordinary, typical(good, bad, n_good, n_bad, distinct))
+    size = max(len(mine), len(theirs), 8)
+    return mine.rjust(size), theirs.rjust(size)
+
+
+def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each run of WORDS words, with the space on either side, and its text."""
     starts, ends, first = find_words(data, offsets)
-    hashes, at, index = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
-    saved = savings.of(hashes, lambda i: _LOWER[data[starts[at[i]]:ends[at[i]]]].tobytes())
-    saved = np.minimum(saved[index], 10)
-    out = np.zeros((len(offsets) - 1, 5))
-    words = np.diff(first)
-    filled = np.flatnonzero(words)
-    if len(filled):
-        out[filled, 0] = np.maximum.reduceat(saved, first[filled]) / 10
-        for k, least in ((1, 3), (2, 4)):
-            hits = np.add.reduceat((saved >= least).astype(np.int64), first[filled])
-            out[filled, k] = np.log1p(hits)
-            out[filled, k + 2] = np.log1p(1000 * hits / words[filled]) / 3
-    return out
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    head = np.flatnonzero((np.arange(len(starts)) - first[text]) % WORDS == 0)
+    text = text[head]
+    last = np.minimum(head + WORDS, first[text + 1]) - 1
+    return np.maximum(starts[head] - 1, offsets[text]), np.minimum(ends[last] + 1, offsets[text + 1]), text
+
+
+def evidence(column: pa.Array, model: Model) -> np.ndarray:
+    """Per text: how many windows save so many bytes, in all and by length, and the largest saving."""
+    data, offsets = text_buffer(column)
+    data = _LOWER[data]
+    starts, ends, text = windows(data, offsets)
+    toxic, ordinary = (c.compress for c in model.compressors())
+    content, n = data.tobytes(), len(offsets) - 1
+    saved = np.empty(len(starts))
+    for i, (start, end) in enumerate(zip(starts.tolist(), ends.tolist())):
+        window = content[start:end] * 2
+        saved[i] = len(ordinary(window)) - len(toxic(window))
+    held = np.maximum(np.bincount(text, minlength=n), 1)
+    most = np.zeros(n)
+    np.maximum.at(most, text, np.minimum(saved, 12))
+    sums = [np.bincount(text, saved >= least, n) for least in LEVELS] + [np.bincount(text, np.maximum(saved, 0), n)]
+    return np.column_stack([np.log1p(x) for x in sums] + [np.log1p(1000 * x / held) / 3 for x in sums]
+                           + [most / 10, np.log(held) / 5])
 
 
 def calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -152,19 +167,27 @@ def calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit(toxic: list[str], ordinary: list[str]) -> Model:
-    """Dictionaries from two thirds of the texts, thresholds from the rest."""
-    part = lambda texts, rest: [t for i, t in enumerate(texts) if (i % 3 == 0) == rest]
-    model = Model(*build_dictionaries(part(toxic, False), part(ordinary, False)), np.zeros(6))
-    bad, good = part(toxic, True), part(ordinary, True)
-    model.weights = calibrate(evidence(pa.array(bad + good, pa.string()), Savings(model)),
-                              np.repeat([1.0, 0.0], [len(bad), len(good)]))
-    return model
+    """Dictionaries from all texts; weights from texts that the dictionaries used for them have not seen."""
+    kinds = [sorted(set(texts)) for texts in (toxic, ordinary)]
+    parts = [[texts[k::FOLDS] for k in range(FOLDS)] for texts in kinds]
+    counts = [[count_pieces(part) for part in kind] for kind in parts]
+    x, y = [], []
+    for k in range(FOLDS):
+        rest = [[t for i, part in enumerate(kind) if i != k for t in part] for kind in parts]
+        if not all(rest):
+            continue
+        seen = Model(*build_dictionaries(*rest, *(sum(c) - c[k] for c in counts), DISTINCT), np.zeros(0))
+        for label, kind in ((1.0, parts[0]), (0.0, parts[1])):
+            x.append(evidence(pa.array(kind[k], pa.string()), seen))
+            y.append(np.full(len(kind[k]), label))
+    # Errors shrink as the sample grows, so the same pieces stand out by more of them.
+    distinct = DISTINCT * (FOLDS / (FOLDS - 1)) ** 0.5
+    return Model(*build_dictionaries(*kinds, *map(sum, counts), distinct), calibrate(np.concatenate(x), np.concatenate(y)))
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Broadcast):
-    savings = Savings(model.value)
     for batch in slices(batches, 2):
-        score = model.value.score(evidence(batch.column(2), savings)) if batch.num_rows else np.zeros(0)
+        score = model.value.score(evidence(batch.column(2), model.value)) if batch.num_rows else np.zeros(0)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)],
                                          names=["id", "held_out", "score"])
 

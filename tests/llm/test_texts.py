@@ -98,6 +98,17 @@ def test_quality_and_toxicity_on_held_out_texts(spark):
     assert {r.score for r in toxicity_scores(docs, empty).collect()} == {0.0}
 
 
+def test_toxic_texts_are_found_by_parts_of_words_that_never_recur_whole(spark):
+    """The insult is a made-up stem with a new ending each time."""
+    ending = lambda i: "".join(chr(97 + int(d)) for d in str(7919 * (i + 13)))
+    rows = [(i, " ".join(f"plain {'zornak' if i % 4 == 0 and k % 3 == 0 else 'ul'}{ending(10 * i + k)} words" for k in range(9)))
+            for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    held = toxicity_scores(spark.createDataFrame(rows, DOC), labels).where("held_out").collect()
+    assert sum(r.doc_id % 4 == 0 for r in held) > 10
+    assert all(r.predicted == (r.doc_id % 4 == 0) for r in held)
+
+
 def test_the_language_model_beats_word_counts_and_adds_up(spark):
     rows = [(i, " ".join(["a b", "c d"][(i + k) % 2] for k in range(40))) for i in range(200)] + [(900, None), (901, "new")]
     got = {r.doc_id: r for r in text_log_probabilities(spark.createDataFrame(rows, DOC)).collect()}
