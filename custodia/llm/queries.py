@@ -94,7 +94,7 @@ def language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return weigh_languages(docs, labels)
 
 
-def weigh_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def weigh_languages(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rates for ``LANGUAGE_TARGETS``; languages are learned from documents that have a label."""
     labelled = sampled_rows(docs, labels, LANGUAGE_SAMPLE).select(F.col("lang").alias("domain"), "text")
-    return mixing_rates(docs, labelled, LANGUAGE_TARGETS)
+    return mixing_rates(docs, labelled, LANGUAGE_TARGETS, id_col=id_col)

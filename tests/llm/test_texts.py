@@ -5,6 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from custodia.llm.decontaminate import benchmark_hits
 import custodia.llm.decontaminate as decontaminate
 from custodia.llm.language_model import text_log_probabilities
@@ -127,3 +128,14 @@ def test_rates_bring_domains_to_their_targets(spark):
     assert len(got) == 201 and all(r.rate >= 0 for r in got)
     assert total["en"] == pytest.approx(500, abs=2) and total["fr"] == pytest.approx(500, abs=2)
     assert {r.rate for r in mixing_rates(docs, labelled.where("false"), {"en": 1}).collect()} == {1.0}
+
+
+def test_the_training_mix_holds_the_texts_with_their_rates(spark, workdir):
+    rows = [(i, "le chat et la maison" if i % 5 == 0 else "the cat and the house", "fr" if i % 5 == 0 else "en") for i in range(100)]
+    rows += [(1, "le chat", "fr"), (2, "the cat and the house", "en"), (None, "the house", "en"), (500, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.select("doc_id").where("doc_id < 50").write.parquet(f"{workdir}/labels.parquet")
+    got = corpus_pipeline.weigh_languages(spark, docs, workdir).collect()
+    assert sorted(map(str, ((r.doc_id, r.text, r.lang) for r in got))) == sorted(map(str, rows))
+    rates = {(r.doc_id, r.text): r.rate for r in got}
+    assert rates[1, "le chat"] != rates[1, "the cat and the house"] == rates[2, "the cat and the house"]
