@@ -42,7 +42,7 @@ _PARAMETERS = dict(window_log=18, hash_log=16, chain_log=16, search_log=5, min_m
 
 def _buffers(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The texts in lower case as a few byte buffers, with the offsets of each."""
-    for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])], 0, 2_000_000):
+    for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])], 0, 500_000):
         data, offsets = text_buffer(batch.column(0))
         if len(data) >= PIECE:
             yield _LOWER[data], offsets
@@ -65,20 +65,25 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def count_pieces(texts: list[str]) -> np.ndarray:
     """In how many texts each piece occurs."""
-    out = np.zeros(1 << PIECE_BITS, np.int64)
+    out = np.zeros(1 << PIECE_BITS, np.int32)
     for data, offsets in _buffers(texts):
         piece, text, whole = _pieces(data, offsets)
         once = np.unique(text[whole] << PIECE_BITS | piece[whole])
-        out += np.bincount(once & ((1 << PIECE_BITS) - 1), minlength=len(out))
+        found, n = np.unique(once & ((1 << PIECE_BITS) - 1), return_counts=True)
+        out[found] += n.astype(np.int32)
     return out
 
 
 def typical(own: np.ndarray, other: np.ndarray, n_own: int, n_other: int, least: float) -> np.ndarray:
     """By how many standard errors each piece stands out in one kind of text; 0 if by less than ``least``."""
-    share = (own + other) / (n_own + n_other)
+    out = np.zeros(len(own), np.float32)
+    found = np.flatnonzero(own >= 3)
+    a, b = own[found] / n_own, other[found] / n_other
+    share = (own[found] + other[found]) / (n_own + n_other)
     error = np.sqrt(share * (1 - share) * (1 / n_own + 1 / n_other))
-    stands_out = (own / n_own - other / n_other) / np.maximum(error, 1e-9)
-    return np.where((own >= 3) & (own * n_other >= 3 * other * n_own) & (stands_out >= least), stands_out, 0)
+    stands_out = (a - b) / np.maximum(error, 1e-9)
+    out[found] = np.where((a >= 3 * b) & (stands_out >= least), stands_out, 0)
+    return out
 
 
 def train_dictionary(texts: list[str], telling: np.ndarray) -> bytes:
@@ -86,7 +91,7 @@ def train_dictionary(texts: list[str], telling: np.ndarray) -> bytes:
     worth = Counter()
     for data, offsets in _buffers(texts):
         piece, _, whole = _pieces(data, offsets)
-        value = np.where(whole, telling[piece], 0)
+        value = np.where(whole, telling[piece], 0).astype(float)
         total, content = np.concatenate([[0], np.cumsum(value)]), data.tobytes()
         edges = np.flatnonzero(np.diff(np.concatenate([[False], value > 0, [False]]).astype(np.int8)))
         for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
