@@ -6,12 +6,16 @@ tables with production parameters and returns the full result as a lazy DataFram
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from custodia.llm.decontaminate import benchmark_hits
 from custodia.llm.jaccard import jaccard_groups
 from custodia.llm.language_model import text_log_probabilities
+from custodia.llm.merkle import folded, leaf_digest, merkle_proofs, proof_digest
 from custodia.llm.mixing import mixing_rates
+from custodia.llm.packing import pack_documents
 from custodia.llm.pages import extract_text
 from custodia.llm.personal_data import BASE, describe_spans, personal_data
 from custodia.llm.quality import quality_scores
@@ -98,3 +102,30 @@ def weigh_languages(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id")
     """Rates for ``LANGUAGE_TARGETS``; languages are learned from documents that have a label."""
     labelled = sampled_rows(docs, labels, LANGUAGE_SAMPLE).select(F.col("lang").alias("domain"), "text")
     return mixing_rates(docs, labelled, LANGUAGE_TARGETS, id_col=id_col)
+
+
+def verified_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and which copies of them still agree with it.
+
+    The copies checked are the documents as a careless export leaves them: half of them, chosen by
+    a checksum of their id, have lost their line feeds.
+    """
+    docs = _read(spark, base_dir, "documents")
+    exported = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0,
+                      F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    about = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", leaf_digest(*about, F.col("text")).alias("leaf"),
+                         leaf_digest(*about, exported).alias("received"))
+    proofs = merkle_proofs(leaves, group="source", order="doc_id").withColumn("folded_root", folded(F.col("received"), F.col("path")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 1,024 tokens.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    pieces = pack_documents(_read(spark, base_dir, "documents"), os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
