@@ -18,6 +18,7 @@ from custodia.llm.mixing import mixing_rates
 from custodia.llm.packing import pack_documents
 from custodia.llm.pages import extract_text
 from custodia.llm.personal_data import BASE, describe_spans, personal_data
+from custodia.llm.phrases import collocations
 from custodia.llm.quality import quality_scores
 from custodia.llm.samples import sampled_rows
 from custodia.llm.toxicity import toxicity_scores
@@ -129,3 +130,8 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = pack_documents(_read(spark, base_dir, "documents"), os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 closest-knit phrases of each language."""
+    return collocations(_read(spark, base_dir, "documents"), least=30, top=2000)
