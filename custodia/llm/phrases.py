@@ -26,11 +26,10 @@ LONGEST = 4
 NO_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 FILTER_BITS = 26            # a filter has 2**26 bits (8 MB), however many keys it holds
-PHRASES_IN_TRIE = 500_000   # more candidates are counted with several tries, in one scan for each
-TEXT_AT_ONCE = 4_000_000
+PHRASES_IN_TRIE = 250_000   # more candidates are counted with several tries, in one scan for each
+TEXT_AT_ONCE = 2_000_000
 
 DIGIT_BITS = 6              # a trie reads a word's number in digits of so many bits
-DIGITS = 4
 BLOCK = 1 << DIGIT_BITS
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -44,7 +43,7 @@ def _words(batch: pa.RecordBatch):
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     is_end = np.zeros(256, bool)
     is_end[list(PIECE_ENDS)] = True
-    piece = np.cumsum(is_end[data])[starts] + text if len(starts) else starts  # grows from one piece to the next
+    piece = np.cumsum(is_end[data], dtype=np.int32)[starts] + text if len(starts) else starts  # grows from one piece to the next
     langs = batch.column(0).fill_null(NO_LANGUAGE).dictionary_encode()
     tongue = np.array([hash_text("/" + (l or "")) for l in langs.dictionary.to_pylist()] or [0], np.uint64)
     of_text = tongue[np.asarray(langs.indices)] if len(batch) else tongue[:0]
@@ -119,31 +118,32 @@ class Trie:
     """A double-array trie of phrases, given as rows of word keys that end in zeros.
 
     Child ``d`` of state ``s`` is state ``t = base[s] ^ d`` if ``check[t] == s``.  A word is read as
-    ``DIGITS`` digits of its number in ``words``.  ``phrase[t]`` is the row that ends at ``t``, or -1.
+    several digits of its number in ``words``.  ``phrase[t]`` is the row that ends at ``t``, or -1.
     """
 
     def __init__(self, phrases: np.ndarray):
         self.size = len(phrases)
         self.words = np.unique(phrases[phrases != 0])
-        numbers = np.where(phrases != 0, np.searchsorted(self.words, phrases), -1)
+        self.digits = max(1, -(-len(self.words).bit_length() // DIGIT_BITS))
+        numbers = np.where(phrases != 0, np.searchsorted(self.words, phrases), -1).astype(np.int32)
         order = np.lexsort(numbers.T[::-1])
         numbers = numbers[order]
-        parent, digit, ends = [], [], np.full(self.size, -1, np.int64)
-        node, made = np.zeros(self.size, np.int64), 1  # node 0 is the root
+        parent, digit, ends = [], [], np.full(self.size, -1, np.int32)
+        node, made = np.zeros(self.size, np.int32), 1  # node 0 is the root
         for column in numbers.T:
             inside = column >= 0
-            for d in range(DIGITS):
+            for d in reversed(range(self.digits)):
                 step = _digit(column, d)
                 new = inside.copy()
                 new[1:] &= ~(inside[:-1] & (node[1:] == node[:-1]) & (step[1:] == step[:-1]))
                 parent.append(node[new])
                 digit.append(step[new])
-                node = np.where(inside, made + np.cumsum(new) - 1, -1 - np.arange(self.size))
+                node = np.where(inside, made - 1 + np.cumsum(new, dtype=np.int32), -1 - np.arange(self.size, dtype=np.int32))
                 made += int(new.sum())
             ends[inside] = node[inside]
         parent, digit = np.concatenate(parent), np.concatenate(digit)
         base, slots = _place(parent, digit, made)
-        slot = np.zeros(made, np.int64)
+        slot = np.zeros(made, np.int32)
         slot[0] = slots  # the root has no place among the others
         slot[1:] = base[parent] ^ digit
         self.root = slots
@@ -165,7 +165,7 @@ class Trie:
             go = at < len(keys)
             go[go] = known[at[go]] & (piece[at[go]] == piece[start[go]])
             start, state, at = start[go], state[go], at[go]
-            for d in range(DIGITS):
+            for d in reversed(range(self.digits)):
                 to = self.base[state] ^ _digit(number[at], d)
                 go = self.check[to] == state
                 start, state, at = start[go], to[go], at[go]
@@ -175,7 +175,7 @@ class Trie:
 
 
 def _digit(number: np.ndarray, d: int) -> np.ndarray:
-    return (number >> (DIGIT_BITS * (DIGITS - 1 - d))) & (BLOCK - 1)
+    return (number >> (DIGIT_BITS * d)) & (BLOCK - 1)
 
 
 def _place(parent: np.ndarray, digit: np.ndarray, nodes: int) -> tuple[np.ndarray, int]:
@@ -187,7 +187,7 @@ def _place(parent: np.ndarray, digit: np.ndarray, nodes: int) -> tuple[np.ndarra
     draw = np.random.default_rng(1)
     slots = BLOCK * (2 + 3 * len(parent) // BLOCK)
     taken = np.zeros(slots, bool)
-    base = np.zeros(nodes, np.int64)
+    base = np.zeros(nodes, np.int32)
     children = np.bincount(parent, minlength=nodes)
     for low, high in ((33, 64), (17, 32), (9, 16), (5, 8), (3, 4), (2, 2), (1, 1)):
         mine = (children[parent] >= low) & (children[parent] <= high)
@@ -195,9 +195,9 @@ def _place(parent: np.ndarray, digit: np.ndarray, nodes: int) -> tuple[np.ndarra
         for _ in range(40):
             if not len(who):
                 break
-            base[who] = draw.integers(0, slots, nodes)[who]
+            base[who] = draw.integers(0, slots, nodes, np.int32)[who]
             to = base[who] ^ what
-            claim = np.full(slots, -1, np.int64)
+            claim = np.full(slots, -1, np.int32)
             claim[to] = who
             failed = np.zeros(nodes, bool)
             failed[who[taken[to] | (claim[to] != who)]] = True
