@@ -32,7 +32,7 @@ from custodia.llm.words import find_words, hash_words, mix, slices, text_buffer
 from custodia.session import run_folder
 
 BLOCK_SHINGLES = 1_000_000
-ROWS_AT_ONCE = 256
+PRODUCT_BYTES = 32_000_000  # of overlaps held at once
 DENSE_CELLS = 10_000_000
 BROADCAST_IDS = 2_000_000  # up to so many ids go to every task; for more, the texts are shuffled
 TOP = 1 << 63
@@ -132,8 +132,9 @@ def link_block(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percen
     label, found_a, found_b = np.arange(m), [], []
     rows = np.flatnonzero(side == 0)
     across = (side == 1).any()
-    for start in range(0, len(rows), ROWS_AT_ONCE):
-        part = rows[start:start + ROWS_AT_ONCE]
+    at_once = max(1, PRODUCT_BYTES // (8 * m))
+    for start in range(0, len(rows), at_once):
+        part = rows[start:start + at_once]
         if dense is not None:
             overlap = np.rint(dense[part] @ dense.T).astype(np.int64)
         else:

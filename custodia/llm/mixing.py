@@ -13,14 +13,18 @@ All work on documents is done by column expressions.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 from custodia.session import run_folder
 
+log = logging.getLogger(__name__)
+
 VOCABULARY = 2_000   # words that it looks at
 EVIDENCE = 12.0      # a document's words count as much as this many at most, so membership stays soft
-STEPS = 40
+STEPS = 200
 CLOSE = 1e-3         # miss of a target, as a share of all tokens, at which the fit ends
 
 WORD_BREAK = r"[ \t-\r]+"
@@ -94,8 +98,9 @@ def fit_rates(shares: DataFrame, target: np.ndarray) -> list[list[float]]:
         rate = _rate(steps)
         got = np.array(shares.agg(*(F.sum(tokens * x * rate) for x in p)).first()) / first[0]
         if np.abs(got - target).max() < CLOSE:
-            break
+            return steps
         steps.append((weight * (got - target) / curve).tolist())
+    log.warning("the mix misses its targets by up to %.4f of all tokens", np.abs(got - target).max())
     return steps
 
 

@@ -43,6 +43,8 @@ comments commentlist consent contentinfo complementary cookie cookies disclaimer
 navigation newsletter notice notification notifications overlay pagination popup promo promotion related respond replies
 search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 
+LAYOUT_WORDS = frozenset("no has with without".split())
+
 
 @dataclass
 class Element:
@@ -67,7 +69,9 @@ def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     for found in NAMED.finditer(attributes):
         for name in (found[1] or found[2] or found[3] or "").lower().split():
-            if name in UNWANTED_NAMES or not UNWANTED_NAMES.isdisjoint(re.split(r"[-_]+", name)):
+            parts = re.split(r"[-_]+", name)
+            # ``no-sidebar`` tells of a layout, and ``content-sidebar-wrap`` holds more than a sidebar.
+            if parts[0] not in LAYOUT_WORDS and not UNWANTED_NAMES.isdisjoint((name, parts[0], parts[-1])):
                 return True
     return False
 
@@ -135,13 +139,17 @@ def _wanted(page: Page) -> list[bool]:
     return out
 
 
+def _hash(text: str, element: Element) -> int:
+    return xxhash.xxh3_64_intdigest(text[element.start:element.end].encode("utf-8", "surrogatepass")) >> 1
+
+
 def subtrees(text: str, page: Page) -> dict[int, int]:
     """Hashes of the subtrees that may belong to a template, by element.
 
     Paragraphs and headings of an article are its text, however often they recur.
     """
     wanted, article = _wanted(page), _inside(page, ("article", "main"))
-    return {i: xxhash.xxh3_64_intdigest(text[e.start:e.end].encode("utf-8", "surrogatepass")) >> 1
+    return {i: _hash(text, e)
             for i, e in enumerate(page.elements)
             if wanted[i] and e.tag in BLOCKS and e.tag not in ("html", "body", "article", "main")
             and not (article[i] and e.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"))}
@@ -174,13 +182,16 @@ def main_text(text: str, templates: set[int]) -> str:
 
 def _hash_pages(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
-        hosts, hashes = [], []
+        hosts, articles, hashes = [], [], []
         for host, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            own = set(subtrees(text, parse(text)).values())
+            page = parse(text)
+            own = set(subtrees(text, page).values())
+            article = next((e for e in page.elements if e.tag in ("article", "main")), page.elements[0])
             hosts += [host] * len(own)
+            articles += [_hash(text, article)] * len(own)
             hashes += own
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())],
-                                         names=["host", "subtree"])
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(articles, pa.int64()),
+                                          pa.array(hashes, pa.int64())], names=["host", "article", "subtree"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]):
@@ -196,8 +207,9 @@ def site_templates(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``host`` and ``html``.  A page has a limited number of subtrees, and a template
     needs a fixed share of its host's pages, so the list of a host is short however large it is.
+    Pages with the same article count once, so an article does not go because it has copies.
     """
-    found = pages.where("html IS NOT NULL").select("host", "html").mapInArrow(_hash_pages, "host string, subtree long")
+    found = pages.where("html IS NOT NULL").select("host", "html").mapInArrow(_hash_pages, "host string, article long, subtree long").distinct()
     sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES)
     often = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
     return often.join(sizes, "host").where(F.col("n") >= MIN_SHARE * F.col("pages")).groupBy("host").agg(

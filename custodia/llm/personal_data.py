@@ -19,7 +19,7 @@ BLOCK = 256      # spans per step when positions are summed up
 NEAR = 40        # characters before a span in which context words count
 ACCEPT = 0.5     # least score of a span that is reported
 
-SPAN = "array<struct<start: bigint, end: bigint, rank: int, kind: string, score: double>>"
+SPAN = "array<struct<start: bigint, rank: int, end: bigint, kind: string, score: double>>"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -107,7 +107,7 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
     near = lambda p: F.lower(F.substr(text, F.greatest(p["start"] - NEAR + 1, F.lit(1)).cast("int"),
                                       F.least(p["start"], F.lit(NEAR)).cast("int")))
     scored = F.transform(F.filter(_positions(text, kind.pattern), lambda p: kind.confirms(p["value"])), lambda p: F.struct(
-        p["start"].alias("start"), p["end"].alias("end"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
+        p["start"].alias("start"), F.lit(rank).alias("rank"), p["end"].alias("end"), F.lit(kind.name).alias("kind"),
         (F.lit(kind.score) + F.when(near(p).rlike(rf"\b(?:{kind.context})"), 0.3).otherwise(0.0)).alias("score")))
     possible = text.contains(kind.hint) & text.rlike(kind.pattern) if kind.hint else text.rlike(kind.pattern)
     return F.when(possible, F.filter(scored, lambda s: s["score"] >= ACCEPT)).otherwise(F.array().cast(SPAN))

@@ -139,3 +139,19 @@ def test_the_training_mix_holds_the_texts_with_their_rates(spark, workdir):
     assert sorted(map(str, ((r.doc_id, r.text, r.lang) for r in got))) == sorted(map(str, rows))
     rates = {(r.doc_id, r.text): r.rate for r in got}
     assert rates[1, "le chat"] != rates[1, "the cat and the house"] == rates[2, "the cat and the house"]
+
+
+def test_an_address_inside_an_email_comes_after_it(spark):
+    docs = spark.createDataFrame([(1, "at 1.2.3.4@example.com")], DOC)
+    assert docs.select(describe_spans(personal_data(F.col("text")))).first()[0] == "email:3:22,ip:3:10"
+
+
+def test_layout_classes_and_copied_articles_stay(spark):
+    page = "<body class='{0}'><div class='{0}'><h1>Title {1}</h1><table><tr><td>cell {1}</td></tr></table></div></body>"
+    rows = [(i, "http://a.org/x", page.format(name, i)) for i, name in enumerate(
+        ["content-sidebar-wrap", "site no-sidebar", "post no-comments"])]
+    copied = "<article><p>The text of {0}</p><ul><li>list of {0}</li></ul></article><div>menu of all</div>"
+    rows += [(10 + i, "http://b.org/x", copied.format(i % 2)) for i in range(40)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(3)] == [f"Title {i}\ncell {i}" for i in range(3)]
+    assert {got[10 + i] for i in range(40)} == {f"The text of {i}\nlist of {i}" for i in range(2)}
