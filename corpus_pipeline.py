@@ -56,10 +56,12 @@ def mask_persons(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 def weigh_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Add to each document the rate at which to sample it, so that languages get their share."""
     # An id may come with several texts, and each has its own rate; equal rows have equal rates.
-    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    rates = queries.weigh_languages(keyed, _read(spark, base_dir, "labels"), id_col="key").dropDuplicates(["key"])
+    key = F.xxhash64("doc_id", "text").alias("key")
+    rates = queries.weigh_languages(docs.select("doc_id", "lang", "text", key), _read(spark, base_dir, "labels"), id_col="key")
+    added = ["tokens", "domains", "rate"]
+    kept = F.struct(*(c for c in docs.columns if c not in added)).alias("doc")
     # Always a merge, as a broadcast of all rates would only fit a small corpus.
-    return keyed.join(rates.hint("merge"), "key").select(*docs.columns, "tokens", "domains", "rate")
+    return docs.select(key, kept).join(rates.dropDuplicates(["key"]).hint("merge"), "key").select("doc.*", *added)
 
 
 STAGES = [
