@@ -14,20 +14,25 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def cast_money(col: Column | str) -> Column:
-    """Amount to double; text that is not a number becomes NULL."""
-    return _c(col).try_cast("double")
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def date_parts(col: Column | str) -> tuple[Column, Column]:
-    """Calendar year and month (1-12) of a date; NULL for NULL."""
-    d = _c(col).try_cast("date")
+def cast_money(col: Column | str, text: bool = False) -> Column:
+    """Amount to double.  In a ``text`` column, what is not a number becomes NULL."""
+    return F.when(_c(col).rlike(NUMBER), _c(col).try_cast("double")) if text else _c(col).try_cast("double")
+
+
+def date_parts(col: Column | str, text: bool = False) -> tuple[Column, Column]:
+    """Calendar year and month (1-12) of a date; NULL for NULL.  In a ``text``
+    column, what is not a yyyy-MM-dd date gives NULL."""
+    d = F.when(_c(col).rlike(DAY), _c(col).try_cast("date")) if text else _c(col).try_cast("date")
     return F.year(d), F.month(d)
 
 
 def duration_days(end: Column | str, start: Column | str) -> Column:
     """End minus start in days; may be negative; NULL if either is NULL."""
-    return F.datediff(_c(end), _c(start))
+    return F.datediff(_c(end).try_cast("date"), _c(start).try_cast("date"))
 
 
 def threshold_flag(col: Column | str, limit=HIGH_VALUE_LIMIT) -> Column:

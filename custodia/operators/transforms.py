@@ -14,22 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodia.functions.columns import (
-    cast_money, date_parts, duration_days, equality_flag, stamp_run,
+    cast_money, date_parts, duration_days, equality_flag, normalize_lower, normalize_upper, stamp_run,
     threshold_flag,
 )
 from custodia.functions.masking import mask
 
 
+def _is_text(df: DataFrame, name: str) -> bool:
+    return df.select(name).dtypes[0][1] == "string"
+
+
 def transform_claims(df: DataFrame, run_time: datetime, salt: str | None = None) -> DataFrame:
     """Mask claimant_name and ssn_last4, cast amount_claimed and
     medical_expenses to double, add claim_year, claim_month, is_high_value
     and the run stamps.  amount_approved is left as it is."""
-    year, month = date_parts("claim_date")
+    year, month = date_parts("claim_date", _is_text(df, "claim_date"))
     return df.withColumns({
         "claimant_name": mask("claimant_name", salt),
         "ssn_last4": mask("ssn_last4", salt),
-        "amount_claimed": cast_money("amount_claimed"),
-        "medical_expenses": cast_money("medical_expenses"),
+        "amount_claimed": cast_money("amount_claimed", _is_text(df, "amount_claimed")),
+        "medical_expenses": cast_money("medical_expenses", _is_text(df, "medical_expenses")),
     }).withColumns({
         "claim_year": year,
         "claim_month": month,
@@ -43,8 +47,8 @@ def transform_policies(df: DataFrame, run_time: datetime, salt: str | None = Non
     add policy_duration_days (end minus start) and the run stamps."""
     return df.withColumns({
         "policy_holder": mask("policy_holder", salt),
-        "premium_amount": cast_money("premium_amount"),
-        "coverage_limit": cast_money("coverage_limit"),
+        "premium_amount": cast_money("premium_amount", _is_text(df, "premium_amount")),
+        "coverage_limit": cast_money("coverage_limit", _is_text(df, "coverage_limit")),
     }).withColumns({
         "policy_duration_days": duration_days("end_date", "start_date"),
         **stamp_run(run_time, masked=True),
@@ -54,7 +58,7 @@ def transform_policies(df: DataFrame, run_time: datetime, salt: str | None = Non
 def transform_adverse_events(df: DataFrame, run_time: datetime, salt: str | None = None) -> DataFrame:
     """Add is_severe and is_ongoing (exact text), report_year, report_month
     and the run stamps.  Nothing is masked."""
-    year, month = date_parts("report_date")
+    year, month = date_parts("report_date", _is_text(df, "report_date"))
     return df.withColumns({
         "is_severe": equality_flag("severity", "severe"),
         "is_ongoing": equality_flag("outcome", "ongoing"),
@@ -68,8 +72,8 @@ def transform_drugs(df: DataFrame, run_time: datetime, salt: str | None = None)
     """Upper-case drug_name and lower-case drug_class (no trimming), add the
     run stamps."""
     return df.withColumns({
-        "drug_name": F.upper("drug_name"),
-        "drug_class": F.lower("drug_class"),
+        "drug_name": normalize_upper("drug_name"),
+        "drug_class": normalize_lower("drug_class"),
     }).withColumns(stamp_run(run_time, masked=False))
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import islice
 from urllib.parse import quote
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from custodia.functions.columns import ntz_literal, ts_path
 from custodia.operators import validation as ops
-from custodia.plans.common import run_time_or_now, table
+from custodia.plans.common import run_concurrently, run_time_or_now, table
 from custodia.plans.transforms import run_transform
 from custodia.session import run_folder
 from custodia.sinks.audit_log import AUDIT_ROW_DDL, append_audit, run_id
@@ -106,16 +105,6 @@ def snapshot_ts(folder: str) -> str | None:
     return found[-1] if found else None
 
 
-def run_concurrently(fn, items, max_parallel: int = 4) -> list:
-    """Apply ``fn`` to each item, running up to ``max_parallel`` Spark jobs
-    at once (the scheduler shares the cluster between them); results keep
-    the order of ``items``."""
-    if max_parallel <= 1 or len(items) <= 1:
-        return [fn(i) for i in items]
-    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
-        return list(pool.map(fn, items))
-
-
 def output_folder(key: str, when: datetime) -> str:
     """Where a raw file's output goes below its table: the snapshot's ts and a
     folder of its own, so that files of one snapshot can arrive at any time."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custodia.operators.zones import choose_snapshots
 from custodia.plans.common import run_time_or_now, table
-from custodia.plans.dispatch import run_concurrently
+from custodia.plans.common import run_concurrently
 from custodia.plans.transforms import run_transform
 from custodia.plans.zone import RAW_BUCKET
 

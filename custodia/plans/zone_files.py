@@ -1,30 +1,34 @@
 """Jobs over the raw zone's files themselves: validating, transforming and
 comparing snapshots, and ingesting JSON files.
 
-``zone_files`` holds ``bucket, key, content``.  Results go to one processed
-dataset per table, ``<root>/processed/<table>/<run>``, in folders by environment,
-domain and bucket; every row names its file, so files never overwrite each other.
+``zone_files`` holds ``bucket, key, content``.  Results go to the processed zone,
+``<root>/processed/<table>/<run>``.  Files with the same columns share a dataset there, so
+each is published with every column it has.  Its folders are by environment, domain and
+bucket, and every row names its file, so files never overwrite each other.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custodia.functions.columns import ntz_literal, ts_path
 from custodia.functions.keys import batch_key, is_parquet_key, key_domain, key_table, under_env
 from custodia.functions.masking import mask
 from custodia.operators.transforms import TRANSFORMS
 from custodia.operators.validation import release_batches, validation_report
-from custodia.plans.common import run_time_or_now, table
+from custodia.plans.common import run_concurrently, run_time_or_now, table
 from custodia.plans.feeds import claim_feed_summary
 from custodia.session import run_folder
 from custodia.sinks.audit_log import append_audit, run_id
 from custodia.sinks.files import write_json, write_parquet
-from custodia.sources.contents import profile_contents, read_claim_arrays, read_contents
+from custodia.sources.contents import SOURCE_COLUMNS, profile_contents, read_claim_arrays, read_contents, read_layout
 from custodia.specs import CLAIMS, DOMAIN_ROUTES, SPECS
 
 log = logging.getLogger(__name__)
@@ -54,22 +58,46 @@ def transform_error(allow_unknown: bool = False) -> Column:
                            F.concat(F.lit("columns missing: "), F.array_join(lacking, ", ")))
     if not allow_unknown:
         error = error.when(~F.col("table_name").isin(list(TRANSFORM_COLUMNS)), unknown)
-    return error.otherwise(F.col("type_error"))
+    return error.otherwise(F.col("layout_error"))
 
 
-def publish(files: DataFrame, root: str, run_time: datetime) -> None:
-    """Transform and write files given as ``env, domain, table_name, bucket, key, content``.
-    Files of tables without a transform are copied byte by byte."""
+def publish(files: DataFrame, root: str, run_time: datetime) -> dict[str, list[DataFrame]]:
+    """Transform and write files given as ``env, domain, table_name, bucket, key, layout,
+    content``, and return the published datasets of each table.
+
+    Contents are sorted into folders by table and layout first.  So each layout is read once,
+    by one Spark job, however many files there are.  Files of tables without a transform are
+    copied byte by byte.
+    """
     place = ["env", "domain", "bucket"]
-    sources = files.select(*place, "key", "table_name").distinct()
-    for name, transform in TRANSFORMS.items():
-        chosen = files.where(F.col("table_name") == name)
-        rows = transform(read_contents(chosen.dropDuplicates(["bucket", "key"]), SPECS[name]), run_time)
-        targets = sources.where(F.col("table_name") == name).drop("table_name")
-        rows.join(targets, ["bucket", "key"]).write.partitionBy(*place).parquet(
-            f"{root}/processed/{name}/{ts_path(run_time)}")
-    (files.where(~F.col("table_name").isin(list(TRANSFORMS))).write.partitionBy(*place)
+    spark, sorted_files = files.sparkSession, f"{root}/by_layout"
+    known = F.col("table_name").isin(list(TRANSFORMS))
+    files.where(known).withColumn("columns", F.sha2("layout", 256)).write.partitionBy("table_name", "columns").parquet(sorted_files)
+    (files.where(~known).drop("layout").write.partitionBy(*place)
      .parquet(f"{root}/processed/unchanged/{ts_path(run_time)}"))
+    fields = "env string, domain string, bucket string, key string, layout string, content binary, table_name string, columns string"
+    waiting = spark.read.schema(fields).parquet(sorted_files)
+
+    def one(group) -> tuple[str, DataFrame]:
+        name, columns, layout = group
+        chosen = waiting.where((F.col("table_name") == name) & (F.col("columns") == columns))
+        rows = TRANSFORMS[name](read_layout(chosen, T.StructType.fromJson(json.loads(layout))), run_time)
+        path = f"{root}/processed/{name}/{ts_path(run_time)}/columns={columns[:16]}"
+        rows.write.partitionBy(*place).parquet(path)
+        return name, spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+    groups = waiting.groupBy("table_name", "columns").agg(F.min("layout")).collect()
+    out: dict[str, list[DataFrame]] = {name: [] for name in TRANSFORMS}
+    for name, rows in run_concurrently(one, groups):
+        out[name].append(rows)
+    return out
+
+
+def _as_declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, found without case: NULL where absent or unfit."""
+    own = {name.lower() for name in rows.columns}
+    return rows.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) if f.name in own
+                         else F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def _audit(runs: DataFrame, root: str, run_time: datetime, *identity: str) -> None:
@@ -87,30 +115,31 @@ def _audit(runs: DataFrame, root: str, run_time: datetime, *identity: str) -> No
 
 
 def run_requests(requests: DataFrame, files: DataFrame, root: str, run_time: datetime,
-                 allow_unknown: bool = False) -> DataFrame:
+                 allow_unknown: bool = False) -> tuple[DataFrame, dict[str, list[DataFrame]]]:
     """Transform the requested files, publish and audit them, and return each
-    request's outcome.  A file that fails stops no other."""
+    request's outcome and what was published.  A file that fails stops no other."""
     wanted = requests.select("bucket", "key", "table_name").distinct()
     profiles = _saved(profile_contents(files.join(wanted, ["bucket", "key"])), f"{root}/profiles")
-    checked = profiles.select("bucket", "key", "table_name", "num_rows",
+    checked = profiles.select("bucket", "key", "table_name", "num_rows", "layout",
                               transform_error(allow_unknown).alias("error"), F.lit(True).alias("found"))
     runs = requests.join(checked, ["bucket", "key", "table_name"], "left").withColumn(
         "error", F.when(F.col("found").isNull(), "the file does not exist").otherwise(F.col("error")))
     runs = _saved(runs.withColumn("rows", F.when(F.col("error").isNull(), F.col("num_rows")).otherwise(0)),
                   f"{root}/runs")
-    good = runs.where("error IS NULL").select("env", "domain", "table_name", "bucket", "key").distinct()
-    publish(files.select("bucket", "key", "content").join(good, ["bucket", "key"]), root, run_time)
+    good = runs.where("error IS NULL").select("env", "domain", "table_name", "bucket", "key", "layout").distinct()
+    published = publish(files.select("bucket", "key", "content").join(good, ["bucket", "key"]), root, run_time)
     _audit(runs, root, run_time, "request_id")
-    return runs.select("request_id", "bucket", "key", "table_name",
-                       F.when(F.col("error").isNull(), "success").otherwise("failed").alias("status"),
-                       F.col("rows").alias("rows_read"), F.col("rows").alias("rows_written"),
-                       F.col("error").alias("error_message"))
+    outcomes = runs.select("request_id", "bucket", "key", "table_name",
+                           F.when(F.col("error").isNull(), "success").otherwise("failed").alias("status"),
+                           F.col("rows").alias("rows_read"), F.col("rows").alias("rows_written"),
+                           F.col("error").alias("error_message"))
+    return outcomes, published
 
 
 def run_transform_requests(spark: SparkSession, base_dir: str, allow_unknown: bool = False) -> DataFrame:
     """Work off the queue of transform requests."""
     return run_requests(table(spark, base_dir, "transform_requests"), table(spark, base_dir, "zone_files"),
-                        run_folder(spark, "transform_requests"), run_time_or_now(None), allow_unknown)
+                        run_folder(spark, "transform_requests"), run_time_or_now(None), allow_unknown)[0]
 
 
 def transform_location(files: DataFrame, bucket: str, key: str, domain: str, table_name: str, env: str,
@@ -119,7 +148,7 @@ def transform_location(files: DataFrame, bucket: str, key: str, domain: str, tab
     request = files.sparkSession.range(1).select(
         F.col("id").alias("request_id"), F.lit(bucket).alias("bucket"), F.lit(key).alias("key"),
         F.lit(domain).alias("domain"), F.lit(table_name).alias("table_name"), F.lit(env).alias("env"))
-    return run_requests(request, files, root, run_time_or_now(run_time))
+    return run_requests(request, files, root, run_time_or_now(run_time))[0]
 
 
 def transform_snapshot_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,11 +158,9 @@ def transform_snapshot_by_location(spark: SparkSession, base_dir: str) -> DataFr
                 .groupBy("bucket", "key", "table_name")
                 .agg(F.min_by(F.struct("request_id", "env", "domain"), "request_id").alias("r"))
                 .select("bucket", "key", "table_name", "r.*"))
-    run_requests(requests, table(spark, base_dir, "zone_files"), root, when)
-    empty = read_contents(table(spark, base_dir, "zone_files"), CLAIMS)
-    columns = TRANSFORMS["claims"](empty, when).schema
-    return (spark.read.schema(columns).parquet(f"{root}/processed/claims/{ts_path(when)}")
-            .select(columns.names))
+    _, published = run_requests(requests, table(spark, base_dir, "zone_files"), root, when)
+    declared = TRANSFORMS["claims"](read_contents(table(spark, base_dir, "zone_files"), CLAIMS), when)
+    return reduce(DataFrame.union, (_as_declared(rows, declared.schema) for rows in published["claims"]), declared.limit(0))
 
 
 def validate_zone_files(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -166,13 +193,42 @@ def process_arrived_files(spark: SparkSession, base_dir: str, env: str = "dev",
               .join(batches, ["bucket", "batch_key"]).withColumn("outcome", outcome)
               .withColumn("rows", F.when(F.col("outcome") == "published", F.col("num_rows")).otherwise(0)))
     judged = _saved(judged, f"{root}/outcomes")
-    released = judged.where("outcome = 'published'").select("bucket", "key")
+    released = judged.where("outcome = 'published'").select("bucket", "key", "layout").distinct()
     publish(files.select("env", "domain", "table_name", "bucket", "key", "content")
-            .join(released, ["bucket", "key"], "left_semi"), root, when)
+            .join(released, ["bucket", "key"]), root, when)
     _audit(judged.where("outcome IN ('published', 'failed')"), root, when)
     return judged.select("bucket", "key", "outcome", F.col("rows").alias("rows_published"))
 
 
+def column_contents(rows: DataFrame) -> DataFrame:
+    """Per file and column of a published dataset: non-NULL and distinct non-NULL values."""
+    names = [c for c in rows.columns if c not in SOURCE_COLUMNS]
+    value = lambda c: (F.to_json(F.struct(F.col(f"`{c}`"))) if isinstance(
+        rows.schema[c].dataType, (T.ArrayType, T.MapType, T.StructType)) else F.hex(f"`{c}`") if isinstance(
+        rows.schema[c].dataType, T.BinaryType) else F.col(f"`{c}`").cast("string"))
+    values = F.array(*(F.struct(F.lit(c.lower()).alias("column_name"), F.lit(n).alias("position"), F.when(
+        F.col(f"`{c}`").isNotNull(), value(c)).alias("value")) for n, c in enumerate(names)))
+    each = rows.select("bucket", "key", F.explode(values).alias("v")).groupBy("bucket", "key", "v").count()
+    filled = F.col("v.value").isNotNull()
+    return each.groupBy("bucket", "key", "v.column_name", "v.position").agg(
+        F.coalesce(F.sum(F.when(filled, F.col("count"))), F.lit(0)).alias("filled"), F.count(F.when(filled, 1)).alias("distinct_values"))
+
+
+def publish_evolved_files(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Transform claims files whose columns changed over time, publish each with every
+    column it has, and report what the published columns hold."""
+    root, when = root or run_folder(spark, "evolved_files"), run_time_or_now(None)
+    files = table(spark, base_dir, "evolved_files").withColumns(
+        {"env": F.substring_index("key", "/", 1), "domain": key_domain("key"), "table_name": F.lit("claims")})
+    profiles = _saved(profile_contents(files), f"{root}/profiles").withColumns({"error": transform_error(), "domain": key_domain("key")})
+    good = profiles.where("error IS NULL").select("bucket", "key", "layout").distinct()
+    published = publish(files.select("env", "domain", "table_name", "bucket", "key", "content")
+                        .join(good, ["bucket", "key"]), root, when)["claims"]
+    _audit(profiles.withColumn("rows", F.when(F.col("error").isNull(), F.col("num_rows")).otherwise(0)), root, when)
+    none = spark.createDataFrame([], "bucket string, key string, column_name string, position int, filled bigint, distinct_values bigint")
+    return reduce(DataFrame.union, map(column_contents, published), none)
+
+
 def claims_snapshot_changes(spark: SparkSession, base_dir: str, env: str = "dev") -> DataFrame:
     """Claims added, removed or changed from each full snapshot to the next.
 
@@ -184,7 +240,7 @@ def claims_snapshot_changes(spark: SparkSession, base_dir: str, env: str = "dev"
     files = table(spark, base_dir, "zone_files").withColumns({"ts": ts, "table_name": F.lit("claims")}).where("ts <> ''")
     profiles = _saved(profile_contents(files), f"{root}/profiles")
     complete = F.size(F.array_except(F.array(*map(F.lit, CLAIMS.column_names)), F.transform("column_names", F.lower))) == 0
-    usable = F.coalesce(F.col("read_error").isNull() & F.col("type_error").isNull() & complete, F.lit(False))
+    usable = F.coalesce(F.col("read_error").isNull() & complete, F.lit(False))
     whole = (profiles.groupBy("bucket", ts.alias("ts")).agg(F.bool_and(usable).alias("usable"))
              .where("usable").drop("usable"))
     rows = _saved(read_contents(files.join(whole, ["bucket", "ts"], "left_semi"), CLAIMS)

@@ -11,13 +11,18 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from custodia.sources.json_feed import CLAIM_FEED_SCHEMA
-from custodia.specs import SPECS, TableSpec
+from custodia.specs import TableSpec
 
 PROFILE_DDL = ("bucket string, key string, table_name string, size_bytes bigint, num_rows bigint, "
-               "column_names array<string>, read_error string, type_error string")
+               "column_names array<string>, read_error string, layout string, layout_error string")
+
+SOURCE_COLUMNS = ["env", "domain", "bucket", "key"]  # where a row comes from, beside its file's own columns
 
 _ARROW = {"string": pa.string(), "date": pa.date32(), "timestamp_ntz": pa.timestamp("us"),
           "double": pa.float64(), "int": pa.int32(), "bigint": pa.int64()}
@@ -29,37 +34,61 @@ def _arrow_type(name: str) -> pa.DataType:
     return _ARROW[name]
 
 
+def _fit(column: pa.Array, kind: pa.DataType) -> pa.Array:
+    """The column as ``kind``; values that do not fit are NULL."""
+    try:
+        return column.cast(kind, safe=False)
+    except pa.ArrowException:
+        values = []
+        for value in column:
+            try:
+                values.append(value.cast(kind).as_py())
+            except pa.ArrowException:
+                values.append(None)
+        return pa.array(values, kind)
+
+
 def _conform(batch: pa.RecordBatch, spec: TableSpec) -> list[pa.Array]:
     """The table's columns, found by name without case; absent ones are NULL."""
     at = {name.lower(): i for i, name in reversed(list(enumerate(batch.schema.names)))}
-    return [batch.column(at[c]).cast(_arrow_type(t), safe=False) if c in at
+    return [_fit(batch.column(at[c]), _arrow_type(t)) if c in at
             else pa.nulls(batch.num_rows, _arrow_type(t)) for c, t in spec.columns]
 
 
+def file_layout(schema: pa.Schema) -> T.StructType:
+    """A file's columns as Spark holds them; raises ValueError if it cannot."""
+    names = [name.lower() for name in schema.names]
+    clashing = {n for n in names if names.count(n) > 1} | set(names).intersection(SOURCE_COLUMNS)
+    if clashing:
+        raise ValueError(f"ambiguous column names: {', '.join(sorted(clashing))}")
+    wider = {pa.uint8(): pa.int16(), pa.uint16(): pa.int32(), pa.uint32(): pa.int64(), pa.uint64(): pa.decimal128(20, 0)}
+    fields = [pa.field(f.name, wider.get(f.type, f.type)) for f in schema]
+    try:
+        return from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)
+    except PySparkException as error:
+        raise ValueError(str(error)) from error
+
+
 def _profile(batches):
     schema = pa.schema([("bucket", pa.string()), ("key", pa.string()), ("table_name", pa.string()),
                         ("size_bytes", pa.int64()), ("num_rows", pa.int64()),
                         ("column_names", pa.list_(pa.string())), ("read_error", pa.string()),
-                        ("type_error", pa.string())])
+                        ("layout", pa.string()), ("layout_error", pa.string())])
     for files in batches:
         for i in range(files.num_rows):
             bucket, key, table, content = (files.column(c)[i] for c in range(4))
             row = {"bucket": bucket.as_py(), "key": key.as_py(), "table_name": table.as_py()}
-            spec = SPECS.get(row["table_name"])
             try:
                 if not content.is_valid or not len(content.as_buffer()):
                     raise ValueError("the file is empty")
                 row["size_bytes"] = len(content.as_buffer())
                 parquet = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-                count = 0
-                for batch in parquet.iter_batches():
-                    count += batch.num_rows
-                    if spec and "type_error" not in row:
-                        try:
-                            _conform(batch, spec)
-                        except pa.ArrowException as error:
-                            row["type_error"] = str(error)
+                count = sum(batch.num_rows for batch in parquet.iter_batches())
                 row |= {"num_rows": count, "column_names": parquet.schema_arrow.names}
+                try:
+                    row["layout"] = file_layout(parquet.schema_arrow).json()
+                except ValueError as error:
+                    row["layout_error"] = str(error)
             except (pa.ArrowException, OSError, ValueError) as error:
                 row["read_error"] = str(error) or type(error).__name__
             yield pa.RecordBatch.from_pylist([row], schema=schema)
@@ -69,7 +98,8 @@ def profile_contents(files: DataFrame) -> DataFrame:
     """Decode every page of the Parquet files in ``bucket, key, table_name, content``.
 
     An unreadable file, also an empty or NULL one, gets a ``read_error`` and no
-    profile.  ``type_error`` tells why values do not fit the table's types.
+    profile.  ``layout`` is the JSON of the file's own schema in Spark's types, or
+    ``layout_error`` tells why there is none.
     """
     return files.select("bucket", "key", "table_name", "content").mapInArrow(_profile, PROFILE_DDL)
 
@@ -85,11 +115,31 @@ def _rows(batches, spec: TableSpec):
 
 
 def read_contents(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows of Parquet files without errors, each with its bucket and key."""
+    """The rows of Parquet files without errors as the table declares them, each with
+    its bucket and key.  Values that do not fit their column's type are NULL."""
     ddl = "bucket string, key string, " + ", ".join(f"{c} {t}" for c, t in spec.columns)
     return files.select("bucket", "key", "content").mapInArrow(partial(_rows, spec=spec), ddl)
 
 
+def _own_rows(batches, schema: pa.Schema):
+    for files in batches:
+        for i in range(files.num_rows):
+            source = [files.column(c)[i].as_py() for c in range(len(SOURCE_COLUMNS))]
+            content = files.column(len(SOURCE_COLUMNS))[i].as_buffer()
+            for batch in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
+                columns = [pa.repeat(pa.scalar(v, pa.string()), batch.num_rows) for v in source]
+                columns += [c.cast(schema.field(len(columns) + n).type) for n, c in enumerate(batch.columns)]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def read_layout(files: DataFrame, layout: T.StructType) -> DataFrame:
+    """The rows of Parquet files that all have the schema ``layout``, with every column,
+    after ``SOURCE_COLUMNS``, which ``files`` has beside ``content``."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in SOURCE_COLUMNS] + layout.fields)
+    return files.select(*SOURCE_COLUMNS, "content").mapInArrow(
+        partial(_own_rows, schema=to_arrow_schema(schema)), schema)
+
+
 def _not_json(text: str):
     raise ValueError(f"{text} is not JSON")
 

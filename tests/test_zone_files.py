@@ -119,3 +119,29 @@ def test_damaged_json_files_are_set_aside(spark, workdir):
     assert [(r.record_no, r.claimant_name, r.ssn_last4, r.amount_claimed) for r in rows] == [
         (0, "dc937b598926", None, 5.0), (1, None, "2d711642b726", None)]
     assert spark.read.parquet(f"{workdir}/out/rejected").count() == 5
+
+
+def test_files_keep_all_their_columns_and_unfit_values_are_null(spark, workdir):
+    """Amounts and dates as text, as a hand-made export could hold them, and columns that no table declares."""
+    odd = claims_file(["a", "b"], amount_claimed=["n/a", "20000.5"], claim_date=["2024-02-03", "3 Feb"], photos=[[1, 1], None],
+                      note=["same", "same"])
+    upper = pq.read_table(io.BytesIO(claims_file(["c"])))
+    out = io.BytesIO()
+    pq.write_table(upper.rename_columns([c.upper() for c in upper.column_names]), out)
+    base = zone(workdir, [("one", key("a"), odd), ("one", key("b"), out.getvalue()), ("one", key("c"), odd[:-30]),
+                          ("two", key("a"), claims_file(["d"], ssn_last4=None))], [("one", key("a"), "claims"), ("one", key("b"), "claims")])
+    assert [r.status for r in zone_files.run_transform_requests(spark, base).collect()] == ["success", "success"]
+    rows = {r.claim_id: r for r in zone_files.transform_snapshot_by_location(spark, base).collect()}
+    assert [(rows[i].amount_claimed, rows[i].is_high_value, rows[i].claim_year) for i in "abc"] == [
+        (None, False, 2024), (20000.5, True, None), (12000.5, True, 2024)]
+
+    spark.read.parquet(f"{base}/zone_files.parquet").write.parquet(f"{base}/evolved_files.parquet")
+    report = zone_files.publish_evolved_files(spark, base, f"{workdir}/out").collect()
+    found = {(r.bucket, r.key[-9], r.column_name): (r.position, r.filled, r.distinct_values) for r in report}
+    assert {k[:2] for k in found} == {("one", "a"), ("one", "b")}
+    assert [found["one", "a", c][1:] for c in ("photos", "note", "amount_claimed", "claim_date", "claim_year", "ssn_last4")] == [
+        (1, 1), (2, 1), (1, 1), (2, 2), (1, 1), (2, 1)]
+    names = [c for _, _, c in sorted((v[0], *k[1:]) for k, v in found.items() if k[1] == "a")]
+    assert names[-6:] == ["note", "claim_year", "claim_month", "is_high_value", "processed_at", "pii_masked"]
+    audit = spark.read.parquet(f"{workdir}/out/audit").groupBy("status").count().collect()
+    assert {r[0]: r[1] for r in audit} == {"success": 2, "failed": 2}
