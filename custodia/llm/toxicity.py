@@ -40,10 +40,16 @@ _PARAMETERS = dict(window_log=18, hash_log=16, chain_log=16, search_log=5, min_m
                    write_dict_id=False)
 
 
+def _portions(texts: list[str]) -> Iterator[pa.Array]:
+    """The texts as columns of up to 500 KB, so that fitting takes little memory."""
+    for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])], 0, 500_000):
+        yield batch.column(0)
+
+
 def _buffers(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The texts in lower case as a few byte buffers, with the offsets of each."""
-    for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])], 0, 500_000):
-        data, offsets = text_buffer(batch.column(0))
+    for column in _portions(texts):
+        data, offsets = text_buffer(column)
         if len(data) >= PIECE:
             yield _LOWER[data], offsets
 
@@ -65,12 +71,12 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def count_pieces(texts: list[str]) -> np.ndarray:
     """In how many texts each piece occurs."""
-    out = np.zeros(1 << PIECE_BITS, np.int32)
+    out = np.zeros(1 << PIECE_BITS, np.min_scalar_type(FOLDS * len(texts)))
     for data, offsets in _buffers(texts):
         piece, text, whole = _pieces(data, offsets)
         once = np.unique(text[whole] << PIECE_BITS | piece[whole])
         found, n = np.unique(once & ((1 << PIECE_BITS) - 1), return_counts=True)
-        out[found] += n.astype(np.int32)
+        out[found] += n.astype(out.dtype)
     return out
 
 
@@ -78,8 +84,9 @@ def typical(own: np.ndarray, other: np.ndarray, n_own: int, n_other: int, least:
     """By how many standard errors each piece stands out in one kind of text; 0 if by less than ``least``."""
     out = np.zeros(len(own), np.float32)
     found = np.flatnonzero(own >= 3)
-    a, b = own[found] / n_own, other[found] / n_other
-    share = (own[found] + other[found]) / (n_own + n_other)
+    mine, theirs = own[found].astype(float), other[found].astype(float)
+    a, b = mine / n_own, theirs / n_other
+    share = (mine + theirs) / (n_own + n_other)
     error = np.sqrt(share * (1 - share) * (1 / n_own + 1 / n_other))
     stands_out = (a - b) / np.maximum(error, 1e-9)
     out[found] = np.where((a >= 3 * b) & (stands_out >= least), stands_out, 0)
@@ -183,7 +190,7 @@ def fit(toxic: list[str], ordinary: list[str]) -> Model:
             continue
         seen = Model(*build_dictionaries(*rest, *(sum(c) - c[k] for c in counts), DISTINCT), np.zeros(0))
         for label, kind in ((1.0, parts[0]), (0.0, parts[1])):
-            x.append(evidence(pa.array(kind[k], pa.string()), seen))
+            x += [evidence(column, seen) for column in _portions(kind[k])]
             y.append(np.full(len(kind[k]), label))
     # Errors shrink as the sample grows, so the same pieces stand out by more of them.
     distinct = DISTINCT * (FOLDS / (FOLDS - 1)) ** 0.5
