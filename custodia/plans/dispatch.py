@@ -10,27 +10,32 @@ log is reported but does not stop the job.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import re
 from collections.abc import Callable
 from datetime import datetime
 from itertools import islice
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custodia.functions.columns import ntz_literal, ts_path
 from custodia.operators import validation as ops
+from custodia.operators.transforms import transform_by_table
 from custodia.plans.common import run_concurrently, run_time_or_now, table
-from custodia.plans.transforms import run_transform
 from custodia.session import run_folder
 from custodia.sinks.audit_log import AUDIT_ROW_DDL, append_audit, run_id
-from custodia.sinks.files import append_parquet
+from custodia.sinks.files import append_parquet, observed
+from custodia.sources.zone import file_layouts
 from custodia.specs import SPECS
 
 log = logging.getLogger(__name__)
 
+FILES_AT_ONCE = 10_000  # requested files whose paths the driver holds at a time
+
 DISPATCH_COLUMNS = ["notice_id", "bucket", "key", "domain", "table_name",
                     "pipeline_name", "source_table", "status"]
 
@@ -105,12 +110,39 @@ def snapshot_ts(folder: str) -> str | None:
     return found[-1] if found else None
 
 
-def output_folder(key: str, when: datetime) -> str:
-    """Where a raw file's output goes below its table: the snapshot's ts and a
-    folder of its own, so that files of one snapshot can arrive at any time."""
+def output_place(key: str, when: datetime) -> tuple[str, str]:
+    """The snapshot's ts and the file's name in it, which place a raw file's output."""
     ts = snapshot_ts(key) or ts_path(when)
-    name = key.split(f"{ts}/")[-1].rstrip("/").replace("/", "_")
-    return f"{ts}/file={quote(name, safe='')}"
+    return ts, key.split(f"{ts}/")[-1].rstrip("/")
+
+
+PLACE = ["bucket", "env", "domain", "ts", "file"]
+
+
+def _bare(path: Column) -> Column:
+    """A path without its scheme, to compare those that Spark reports with those it was given."""
+    return F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:/*|^/+", "")
+
+
+def transform_files(spark: SparkSession, files: list[dict], table_name: str, layout: str, folders: bool,
+                    processed_root: str, when: datetime) -> None:
+    """Transform raw files that have the same columns, or ``folders`` of part files, in one Spark job.
+
+    Each row keeps the place of its file.  The output is partitioned by it, and writing
+    replaces only the partitions of these files.
+    """
+    places = spark.createDataFrame([(f["source"], *(f[c] for c in PLACE)) for f in files],
+                                   "source string, " + ", ".join(f"{c} string" for c in PLACE))
+    rows = spark.read.schema(T.StructType.fromJson(json.loads(layout))).parquet(*(f["source"] for f in files))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rows = (rows.withColumn("_at", _bare(F.regexp_replace(path, "/[^/]*$", "") if folders else path))
+            .join(F.broadcast(places.withColumn("_at", _bare(F.col("source"))).drop("source")), "_at").drop("_at"))
+    counted, written = observed(transform_by_table(rows, table_name, when), "written")
+    counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PLACE).parquet(
+        f"{processed_root.rstrip('/')}/{table_name}/columns={hashlib.sha256(layout.encode()).hexdigest()[:16]}")
+    found, expected = int(written.get.get("rows", 0)), sum(f["rows"] for f in files)
+    if found != expected:
+        raise RuntimeError(f"{table_name}: {expected} rows in the files, but {found} written")
 
 
 def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root: str,
@@ -119,43 +151,55 @@ def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root:
                              allow_unknown: bool = False) -> dict[str, int]:
     """Transform exactly the requested raw files and count the outcomes.
 
-    Each file is read from ``<raw_root>/<bucket>/<key>`` and written below
-    ``<processed_root>/<bucket>/<env>/<domain>/<table>/<ts>/``, in a folder of
-    its own.  Its neighbours in the raw zone are not touched, and running a
-    request again overwrites only its own output.  A table without a contract
-    has no known personal fields to mask, so it fails unless
-    ``allow_unknown`` is set.
+    Files are read from ``<raw_root>/<bucket>/<key>``.  All files of a table that have the
+    same columns are one Spark job, which writes them to ``<processed_root>/<table>``,
+    partitioned by bucket, env, domain, ts and file.  So neighbours in the raw zone are not
+    touched, and running a request again replaces only its own output.  If a job fails, its
+    files are tried in halves until the damaged ones are alone.  A table without a contract
+    has no known personal fields to mask, so it fails unless ``allow_unknown`` is set.
 
-    Requests are taken in groups of a few per job slot, so the queue may be of
-    any length.  Each run is audited ``success`` or ``failed``.
+    Requests are taken in groups of up to ``FILES_AT_ONCE``, so the queue may be of any
+    length.  Each file's run is audited ``success`` or ``failed``.
     """
     when = run_time_or_now(run_time)
-    files = requests.select("bucket", "domain", "table_name", "env", "key").distinct().toLocalIterator()
-
-    def transform_file(f):
-        source = f"{raw_root.rstrip('/')}/{f['bucket']}/{f['key']}"
-        pipeline = f"transform_{f['domain']}_{f['table_name']}"
-        try:
-            if f["table_name"] not in SPECS and not allow_unknown:
-                raise ValueError(f"no contract for table {f['table_name']}, so nothing would be masked")
-            run = run_transform(spark.read.parquet(source), f["table_name"], f["domain"],
-                                f"{processed_root.rstrip('/')}/{f['bucket']}", f["env"], when,
-                                folder_ts=output_folder(f["key"], when))
-            return pipeline, source, run.output_path, run.rows_out, "success", None
-        except Exception as exc:
-            return pipeline, source, None, None, "failed", str(exc)
-
+    queue = requests.select("bucket", "domain", "table_name", "env", "key").distinct().toLocalIterator()
     outcomes: dict[str, int] = {}
-    stamp = when.replace(tzinfo=None)
-    while group := list(islice(files, 8 * max_parallel)):
-        results = run_concurrently(transform_file, group, max_parallel)
+    while group := [r.asDict() for r in islice(queue, FILES_AT_ONCE)]:
+        for f in group:
+            f["source"] = f"{raw_root.rstrip('/')}/{f['bucket']}/{f['key']}"
+            f["ts"], f["file"] = output_place(f["key"], when)
+        listed = spark.createDataFrame([(n, f["source"]) for n, f in enumerate(group)], "n int, path string")
+        alike: dict[tuple[str, str, bool], list[dict]] = {}
+        for found in file_layouts(listed).collect():
+            f = group[found["n"]]
+            f["rows"], f["error"] = found["num_rows"], found["error"]
+            if f["table_name"] not in SPECS and not allow_unknown:
+                f["error"] = f"no contract for table {f['table_name']}, so nothing would be masked"
+            if f["error"] is None:
+                alike.setdefault((f["table_name"], found["layout"], found["is_folder"]), []).append(f)
+
+        def transform(job) -> None:
+            kind, files = job
+            try:
+                transform_files(spark, files, *kind, processed_root, when)
+            except Exception as exc:
+                if len(files) == 1:
+                    files[0]["error"] = str(exc)
+                    return
+                half = len(files) // 2
+                transform((kind, files[:half]))
+                transform((kind, files[half:]))
+
+        run_concurrently(transform, list(alike.items()), max_parallel)
+        stamp = when.replace(tzinfo=None)
         rows = spark.createDataFrame(
-            [(p, s, t, c, st, stamp, stamp, e) for p, s, t, c, st, e in results],
-            AUDIT_ROW_DDL)
+            [(f"transform_{f['domain']}_{f['table_name']}", f["source"],
+              None if f["error"] else f"{processed_root.rstrip('/')}/{f['table_name']}", None if f["error"] else f["rows"],
+              "failed" if f["error"] else "success", stamp, stamp, f["error"]) for f in group], AUDIT_ROW_DDL)
         # A file's transform is one run however often it is replayed: its
-        # output folder is fixed by its key, and so is its run id.
-        rows = rows.withColumn("run_id", run_id(F.col("pipeline_name"), F.col("source_table")))
-        append_audit(spark, rows, audit_path)
-        for result in results:
-            outcomes[result[4]] = outcomes.get(result[4], 0) + 1
+        # output is placed by its key, and so is its run id.
+        append_audit(spark, rows.withColumn("run_id", run_id(F.col("pipeline_name"), F.col("source_table"))), audit_path)
+        for f in group:
+            state = "failed" if f["error"] else "success"
+            outcomes[state] = outcomes.get(state, 0) + 1
     return outcomes

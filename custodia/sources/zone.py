@@ -7,10 +7,14 @@ never read.  Spark's ``binaryFile`` source does not list zero-byte files.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.functions.columns import utc_wall_clock
+from custodia.sources.contents import file_layout
 
 
 def list_zone_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
@@ -92,3 +96,37 @@ def profile_files(files: DataFrame, full_read: bool = True,
     tasks = num_tasks or files.sparkSession.sparkContext.defaultParallelism
     spread = files.select("bucket", "key", "path").repartition(tasks)
     return spread.mapInPandas(_profile_batches(full_read), PROFILE_DDL)
+
+
+def _layouts(batches):
+    for batch in batches:
+        out = []
+        for n, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            found = {"n": n, "num_rows": 0}
+            try:
+                filesystem, place = fs.FileSystem.from_uri(path)
+                parts = [place]
+                found["is_folder"] = filesystem.get_file_info(place).type == fs.FileType.Directory
+                if found["is_folder"]:
+                    parts = sorted(f.path for f in filesystem.get_file_info(fs.FileSelector(place)) if f.path.endswith(".parquet"))
+                layouts = set()
+                for part in parts:
+                    with filesystem.open_input_file(part) as handle:
+                        footer = pq.ParquetFile(handle)
+                        found["num_rows"] += footer.metadata.num_rows
+                        layouts.add(file_layout(footer.schema_arrow).json())
+                if len(layouts) != 1:
+                    raise ValueError(f"{len(parts)} part files with {len(layouts)} sets of columns")
+                found["layout"] = layouts.pop()
+            except (pa.ArrowException, OSError, ValueError) as error:
+                found["error"] = str(error) or type(error).__name__
+            out.append(found)
+        yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
+            ("n", pa.int32()), ("num_rows", pa.int64()), ("is_folder", pa.bool_()), ("layout", pa.string()), ("error", pa.string())]))
+
+
+def file_layouts(files: DataFrame) -> DataFrame:
+    """``n, num_rows, is_folder, layout, error`` of Parquet files or folders of part files, given as
+    ``n, path``, from their footers.  ``layout`` is the JSON of their schema in Spark's types."""
+    spread = files.select("n", "path").repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(_layouts, "n int, num_rows bigint, is_folder boolean, layout string, error string")

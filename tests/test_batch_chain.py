@@ -34,7 +34,7 @@ def test_extract_profile_route_transform(spark, workdir):
     routed = route_objects(profiles).withColumn("env", F.lit("dev"))
     results = run_requested_transforms(spark, routed, workdir, f"{workdir}/processed", f"{workdir}/audit", RUN)
     assert results == {"success": files.count()}
-    out = spark.read.parquet(f"{workdir}/processed/raw/dev/insurance/claims/2025/06/07/080910/")
+    out = spark.read.parquet(f"{workdir}/processed/claims").where("bucket = 'raw' AND ts = '2025/06/07/080910'")
     assert out.count() == sources["claims"].count()
     assert "claim_year" in out.columns
     statuses = sorted(r.status for r in read_audit(spark, f"{workdir}/audit").collect())

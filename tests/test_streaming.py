@@ -107,7 +107,7 @@ def test_dispatch_stream_transforms_released_snapshots_once(spark, workdir):
         by_status.setdefault(r.status, []).append(r)
     assert len(by_status["triggered"]) == len(claim_keys)
     assert sum(r.records_extracted for r in by_status["success"]) == 6
-    out = spark.read.parquet(f"{workdir}/processed/raw/dev/insurance/claims/2024/01/01/000000/")
+    out = spark.read.parquet(f"{workdir}/processed/claims").where("bucket = 'raw' AND ts = '2024/01/01/000000'")
     assert out.count() == 6 and out.where("is_high_value").count() == 6
     assert out.where(F.col("claimant_name").startswith("Person")).count() == 0
 
@@ -181,11 +181,12 @@ def test_only_requested_files_of_known_tables_are_transformed(spark, workdir):
         workdir, f"{workdir}/processed", f"{workdir}/audit")
     backup = ("raw", "dev/insurance/claims_backup/2024/05/05/000000/b.parquet")
     assert ask(("raw", f"{folder}/a.parquet"), ("archive", f"{folder}/a.parquet"), backup) == {"success": 2, "failed": 1}
-    rows_in = lambda bucket: spark.read.parquet(f"{workdir}/processed/{bucket}/{folder}/").count()
+    rows_in = lambda bucket: spark.read.parquet(f"{workdir}/processed/claims").where(
+        (F.col("bucket") == bucket) & (F.col("ts") == folder[-17:])).count()
     assert (rows_in("raw"), rows_in("archive")) == (1, 8)
     assert ask(("raw", f"{folder}/later.parquet")) == {"success": 1}
     assert rows_in("raw") == 5
-    assert not os.path.exists(f"{workdir}/processed/raw/dev/insurance/claims_backup")
+    assert not os.path.exists(f"{workdir}/processed/claims_backup")
 
 
 def test_an_object_seen_twice_keeps_its_earliest_time(spark, workdir):
@@ -195,3 +196,28 @@ def test_an_object_seen_twice_keeps_its_earliest_time(spark, workdir):
     rows.write.parquet(landing)
     _run_arrivals(spark, landing, sink, ckpt, rows.schema)
     assert [r.last_modified for r in read_arrivals(spark, sink).collect()] == [datetime(2024, 1, 1)]
+
+
+def test_many_files_are_one_job_and_a_damaged_one_fails_alone(spark, workdir):
+    from custodia.plans.dispatch import run_requested_transforms
+    folder = f"{workdir}/raw/dev/insurance/claims/2024/05/05/000000"
+    spark.createDataFrame(_claims_rows(12), CLAIMS.schema).repartition(12).write.parquet(folder)
+    names = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    rows = [("raw", f"dev/insurance/claims/2024/05/05/000000/{name}", "insurance", "claims", "dev") for name in names]
+
+    def jobs(count):
+        group = f"transform {count} {os.path.basename(workdir)} {len(os.listdir(workdir))}"
+        spark.sparkContext.setJobGroup(group, group)
+        requests = spark.createDataFrame(rows[:count], "bucket string, key string, domain string, table_name string, env string")
+        states = run_requested_transforms(spark, requests, workdir, f"{workdir}/out{count}", f"{workdir}/audit{count}", max_parallel=1)
+        return states, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    (few, jobs_for_few), (many, jobs_for_many) = jobs(2), jobs(len(rows))
+    assert (few, many) == ({"success": 2}, {"success": len(rows)}) and jobs_for_many <= jobs_for_few + 1
+    written = spark.read.parquet(f"{workdir}/out{len(rows)}/claims").count()
+    with open(f"{folder}/{names[3]}", "r+b") as damaged:   # deliberately corrupted pages behind a sound footer
+        damaged.seek(4)
+        damaged.write(b"\xff" * 200)
+    states, _ = jobs(len(rows))
+    assert states == {"success": len(rows) - 1, "failed": 1}
+    assert spark.read.parquet(f"{workdir}/out{len(rows)}/claims").count() == written == 12
