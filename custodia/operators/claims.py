@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from custodia.functions.columns import HIGH_VALUE_LIMIT, threshold_flag
 from custodia.functions.masking import mask
 from custodia.operators.sequences import lead_in_group
-from custodia.operators.versions import LOAD_ORDER, current_claims, current_policies, latest_per_key
+from custodia.operators.versions import CLAIM_VERSION_ORDER, LOAD_ORDER, current_claims, current_policies, latest_per_key
 from custodia.specs import CLAIMS
 
 EXPOSURE_TYPE = "decimal(22,2)"
@@ -150,3 +150,18 @@ def claims_history(claim_loads: DataFrame) -> DataFrame:
     return timed.select(*columns, F.col("updated_at").alias("valid_from"),
                         F.col("next_updated_at").alias("valid_to"),
                         F.col("next_updated_at").isNull().alias("is_current"))
+
+
+def claims_with_policy_at_filing(claim_loads: DataFrame, policy_loads: DataFrame) -> DataFrame:
+    """Each current claim with the policy terms that were on record when it was filed.
+
+    The versions of a policy are gathered in one row first.  A claim then picks its own among
+    them, so the join gives one row per claim, however many claims a policy has.
+    """
+    current = latest_per_key(claim_loads, "claim_id", CLAIM_VERSION_ORDER, ["claim_id", "policy_number", "created_at"])
+    versions = policy_loads.groupBy("policy_number").agg(F.collect_set(F.struct(
+        "loaded_at", "load_id", "line_no", "status", "end_date", "coverage_limit")).alias("versions"))
+    terms = F.array_max(F.filter("versions", lambda v: v["loaded_at"] <= F.col("created_at")))
+    return current.join(versions, "policy_number", "left").withColumn("terms", terms).select(
+        "claim_id", "policy_number", F.col("created_at").alias("filed_at"), F.col("terms.status").alias("policy_status"),
+        F.col("terms.end_date").alias("policy_end"), "terms.coverage_limit", F.col("terms.loaded_at").alias("on_record_since"))

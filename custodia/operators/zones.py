@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from custodia.functions.columns import size_kb, ts_path
 from custodia.functions.keys import (
-    is_parquet_key, key_domain, key_table, processed_bucket,
+    is_parquet_key, key_domain, key_table, processed_bucket, under_env,
 )
 
 # <env>/<domain>/<table>/<yyyy>/<MM>/<dd>/<HHmmss>/<file>.parquet, time segments all digits
@@ -87,3 +87,19 @@ def choose_snapshots(objects: DataFrame, pairs: Sequence[tuple[str, str]], bucke
             .select("bucket", "key", "domain", "table_name", "snapshot_ts",
                     F.concat(F.lit(f"{env}/"), "domain", F.lit("/"), "table_name",
                              F.lit(f"/{ts}/")).alias("output_path")))
+
+
+def reconcile_listing(files: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each file that is stored or requested, with its size, its number of transform
+    requests and a finding: 'gone', 'repeated', 'missed' or 'ok'.
+
+    Requests are counted per file first, so a file requested very often is one row.
+    """
+    listed = files.groupBy("bucket", "key").agg(F.max(F.octet_length("content")).cast("long").alias("size_bytes"),
+                                                F.lit(True).alias("stored"))
+    asked = requests.groupBy("bucket", "key").agg(F.count(F.lit(1)).alias("requests"))
+    count = F.coalesce("requests", F.lit(0))
+    finding = (F.when(F.col("stored").isNull(), "gone").when(count > 1, "repeated")
+               .when((count == 0) & under_env("key", "dev") & is_parquet_key("key"), "missed").otherwise("ok"))
+    return listed.join(asked, ["bucket", "key"], "full").select(
+        "bucket", "key", "size_bytes", count.alias("requests"), finding.alias("finding"))

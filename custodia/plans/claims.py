@@ -187,3 +187,19 @@ CLAIMS_HISTORY_SQL = """WITH versions AS (
 SELECT * EXCLUDE (updated_at, load_id, line_no, loaded_at), updated_at AS valid_from,
        lead(updated_at) OVER w AS valid_to, lead(claim_id) OVER w IS NULL AS is_current
 FROM versions WINDOW w AS (PARTITION BY claim_id ORDER BY updated_at NULLS FIRST)"""
+
+
+def claims_with_policy_at_filing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each current claim with the policy terms on record when it was filed, to find claims on
+    policies then lapsed, unknown or with other cover."""
+    return ops.claims_with_policy_at_filing(table(spark, base_dir, "claim_loads"), table(spark, base_dir, "policy_loads"))
+
+
+CLAIMS_WITH_POLICY_AT_FILING_SQL = """
+WITH current_rows AS (
+    SELECT claim_id, policy_number, created_at FROM claim_loads
+    QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY updated_at DESC NULLS LAST, load_id DESC, line_no DESC) = 1)
+SELECT c.claim_id, c.policy_number, c.created_at AS filed_at, p.status AS policy_status, p.end_date AS policy_end,
+       p.coverage_limit, p.loaded_at AS on_record_since
+FROM current_rows c LEFT JOIN policy_loads p ON p.policy_number = c.policy_number AND p.loaded_at <= c.created_at
+QUALIFY row_number() OVER (PARTITION BY c.claim_id ORDER BY p.loaded_at DESC NULLS LAST, p.load_id DESC, p.line_no DESC) = 1"""

@@ -198,3 +198,17 @@ SELECT notice_id, bucket, key, {key_segment_sql(1)} AS domain, {key_segment_sql(
        'glue_trigger_' || {key_segment_sql(1)} || '_' || {key_segment_sql(2)} AS pipeline_name,
        's3://' || bucket || '/' || key AS source_table, 'triggered' AS status
 FROM gated WHERE released AND {key_segment_sql(1)} IN ('insurance', 'pharma')"""
+
+
+def reconcile_zone_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files of the raw zone never requested for a transform, requested more than once, or gone."""
+    return zops.reconcile_listing(table(spark, base_dir, "zone_files"), table(spark, base_dir, "transform_requests"))
+
+
+RECONCILE_ZONE_LISTING_SQL = """
+WITH stored AS (SELECT bucket, key, max(octet_length(content)) AS size_bytes, true AS stored FROM zone_files GROUP BY ALL),
+asked AS (SELECT bucket, key, count(*) AS n FROM transform_requests GROUP BY ALL)
+SELECT bucket, key, CAST(size_bytes AS BIGINT) AS size_bytes, coalesce(n, 0) AS requests,
+       CASE WHEN stored IS NULL THEN 'gone' WHEN n > 1 THEN 'repeated'
+            WHEN n IS NULL AND key LIKE 'dev/%' AND key LIKE '%.parquet' THEN 'missed' ELSE 'ok' END AS finding
+FROM stored FULL JOIN asked USING (bucket, key)"""

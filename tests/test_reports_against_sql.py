@@ -35,6 +35,8 @@ CASES = [
     (events.events_unknown_ndc, events.EVENTS_UNKNOWN_NDC_SQL),
     (events.top_drugs_by_severe_events, events.TOP_DRUGS_BY_SEVERE_EVENTS_SQL),
     (claims.claims_history, claims.CLAIMS_HISTORY_SQL),
+    (claims.claims_with_policy_at_filing, claims.CLAIMS_WITH_POLICY_AT_FILING_SQL),
+    (zone.reconcile_zone_listing, zone.RECONCILE_ZONE_LISTING_SQL),
     (events.events_by_country, events.EVENTS_BY_COUNTRY_SQL),
     (events.drug_event_disproportionality, events.DRUG_EVENT_DISPROPORTIONALITY_SQL),
     (events.events_by_comedication, events.EVENTS_BY_COMEDICATION_SQL),
