@@ -135,3 +135,24 @@ def events_by_comedication(ae_feed: DataFrame) -> DataFrame:
     return (taken.groupBy("drug_name", "medication", "event_id").agg(F.max(severe).alias("severe"))
             .groupBy("drug_name", "medication")
             .agg(F.count(F.lit(1)).alias("events"), F.count_if("severe").alias("severe_events")))
+
+
+def link_duplicate_reports(ae_reports: DataFrame, days: int = 1) -> DataFrame:
+    """Cases of events that agree in drug, kind of event, age group and gender and were reported
+    at most ``days`` apart, directly or through others.
+
+    Events are first counted per day.  Cases are runs of these days, so what is sorted per group
+    is bounded by the calendar, also where one drug has most of the events.
+    """
+    alike = ["drug_name", "adverse_event_type", "patient_age_group", "patient_gender"]
+    events = (current_events(ae_reports, ["event_id", "report_date", *alike])
+              .select("event_id", "report_date", *(normalize_upper(c, trim=True).alias(c) for c in alike))
+              .dropna(subset=["report_date", *alike]))
+    by_day = Window.partitionBy(*alike).orderBy("report_date")
+    starts = F.coalesce(F.date_diff("report_date", F.lag("report_date").over(by_day)) > days, F.lit(True))
+    case = Window.partitionBy(*alike, "run")
+    cases = (events.groupBy(*alike, "report_date").agg(F.min("event_id").alias("first_id"), F.count(F.lit(1)).alias("events"))
+             .withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(by_day))
+             .select(*alike, "report_date", F.min("first_id").over(case).alias("case_id"),
+                     F.sum("events").over(case).alias("case_events")).where("case_events > 1"))
+    return events.join(cases, [*alike, "report_date"]).select("event_id", "case_id", "case_events")

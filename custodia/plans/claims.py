@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodia.operators import claims as ops
+from custodia.operators.reserves import claim_reserves
 from custodia.operators.versions import CLAIM_VERSION_ORDER, merge_latest
 from custodia.plans.common import table
 from custodia.session import run_folder
@@ -203,3 +204,38 @@ SELECT c.claim_id, c.policy_number, c.created_at AS filed_at, p.status AS policy
        p.coverage_limit, p.loaded_at AS on_record_since
 FROM current_rows c LEFT JOIN policy_loads p ON p.policy_number = c.policy_number AND p.loaded_at <= c.created_at
 QUALIFY row_number() OVER (PARTITION BY c.claim_id ORDER BY p.loaded_at DESC NULLS LAST, p.load_id DESC, p.line_no DESC) = 1"""
+
+
+def estimate_claim_reserves(spark: SparkSession, base_dir: str, year: int = 2025, quarter: int = 4) -> DataFrame:
+    """How much will still be approved on claims already made, per quarter of the claim date."""
+    return claim_reserves(table(spark, base_dir, "claim_loads"), year, quarter)
+
+
+# Valued at the end of 2025.
+ESTIMATE_CLAIM_RESERVES_SQL = """
+WITH valued AS (
+    SELECT claim_id, date_trunc('quarter', claim_date) AS origin,
+           date_diff('quarter', claim_date, DATE '2025-10-01') AS age
+    FROM (SELECT * FROM claim_loads WHERE updated_at IS NULL OR updated_at < TIMESTAMP '2026-01-01'
+          QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY updated_at DESC NULLS LAST, load_id DESC, line_no DESC) = 1)
+    WHERE claim_date < DATE '2026-01-01'),
+ages AS (SELECT *, unnest(range(age + 1)) AS k FROM valued),
+standing AS (
+    SELECT a.origin, a.age, a.k, coalesce(c.amount_approved, 0) AS amount
+    FROM ages a JOIN claim_loads c ON c.claim_id = a.claim_id
+     AND (c.updated_at IS NULL OR c.updated_at < a.origin + to_months(CAST(3 * (a.k + 1) AS INTEGER)))
+    QUALIFY row_number() OVER (PARTITION BY a.claim_id, a.k ORDER BY c.updated_at DESC NULLS LAST, c.load_id DESC, c.line_no DESC) = 1),
+factors AS (
+    SELECT n.k, coalesce(sum(amount) FILTER (WHERE s.k = n.k + 1) / nullif(sum(amount) FILTER (WHERE s.k = n.k), 0),
+                         CASE WHEN sum(amount) FILTER (WHERE s.k = n.k) > 0 THEN 0 ELSE 1 END) AS factor
+    FROM (SELECT DISTINCT k FROM ages) n JOIN standing s ON s.age > n.k AND s.k IN (n.k, n.k + 1) GROUP BY n.k),
+origins AS (
+    SELECT v.origin, v.age, count(*) AS claims,
+           coalesce((SELECT sum(amount) FROM standing s WHERE s.origin = v.origin AND s.k = v.age), 0) AS approved
+    FROM valued v GROUP BY v.origin, v.age),
+estimated AS (
+    SELECT *, CAST(approved AS DOUBLE) * coalesce((SELECT product(factor) FROM factors f WHERE f.k >= o.age), 1) AS ultimate
+    FROM origins o)
+SELECT CAST(origin AS DATE) AS origin_quarter, claims, approved AS approved_amount, ultimate AS ultimate_amount,
+       round(ultimate - CAST(approved AS DOUBLE), 2) AS reserve
+FROM estimated"""

@@ -144,3 +144,20 @@ EVENTS_BY_COMEDICATION_SQL = """WITH taken AS (
 SELECT drug_name, medication, count(DISTINCT event_id) AS events,
        count(DISTINCT event_id) FILTER (WHERE severity = 'severe') AS severe_events
 FROM taken WHERE drug_name IS NOT NULL AND medication IS NOT NULL GROUP BY ALL"""
+
+
+def link_duplicate_reports(spark: SparkSession, base_dir: str, days: int = 1) -> DataFrame:
+    """Events probably reported more than once under different ids, grouped into cases."""
+    return ops.link_duplicate_reports(table(spark, base_dir, "ae_reports"), days)
+
+
+LINK_DUPLICATE_REPORTS_SQL = f"""WITH RECURSIVE {_CURRENT_EVENTS}, described AS (
+  SELECT event_id, report_date, upper(trim(drug_name)) AS drug, upper(trim(adverse_event_type)) AS kind,
+         upper(trim(patient_age_group)) AS age, upper(trim(patient_gender)) AS gender
+  FROM current_events),
+links AS (
+  SELECT a.event_id AS a, b.event_id AS b FROM described a JOIN described b USING (drug, kind, age, gender)
+  WHERE abs(date_diff('day', a.report_date, b.report_date)) <= 1),
+reached AS (
+  SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b)
+SELECT a AS event_id, min(b) AS case_id, count(*) AS case_events FROM reached GROUP BY a HAVING count(*) > 1"""

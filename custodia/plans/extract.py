@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.functions.columns import ts_path
+from custodia.functions.columns import ntz_literal, ts_path
 from custodia.plans.common import run_time_or_now, table
 from custodia.session import run_folder
 from custodia.sinks.audit_log import AUDIT_ROW_DDL, append_audit, run_id
@@ -33,13 +34,15 @@ RESULT_DDL = ("table_name string, domain string, pipeline_name string, target_ke
 
 def extract_tables(spark: SparkSession, sources: dict[str, DataFrame], raw_root: str,
                    manifest_path: str, audit_path: str, env: str = "dev",
-                   run_time: datetime | None = None, source_names: dict | None = None) -> list:
+                   run_time: datetime | None = None, source_names: dict | None = None,
+                   stop_on_failure: bool = True) -> list:
     """Extract each source in ``EXTRACT_ORDER`` (tables not in ``sources``
     are skipped).  Returns one result tuple per attempted table.
 
     Snapshots are written one by one, in order, and each is audited as soon as
     it ends, so a run that dies leaves the audit rows of its finished extracts.
     The manifest labels are appended once at the end, also when an extract fails.
+    With ``stop_on_failure`` off, the tables after a failed one are extracted too.
     """
     run_time = run_time_or_now(run_time)
     ts = ts_path(run_time)
@@ -67,7 +70,9 @@ def extract_tables(spark: SparkSession, sources: dict[str, DataFrame], raw_root:
                 F.col("pipeline_name"), F.col("source_table"), F.lit(ts))), audit_path)
             results.append((name, spec.domain, pipeline, key, count, status))
             if status != "success":
-                break
+                if stop_on_failure:
+                    break
+                continue
             labels.append((key, spec.domain, name, count))
     finally:
         if labels:
@@ -92,3 +97,45 @@ def extract_snapshots(spark: SparkSession, base_dir: str, env: str = "dev",
                              f"{folder}/audit", env, run_time,
                              source_names={n: LOAD_TABLES[n] for n in EXTRACT_ORDER})
     return spark.createDataFrame(results, RESULT_DDL)
+
+
+def last_extracts(run_audit: DataFrame) -> dict[str, datetime]:
+    """When the last successful extract of each source table started."""
+    names = {f"rds_extract_{SPECS[n].domain}_{n}": n for n in EXTRACT_ORDER}
+    starts = (run_audit.where((F.col("status") == "success") & F.col("pipeline_name").isin(list(names)))
+              .groupBy("pipeline_name").agg(F.max("started_at").alias("started_at")))
+    return {names[r.pipeline_name]: r.started_at for r in starts.collect()}
+
+
+def extract_changes(spark: SparkSession, base_dir: str, env: str = "dev", run_time: datetime | None = None,
+                    root: str | None = None) -> DataFrame:
+    """Snapshot only the rows that arrived since each table's last successful extract.
+
+    The starting times are few and become literals, so the scan can skip whole row groups.
+    Returns one row per extracted line; a table that fails has none and is tried again next time.
+    """
+    root, since = root or run_folder(spark, "changes"), last_extracts(table(spark, base_dir, "run_audit"))
+    sources = {}
+    for name in EXTRACT_ORDER:
+        rows = table(spark, base_dir, LOAD_TABLES[name])
+        if name in since:
+            rows = rows.where(F.col("loaded_at") > ntz_literal(since[name]))
+        sources[name] = rows.dropDuplicates(["load_id", "line_no"])
+    results = extract_tables(spark, sources, f"{root}/raw", f"{root}/manifest", f"{root}/audit", env, run_time,
+                             source_names={n: LOAD_TABLES[n] for n in EXTRACT_ORDER}, stop_on_failure=False)
+    none = spark.createDataFrame([], "table_name string, load_id bigint, line_no int, record_id string, loaded_at timestamp_ntz")
+    return reduce(DataFrame.union, (
+        spark.read.schema(sources[name].schema).parquet(f"{root}/raw/{key}")
+        .select(F.lit(name).alias("table_name"), "load_id", "line_no", F.col(SPECS[name].key).alias("record_id"), "loaded_at")
+        for name, _, _, key, _, status in results if status == "success"), none)
+
+
+EXTRACT_CHANGES_SQL = """
+WITH loaded AS (
+    SELECT 'claims' AS table_name, 'rds_extract_insurance_claims' AS pipeline_name, load_id, line_no, claim_id AS record_id, loaded_at FROM claim_loads
+    UNION SELECT 'policies', 'rds_extract_insurance_policies', load_id, line_no, policy_number, loaded_at FROM policy_loads
+    UNION SELECT 'adverse_events', 'rds_extract_pharma_adverse_events', load_id, line_no, event_id, loaded_at FROM ae_reports
+    UNION SELECT 'drugs', 'rds_extract_pharma_drugs', load_id, line_no, ndc_code, loaded_at FROM drug_catalog)
+SELECT table_name, load_id, line_no, record_id, loaded_at FROM loaded l
+WHERE NOT EXISTS (SELECT 1 FROM run_audit a WHERE a.pipeline_name = l.pipeline_name AND a.status = 'success'
+                  AND a.started_at >= l.loaded_at)"""

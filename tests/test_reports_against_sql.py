@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from custodia.functions.columns import iso_run_time, ts_path
-from custodia.plans import audit, claims, dispatch, events, feeds, loads, monitoring, reprocess, transforms, zone
+from custodia.plans import audit, claims, dispatch, events, extract, feeds, loads, monitoring, reprocess, transforms, zone
 from tests.conftest import ODD, SMALL, duck_over
 from tests.helpers import assert_same
 
@@ -36,6 +36,9 @@ CASES = [
     (events.top_drugs_by_severe_events, events.TOP_DRUGS_BY_SEVERE_EVENTS_SQL),
     (claims.claims_history, claims.CLAIMS_HISTORY_SQL),
     (claims.claims_with_policy_at_filing, claims.CLAIMS_WITH_POLICY_AT_FILING_SQL),
+    (claims.estimate_claim_reserves, claims.ESTIMATE_CLAIM_RESERVES_SQL),
+    (events.link_duplicate_reports, events.LINK_DUPLICATE_REPORTS_SQL),
+    (extract.extract_changes, extract.EXTRACT_CHANGES_SQL),
     (zone.reconcile_zone_listing, zone.RECONCILE_ZONE_LISTING_SQL),
     (events.events_by_country, events.EVENTS_BY_COUNTRY_SQL),
     (events.drug_event_disproportionality, events.DRUG_EVENT_DISPROPORTIONALITY_SQL),
