@@ -7,6 +7,7 @@ import pytest
 
 from custodia.functions.columns import iso_run_time, ts_path
 from custodia.plans import audit, claims, dispatch, events, extract, feeds, loads, monitoring, reprocess, transforms, zone
+from custodia.streaming import alerts
 from tests.conftest import ODD, SMALL, duck_over
 from tests.helpers import assert_same
 
@@ -38,6 +39,7 @@ CASES = [
     (claims.claims_with_policy_at_filing, claims.CLAIMS_WITH_POLICY_AT_FILING_SQL),
     (claims.estimate_claim_reserves, claims.ESTIMATE_CLAIM_RESERVES_SQL),
     (events.link_duplicate_reports, events.LINK_DUPLICATE_REPORTS_SQL),
+    (alerts.stream_severe_event_alerts, alerts.STREAM_SEVERE_EVENT_ALERTS_SQL),
     (extract.extract_changes, extract.EXTRACT_CHANGES_SQL),
     (zone.reconcile_zone_listing, zone.RECONCILE_ZONE_LISTING_SQL),
     (events.events_by_country, events.EVENTS_BY_COUNTRY_SQL),
