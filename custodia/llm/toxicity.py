@@ -17,11 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 import zstandard
 
-from custodia.llm.samples import held_out, sampled_texts
+from custodia.llm.samples import held_out, sampled_rows
 from custodia.llm.words import SPACES, find_words, mix, slices, text_buffer
 
 SAMPLE = 2_500        # labelled texts of either kind that the model is fitted on, at most
@@ -197,6 +198,25 @@ def fit(toxic: list[str], ordinary: list[str]) -> Model:
     return Model(*build_dictionaries(*kinds, *map(sum, counts), distinct), calibrate(np.concatenate(x), np.concatenate(y)))
 
 
+def _fit(rows: pa.Table) -> pa.Table:
+    """The model as one row; none without enough texts of both labels."""
+    toxic, ordinary = (rows.filter(pc.equal(rows["label"], k))["text"].to_pylist() for k in (1, 0))
+    found = [fit(toxic, ordinary)] if min(len(toxic), len(ordinary)) >= 3 else []
+    return pa.table([pa.array([m.toxic for m in found], pa.binary()), pa.array([m.ordinary for m in found], pa.binary()),
+                     pa.array([m.weights.tolist() for m in found], pa.list_(pa.float64()))], names=["toxic", "ordinary", "weights"])
+
+
+def fitted_model(docs: DataFrame, labels: DataFrame, sample: int) -> Model | None:
+    """The model of up to ``sample`` texts of either label in ``doc_id, text`` and ``doc_id, label``.
+
+    One task fits it, so the driver gets the finished dictionaries and never a text.
+    """
+    drawn = [sampled_rows(docs, labels.where(F.col("label") == k), sample).where("text IS NOT NULL")
+             .select("text", F.lit(k).alias("label"), F.lit(1).alias("model")) for k in (1, 0)]
+    found = drawn[0].union(drawn[1]).groupBy("model").applyInArrow(_fit, "toxic binary, ordinary binary, weights array<double>").collect()
+    return Model(bytes(found[0].toxic), bytes(found[0].ordinary), np.array(found[0].weights)) if found else None
+
+
 def _score(batches: Iterator[pa.RecordBatch], model: Broadcast):
     for batch in slices(batches, 2):
         score = model.value.score(evidence(batch.column(2), model.value)) if batch.num_rows else np.zeros(0)
@@ -217,11 +237,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     kind = docs.select(F.col(f"`{id_col}`")).dtypes[0][1]
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     marks = labels.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{label_col}`").alias("label"))
-    toxic, ordinary = (sampled_texts(rows, marks.where(F.col("label") == k).where(~held_out()), sample) for k in (1, 0))
-    if len(toxic) < 3 or len(ordinary) < 3:
+    fitted = fitted_model(rows, marks.where(~held_out()), sample)
+    if fitted is None:
         return rows.select(F.col("doc_id").alias(id_col), held_out().alias("held_out"), F.lit(0.0).alias("score"),
                            F.lit(0).alias("predicted"))
-    model = spark.sparkContext.broadcast(fit(toxic, ordinary))
+    model = spark.sparkContext.broadcast(fitted)
     return rows.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
         lambda b: _score(b, model), f"id {kind}, held_out boolean, score double").select(
         F.col("id").alias(id_col), "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
