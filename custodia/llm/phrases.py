@@ -4,9 +4,11 @@
    are counted next, and then the longer phrases all of whose pairs are frequent.  These sums work
    on 64-bit hashes and on bit filters of fixed size.  Both can only let too much through, so they
    give safe candidates.
-2. Candidates become double-array tries, which are broadcast.  All positions of a text advance
-   through a trie together, one level at a time.  The states that accept a phrase are counted per
-   shard of the corpus, and the shards' counts are added up.
+2. Candidates become double-array tries, dealt out by their first two words.  One scan of the corpus
+   deals out its windows, the words that follow each frequent pair, in the same way.  So each window
+   meets one trie only, and the work grows with the corpus, not with corpus times tries.  The windows
+   of a shard advance through their trie together, one level at a time.  The states that accept a
+   phrase are counted per shard, and the shards' counts are added up.
 3. Scores, contained phrases and ranks follow from these counts in Spark.
 """
 
@@ -23,10 +25,11 @@ from custodia.llm.words import find_words, hash_text, hash_words, mix, slices, t
 from custodia.session import run_folder
 
 LONGEST = 4
+KEYS = [f"w{i}" for i in range(LONGEST)]
 NO_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 FILTER_BITS = 26            # a filter has 2**26 bits (8 MB), however many keys it holds
-PHRASES_IN_TRIE = 250_000   # more candidates are counted with several tries, in one scan for each
+PHRASES_IN_TRIE = 250_000   # more candidates are counted with several tries, each with its own windows
 TEXT_AT_ONCE = 2_000_000
 
 DIGIT_BITS = 6              # a trie reads a word's number in digits of so many bits
@@ -95,23 +98,46 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], frequent):
         yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "n"])
 
 
+def _frequent_pairs(batch: pa.RecordBatch, frequent, frequent_pairs):
+    """The key of each word, and whether a frequent pair starts there."""
+    *_, piece, keys = _words(batch)
+    pairs, both = _pairs(keys, piece, frequent.value)
+    return keys, both & among(frequent_pairs.value, pairs)
+
+
 def _count_candidates(batches: Iterator[pa.RecordBatch], frequent, frequent_pairs):
-    names = [f"w{i}" for i in range(LONGEST)]
     for batch in slices(batches, 1, TEXT_AT_ONCE):
-        *_, piece, keys = _words(batch)
-        pairs, both = _pairs(keys, piece, frequent.value)
-        both &= among(frequent_pairs.value, pairs)
+        keys, both = _frequent_pairs(batch, frequent, frequent_pairs)
         run = np.flatnonzero(both)
         for length in range(2, LONGEST + 1):
             if length > 2:
                 run = run[run + length - 2 < len(both)]
                 run = run[both[run + length - 2]]
-            code = keys[run]
-            for i in range(1, length):
-                code = mix(code * np.uint64(3) + keys[run + i])
-            _, at, n = np.unique(code, return_index=True, return_counts=True)
-            columns = [keys[run[at] + i].view(np.int64) if i < length else np.zeros(len(at), np.int64) for i in range(LONGEST)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(n.astype(np.int64))], names=[*names, "n"])
+            yield _count_rows([keys[run + i] if i < length else np.zeros(len(run), np.uint64) for i in range(LONGEST)])
+
+
+def _count_windows(batches: Iterator[pa.RecordBatch], frequent, frequent_pairs):
+    """Each frequent pair with the words after it, up to ``LONGEST``, as long as these form frequent pairs too."""
+    for batch in slices(batches, 1, TEXT_AT_ONCE):
+        keys, both = _frequent_pairs(batch, frequent, frequent_pairs)
+        both = np.concatenate([both, np.zeros(LONGEST, bool)])
+        keys = np.concatenate([keys, np.zeros(LONGEST, np.uint64)])
+        start = np.flatnonzero(both)
+        window, inside = [keys[start]], np.ones(len(start), bool)
+        for i in range(1, LONGEST):
+            inside &= both[start + i - 1]
+            window.append(np.where(inside, keys[start + i], np.uint64(0)))
+        yield _count_rows(window)
+
+
+def _count_rows(columns: list[np.ndarray]) -> pa.RecordBatch:
+    """The distinct rows of word keys, and how often each occurs."""
+    code = columns[0]
+    for column in columns[1:]:
+        code = mix(code * np.uint64(3) + column)
+    _, at, n = np.unique(code, return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays([*(pa.array(c[at].view(np.int64)) for c in columns), pa.array(n.astype(np.int64))],
+                                      names=[*KEYS, "n"])
 
 
 class Trie:
@@ -152,25 +178,24 @@ class Trie:
         self.check[slot[1:]] = slot[parent]
         self.phrase[slot[ends]] = order
 
-    def count(self, keys: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """How often each phrase occurs among words that lie in one piece."""
-        number = np.searchsorted(self.words, keys)
-        number[number == len(self.words)] = 0
-        known = self.words[number] == keys if len(self.words) else np.zeros(len(keys), bool)
+    def count(self, windows: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """How often each phrase starts a window; windows are rows of word keys that end in zeros, and occur ``n`` times."""
         total = np.zeros(self.size, np.int64)
-        start = np.flatnonzero(known)
-        state = np.full(len(start), self.root)
-        for level in range(LONGEST):
-            at = start + level
-            go = at < len(keys)
-            go[go] = known[at[go]] & (piece[at[go]] == piece[start[go]])
-            start, state, at = start[go], state[go], at[go]
+        if not self.size:
+            return total
+        row, state = np.arange(len(windows)), np.full(len(windows), self.root)
+        for column in windows.T:
+            word = column[row]
+            number = np.searchsorted(self.words, word)
+            number[number == len(self.words)] = 0
+            go = self.words[number] == word
+            row, state, number = row[go], state[go], number[go]
             for d in reversed(range(self.digits)):
-                to = self.base[state] ^ _digit(number[at], d)
+                to = self.base[state] ^ _digit(number, d)
                 go = self.check[to] == state
-                start, state, at = start[go], to[go], at[go]
+                row, state, number = row[go], to[go], number[go]
             accepted = self.phrase[state]
-            total += np.bincount(accepted[accepted >= 0], minlength=self.size)
+            np.add.at(total, accepted[accepted >= 0], n[row[accepted >= 0]])
         return total
 
 
@@ -213,9 +238,9 @@ def _place(parent: np.ndarray, digit: np.ndarray, nodes: int) -> tuple[np.ndarra
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], trie):
     total = np.zeros(trie.value.size, np.int64)
-    for batch in slices(batches, 1, TEXT_AT_ONCE):
-        *_, piece, keys = _words(batch)
-        total += trie.value.count(keys.view(np.int64), piece)
+    for batch in batches:
+        *keys, n = (column.to_numpy() for column in batch.columns)
+        total += trie.value.count(np.column_stack(keys), n)
     found = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["phrase", "n"])
 
@@ -237,21 +262,29 @@ def phrase_counts(docs: DataFrame, least: int, folder: str) -> tuple[DataFrame,
         F.sum("n").alias("n")).where(F.col("n") >= least).select("pair").write.parquet(f"{folder}/pairs")
     pairs = send(key_filter(spark.read.parquet(f"{folder}/pairs"), "pair"))
 
-    keys = [f"w{i}" for i in range(LONGEST)]
-    docs.mapInArrow(partial(_count_candidates, frequent=frequent, frequent_pairs=pairs),
-                    ", ".join(f"{k} long" for k in keys) + ", n long").groupBy(*keys).agg(F.sum("n").alias("n")).where(
-        F.col("n") >= least).select(*keys).write.parquet(f"{folder}/candidates")
+    windows = ", ".join(f"{k} long" for k in KEYS) + ", n long"
+    docs.mapInArrow(partial(_count_candidates, frequent=frequent, frequent_pairs=pairs), windows).groupBy(*KEYS).agg(
+        F.sum("n").alias("n")).where(F.col("n") >= least).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     tries = max(1, -(-candidates.count() * 5 // (PHRASES_IN_TRIE * 4)))  # room for uneven shares
+
+    def dealt(rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.withColumn("trie", F.pmod(F.xxhash64(*KEYS[:2]), F.lit(tries)).cast("int"))
+        rows.hint("rebalance", "trie").write.partitionBy("trie").parquet(f"{folder}/{name}")
+        return spark.read.schema(f"{windows}, trie int").parquet(f"{folder}/{name}")
+
+    candidates = dealt(candidates, "dealt")
+    found = dealt(docs.mapInArrow(partial(_count_windows, frequent=frequent, frequent_pairs=pairs), windows), "windows")
     for i in range(tries):
-        chosen = candidates.where(F.pmod(F.xxhash64(*keys), F.lit(tries)) == i).toPandas().to_numpy(np.int64)
+        chosen = candidates.where(F.col("trie") == i).select(*KEYS).toPandas().to_numpy(np.int64)
         chosen = chosen[np.lexsort(chosen.T)]
         trie = send(Trie(chosen))
-        counts = docs.mapInArrow(partial(_count_phrases, trie=trie), "phrase long, n long").groupBy("phrase").agg(
+        counts = found.where(F.col("trie") == i).select(*KEYS, "n").mapInArrow(
+            partial(_count_phrases, trie=trie), "phrase long, n long").groupBy("phrase").agg(
             F.sum("n").alias("a")).where(F.col("a") >= least)
         listed = spark.createDataFrame(_listed(chosen))
         counts.join(listed, "phrase").select("words", "a").write.parquet(f"{folder}/counts/trie={i}")
-        trie.unpersist()
+        trie.destroy()
     return words, spark.read.parquet(f"{folder}/counts").select("words", "a")
 
 

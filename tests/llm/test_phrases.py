@@ -44,3 +44,21 @@ def test_collocations(spark, monkeypatch):
     got = phrases.collocations(docs, least=12, top=30)
     assert sorted(map(tuple, got.collect())) == plain(rows, 12, 30, 80)
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_more_tries_do_not_read_the_texts_again(spark, monkeypatch):
+    text = " ".join(f"w{i % 7} w{i % 5}" for i in range(200))
+    reads = []
+    for size in (250_000, 10):
+        monkeypatch.setattr(phrases, "PHRASES_IN_TRIE", size)
+        seen = spark.sparkContext.accumulator(0)
+
+        def noted(batches, seen=seen):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        docs = spark.createDataFrame([("en", text)] * 20, "lang string, text string").mapInArrow(noted, "lang string, text string")
+        assert phrases.collocations(docs, least=12).count() > 0
+        reads.append(seen.value)
+    assert reads[0] == reads[1] > 0
