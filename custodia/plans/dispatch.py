@@ -14,6 +14,7 @@ import hashlib
 import json
 import logging
 import re
+from collections import Counter
 from collections.abc import Callable
 from datetime import datetime
 from itertools import islice
@@ -26,6 +27,7 @@ from custodia.functions.columns import ntz_literal, ts_path
 from custodia.operators import validation as ops
 from custodia.operators.transforms import transform_by_table
 from custodia.plans.common import run_concurrently, run_time_or_now, table
+from custodia.plans.small_snapshots import SMALL_BYTES, partition_folder, transform_small_files
 from custodia.session import run_folder
 from custodia.sinks.audit_log import AUDIT_ROW_DDL, append_audit, run_id
 from custodia.sinks.files import append_parquet, observed
@@ -124,6 +126,11 @@ def _bare(path: Column) -> Column:
     return F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:/*|^/+", "")
 
 
+def layout_folder(processed_root: str, table_name: str, layout: str) -> str:
+    """Where the table's files with these columns go, partitioned by their place."""
+    return f"{processed_root.rstrip('/')}/{table_name}/columns={hashlib.sha256(layout.encode()).hexdigest()[:16]}"
+
+
 def transform_files(spark: SparkSession, files: list[dict], table_name: str, layout: str, folders: bool,
                     processed_root: str, when: datetime) -> None:
     """Transform raw files that have the same columns, or ``folders`` of part files, in one Spark job.
@@ -139,7 +146,7 @@ def transform_files(spark: SparkSession, files: list[dict], table_name: str, lay
             .join(F.broadcast(places.withColumn("_at", _bare(F.col("source"))).drop("source")), "_at").drop("_at"))
     counted, written = observed(transform_by_table(rows, table_name, when), "written")
     counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PLACE).parquet(
-        f"{processed_root.rstrip('/')}/{table_name}/columns={hashlib.sha256(layout.encode()).hexdigest()[:16]}")
+        layout_folder(processed_root, table_name, layout))
     found, expected = int(written.get.get("rows", 0)), sum(f["rows"] for f in files)
     if found != expected:
         raise RuntimeError(f"{table_name}: {expected} rows in the files, but {found} written")
@@ -154,8 +161,10 @@ def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root:
     Files are read from ``<raw_root>/<bucket>/<key>``.  All files of a table that have the
     same columns are one Spark job, which writes them to ``<processed_root>/<table>``,
     partitioned by bucket, env, domain, ts and file.  So neighbours in the raw zone are not
-    touched, and running a request again replaces only its own output.  If a job fails, its
-    files are tried in halves until the damaged ones are alone.  A table without a contract
+    touched, and running a request again replaces only its own output.  Small files have a
+    job that opens them in its tasks; what it could not write goes to Spark's reader and writer
+    with the large ones.  If that job fails, its files are tried in halves until the damaged
+    ones are alone.  A table without a contract
     has no known personal fields to mask, so it fails unless ``allow_unknown`` is set.
 
     Requests are taken in groups of up to ``FILES_AT_ONCE``, so the queue may be of any
@@ -172,12 +181,31 @@ def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root:
         alike: dict[tuple[str, str, bool], list[dict]] = {}
         for found in file_layouts(listed).collect():
             f = group[found["n"]]
-            f["rows"], f["error"] = found["num_rows"], found["error"]
+            f["rows"], f["error"], f["part"] = found["num_rows"], found["error"], found["part"]
+            f["small"] = found["num_bytes"] <= SMALL_BYTES and (found["part"] is not None or not found["is_folder"])
             if f["table_name"] not in SPECS and not allow_unknown:
                 f["error"] = f"no contract for table {f['table_name']}, so nothing would be masked"
             if f["error"] is None:
                 alike.setdefault((f["table_name"], found["layout"], found["is_folder"]), []).append(f)
 
+        def transform_small(job) -> None:
+            kind, files = job
+            for f in files:
+                f["folder"] = partition_folder({c: f[c] for c in PLACE})
+            sharing = Counter(f["folder"] for f in files)
+            small, left = [], []
+            for f in files:
+                alone = f["small"] and sharing[f["folder"]] == 1 and all(f[c] for c in PLACE)
+                (small if alone else left).append(f)
+            if small:
+                try:
+                    left += transform_small_files(spark, small, *kind[:2], layout_folder(processed_root, *kind[:2]), when)
+                except Exception as exc:
+                    log.warning("%s: small files go to Spark's reader: %s", kind[0], exc)
+                    left = files
+            if left:
+                transform((kind, left))
+
         def transform(job) -> None:
             kind, files = job
             try:
@@ -190,7 +218,7 @@ def run_requested_transforms(spark: SparkSession, requests: DataFrame, raw_root:
                 transform((kind, files[:half]))
                 transform((kind, files[half:]))
 
-        run_concurrently(transform, list(alike.items()), max_parallel)
+        run_concurrently(transform_small, list(alike.items()), max_parallel)
         stamp = when.replace(tzinfo=None)
         rows = spark.createDataFrame(
             [(f"transform_{f['domain']}_{f['table_name']}", f["source"],

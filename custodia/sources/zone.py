@@ -102,7 +102,7 @@ def _layouts(batches):
     for batch in batches:
         out = []
         for n, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            found = {"n": n, "num_rows": 0}
+            found = {"n": n, "num_rows": 0, "num_bytes": 0}
             try:
                 filesystem, place = fs.FileSystem.from_uri(path)
                 parts = [place]
@@ -114,19 +114,25 @@ def _layouts(batches):
                     with filesystem.open_input_file(part) as handle:
                         footer = pq.ParquetFile(handle)
                         found["num_rows"] += footer.metadata.num_rows
+                        found["num_bytes"] += sum(footer.metadata.row_group(i).total_byte_size for i in range(footer.metadata.num_row_groups))
                         layouts.add(file_layout(footer.schema_arrow).json())
                 if len(layouts) != 1:
                     raise ValueError(f"{len(parts)} part files with {len(layouts)} sets of columns")
                 found["layout"] = layouts.pop()
+                if found["is_folder"] and len(parts) == 1:
+                    found["part"] = parts[0].rsplit("/", 1)[-1]
             except (pa.ArrowException, OSError, ValueError) as error:
                 found["error"] = str(error) or type(error).__name__
             out.append(found)
         yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
-            ("n", pa.int32()), ("num_rows", pa.int64()), ("is_folder", pa.bool_()), ("layout", pa.string()), ("error", pa.string())]))
+            ("n", pa.int32()), ("num_rows", pa.int64()), ("is_folder", pa.bool_()), ("layout", pa.string()), ("error", pa.string()),
+            ("num_bytes", pa.int64()), ("part", pa.string())]))
 
 
 def file_layouts(files: DataFrame) -> DataFrame:
-    """``n, num_rows, is_folder, layout, error`` of Parquet files or folders of part files, given as
-    ``n, path``, from their footers.  ``layout`` is the JSON of their schema in Spark's types."""
+    """``n, num_rows, is_folder, layout, error, num_bytes, part`` of Parquet files or folders of part
+    files, given as ``n, path``, from their footers.  ``layout`` is the JSON of their schema in Spark's
+    types, ``num_bytes`` the size of their decoded pages, and ``part`` the name of a folder's only file."""
     spread = files.select("n", "path").repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInArrow(_layouts, "n int, num_rows bigint, is_folder boolean, layout string, error string")
+    return spread.mapInArrow(_layouts, "n int, num_rows bigint, is_folder boolean, layout string, error string, "
+                             "num_bytes bigint, part string")

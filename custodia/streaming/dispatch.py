@@ -66,7 +66,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     rows = dispatches(batch, profiles, env)
     folder = f"{sinks.dispatch_path.rstrip('/')}/batch_id={batch_id}"
     if not path_exists(spark, f"{folder}/_SUCCESS"):
-        rows.write.mode("overwrite").parquet(folder)
+        # A stream's shuffles keep all their partitions, however few rows they hold.
+        rows.coalesce(spark.sparkContext.defaultParallelism).write.mode("overwrite").parquet(folder)
     written = spark.read.parquet(folder)
     when = datetime.now(timezone.utc)
     try:
@@ -90,7 +91,11 @@ def start_dispatch(notices: DataFrame, profiles: DataFrame | None, sinks: Dispat
     spark = notices.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, profiles, sinks, env)
+        batch.persist()  # its notices are read more than once, each time with the state of all earlier ones
+        try:
+            process_batch(spark, batch, batch_id, profiles, sinks, env)
+        finally:
+            batch.unpersist()
 
     writer = (notices.dropDuplicates(["notice_id"]).writeStream
               .foreachBatch(each).option("checkpointLocation", checkpoint_path))
