@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,12 +35,13 @@ def partition_folder(values: dict[str, str]) -> str:
     return "/".join(f"{c}={v}" for c, v in escaped.items())
 
 
-def _read(batches, sources: list[str], schema: pa.Schema):
+def _read(batches, places: Broadcast, schema: pa.Schema):
     for batch in batches:
         for n in batch.column(0).to_pylist():
+            source, part, _ = places.value[n]
             try:
-                filesystem, path = fs.FileSystem.from_uri(sources[n][0])
-                with filesystem.open_input_file("/".join([path, *sources[n][1:]])) as handle:
+                filesystem, path = fs.FileSystem.from_uri(source)
+                with filesystem.open_input_file(f"{path}/{part}" if part else path) as handle:
                     rows = pq.ParquetFile(handle, coerce_int96_timestamp_unit="us").read().combine_chunks()
                 columns = [pa.repeat(pa.scalar(n, pa.int32()), rows.num_rows)]
                 columns += [c.cast(f.type) for c, f in zip(rows.columns, list(schema)[1:], strict=True)]
@@ -62,14 +64,14 @@ def _write_file(filesystem: fs.FileSystem, folder: str, rows: pa.Table) -> bool:
     return True
 
 
-def _write(batches, root: str, folders: list[str]):
+def _write(batches, root: str, places: Broadcast):
     filesystem, base = fs.FileSystem.from_uri(root)
     current, parts, written = None, [], []
 
     def finish():
         if parts:
             rows = pa.Table.from_batches(parts)
-            if _write_file(filesystem, f"{base}/{folders[current]}", rows):
+            if _write_file(filesystem, f"{base}/{places.value[current][2]}", rows):
                 written.append((current, rows.num_rows))
 
     for batch in batches:
@@ -96,11 +98,14 @@ def transform_small_files(spark: SparkSession, files: list[dict], table_name: st
     """
     fields = T.StructType.fromJson(json.loads(layout)).fields
     schema = T.StructType([T.StructField("_file", T.IntegerType()), *fields])
-    sources = [[f["source"], f["part"]] if f["part"] else [f["source"]] for f in files]
     tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
-    rows = spark.range(0, len(files), 1, tasks).mapInArrow(
-        partial(_read, sources=sources, schema=to_arrow_schema(schema)), schema)
-    written = transform_by_table(rows, table_name, when).mapInArrow(
-        partial(_write, root=target, folders=[f["folder"] for f in files]), "file int, rows bigint").collect()
+    places = spark.sparkContext.broadcast([(f["source"], f["part"], f["folder"]) for f in files])
+    try:
+        rows = spark.range(0, len(files), 1, tasks).mapInArrow(
+            partial(_read, places=places, schema=to_arrow_schema(schema)), schema)
+        written = transform_by_table(rows, table_name, when).mapInArrow(
+            partial(_write, root=target, places=places), "file int, rows bigint").collect()
+    finally:
+        places.destroy()  # a long queue has many such lists
     whole = {w["file"] for w in written if w["rows"] == files[w["file"]]["rows"]}
     return [f for n, f in enumerate(files) if n not in whole]
